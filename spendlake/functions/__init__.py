@@ -2,7 +2,9 @@
 
 from spendlake.functions.dates import real_date
 from spendlake.functions.fields import (
+    DEFAULT_RATE,
     exact_aud,
+    exact_double_sum,
     field,
     full_name,
     parse_amount,
@@ -22,7 +24,9 @@ from spendlake.functions.keys import (
 __all__ = [
     "DEFAULT_BRONZE_PREFIX",
     "decode_key",
+    "DEFAULT_RATE",
     "exact_aud",
+    "exact_double_sum",
     "field",
     "full_name",
     "is_csv_key",

@@ -23,7 +23,7 @@ def summarize_customers(silver: DataFrame) -> DataFrame:
     date, plus the day's year, month and day. `ingestion_date` is kept as a column.
     """
     rolled = silver.groupBy(*GOLD_KEYS).agg(
-        F.sum(exact_aud(F.col("amount_aud"))).alias("total_spent_aud"),
+        F.sum(exact_aud(F.col("amount"))).alias("total_spent_aud"),
         F.min("purchase_date").alias("first_purchase_date"),
         F.max("purchase_date").alias("last_purchase_date"),
     )

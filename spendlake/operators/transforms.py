@@ -10,11 +10,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.fields import full_name
+from spendlake.functions.fields import DEFAULT_RATE, full_name
 
 DEFAULT_CURRENCY = "USD"
-# Flat USD to AUD rate applied to every kept purchase.
-DEFAULT_RATE = 1.5
 
 
 def filter_by_currency(df: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.fields import exact_aud
 from spendlake.operators.ranking import top_customers_per_day as rank_per_day
-from spendlake.plans.derived import gold_rows, silver_rows
+from spendlake.plans.derived import LANDING_SQL, gold_rows, silver_rows
 from spendlake.sources.tables import read_snapshot
 
 # ASCII upper- and lower-case letters, for a case fold that leaves other
@@ -30,7 +30,7 @@ def daily_spend(silver: DataFrame) -> DataFrame:
     per_customer = silver.groupBy("ingestion_date", "customer_id").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.count(F.when(F.col("amount") < 0, 1)).alias("refunds"),
-        F.sum(exact_aud(F.col("amount_aud"))).alias("total"),
+        F.sum(exact_aud(F.col("amount"))).alias("total"),
     )
     return per_customer.groupBy("ingestion_date").agg(
         F.sum("purchases").cast("bigint").alias("purchases"),
@@ -88,7 +88,7 @@ def repeated_purchase_ids(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("purchase_id", "ingestion_date")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(exact_aud(F.col("amount_aud"))).alias("total"),
+            F.sum(exact_aud(F.col("amount"))).alias("total"),
         )
     )
     return (
@@ -128,7 +128,7 @@ def purchase_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
     )
     per_customer = lagged.groupBy("lag_days", "customer_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(exact_aud(F.col("amount_aud"))).alias("total"),
+        F.sum(exact_aud(F.col("amount"))).alias("total"),
     )
     return per_customer.groupBy("lag_days").agg(
         F.sum("n").cast("bigint").alias("row_count"),
@@ -159,3 +159,69 @@ def approx_purchase_amount_quantiles(spark: SparkSession, folder: str) -> DataFr
             F.col("_q")[1].cast("double").alias("p95"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the exact reports above; the tests compare each
+# report with its statement. Approximate reports are checked against exact
+# answers within their stated error instead.
+DAILY_USD_SPEND_SQL = LANDING_SQL + """
+SELECT ingestion_date, count(*) AS purchases, count(DISTINCT customer_id) AS customers,
+       count(*) FILTER (WHERE amount < 0) AS refunds,
+       sum(round(CAST(amount AS DECIMAL(24, 12)) * CAST(1.5 AS DECIMAL(8, 6)), 6)) AS total_spent_aud
+FROM silver GROUP BY ingestion_date
+"""
+
+TOP_CUSTOMERS_PER_DAY_SQL = LANDING_SQL + """
+, day_totals AS (
+  SELECT ingestion_date, customer_id, sum(total_spent_aud) AS day_total
+  FROM gold GROUP BY ALL
+), ranked_days AS (
+  SELECT *, row_number() OVER (PARTITION BY ingestion_date
+                               ORDER BY day_total DESC, customer_id) AS rank
+  FROM day_totals
+)
+SELECT ingestion_date, CAST(rank AS INTEGER) AS rank, customer_id,
+       CAST(day_total AS DECIMAL(38, 6)) AS day_total
+FROM ranked_days WHERE rank <= 5
+"""
+
+NEW_CUSTOMERS_PER_DAY_SQL = LANDING_SQL + """
+, first_days AS (
+  SELECT customer_id, min(ingestion_date) AS ingestion_date FROM silver GROUP BY customer_id
+)
+SELECT f.ingestion_date,
+       count(*) FILTER (WHERE s.customer_id IS NULL) AS new_customers,
+       count(*) FILTER (WHERE s.customer_id IS NOT NULL) AS returning_customers
+FROM first_days f LEFT JOIN summary_snapshot s ON s.customer_id = f.customer_id
+GROUP BY f.ingestion_date
+"""
+
+DORMANT_CUSTOMERS_SQL = LANDING_SQL + """
+SELECT customer_id, full_name, email, total_spent_aud, last_purchase_date
+FROM summary_snapshot s
+WHERE NOT EXISTS (SELECT 1 FROM silver x WHERE x.customer_id = s.customer_id)
+"""
+
+REPEATED_PURCHASE_IDS_SQL = LANDING_SQL + """
+SELECT purchase_id, count(*) AS silver_rows, count(DISTINCT ingestion_date) AS ingestion_days,
+       sum(round(CAST(amount AS DECIMAL(24, 12)) * CAST(1.5 AS DECIMAL(8, 6)), 6)) AS aud_total
+FROM silver WHERE purchase_id IS NOT NULL
+GROUP BY purchase_id HAVING count(*) >= 2
+"""
+
+CUSTOMERS_WITH_MANY_IDENTITIES_SQL = LANDING_SQL + """
+, pairs AS (SELECT DISTINCT customer_id, full_name, email FROM gold)
+SELECT customer_id, count(*) AS identities, count(DISTINCT full_name) AS names,
+       count(DISTINCT email) AS emails,
+       count(DISTINCT email) >= 2
+         AND count(DISTINCT translate(email, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                      'abcdefghijklmnopqrstuvwxyz')) = 1 AS case_only
+FROM pairs GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+PURCHASE_LAG_HISTOGRAM_SQL = LANDING_SQL + """
+SELECT CAST(ingestion_date - purchase_date AS INTEGER) AS lag_days, count(*) AS row_count,
+       count(DISTINCT customer_id) AS customers,
+       sum(round(CAST(amount AS DECIMAL(24, 12)) * CAST(1.5 AS DECIMAL(8, 6)), 6)) AS aud_total
+FROM silver GROUP BY ALL
+"""

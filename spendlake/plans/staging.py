@@ -119,3 +119,91 @@ def repeated_loads(staging: DataFrame) -> DataFrame:
 def repeated_staging_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Staging loads that repeat an earlier load exactly (a day staged twice)."""
     return repeated_loads(read_staging(spark, folder))
+
+
+# Reference SQL (DuckDB) for the staging reports, over views named after the
+# landing tables; the tests compare each report with its statement.
+CHECK_STAGING_ROWS_SQL = """
+SELECT * FROM (
+  SELECT *,
+    CASE WHEN customer_id IS NULL THEN 'null_key'
+         WHEN length(full_name) > 255 OR coalesce(length(email), 0) > 255 THEN 'too_long'
+         WHEN total_spent_aud IS NULL THEN 'null_total' END AS problem
+  FROM staging_rows
+) WHERE problem IS NOT NULL
+"""
+
+FOLD_STAGING_SQL = """
+WITH staged_fold AS (
+  SELECT customer_id,
+         first(full_name ORDER BY load_date NULLS FIRST, first_purchase_date NULLS FIRST,
+               full_name NULLS FIRST, email NULLS FIRST) AS full_name,
+         first(email ORDER BY load_date NULLS FIRST, first_purchase_date NULLS FIRST,
+               full_name NULLS FIRST, email NULLS FIRST) AS email,
+         CAST(sum(total_spent_aud) AS DECIMAL(18, 2)) AS total_spent_aud,
+         min(first_purchase_date) AS first_purchase_date,
+         max(last_purchase_date) AS last_purchase_date,
+         count(*) AS staged_rows
+  FROM staging_rows WHERE customer_id IS NOT NULL GROUP BY customer_id
+), merged AS (
+  SELECT coalesce(s.customer_id, d.customer_id) AS customer_id,
+         s.customer_id IS NOT NULL AS in_target, d.customer_id IS NOT NULL AS in_delta,
+         s.total_spent_aud AS total_before,
+         CASE WHEN s.customer_id IS NOT NULL THEN s.full_name ELSE d.full_name END AS full_name,
+         CASE WHEN s.customer_id IS NOT NULL THEN s.email ELSE d.email END AS email,
+         CAST(coalesce(s.total_spent_aud + d.total_spent_aud, s.total_spent_aud, d.total_spent_aud)
+              AS DECIMAL(18, 2)) AS total_spent_aud,
+         least(s.first_purchase_date, d.first_purchase_date) AS first_purchase_date,
+         greatest(s.last_purchase_date, d.last_purchase_date) AS last_purchase_date,
+         s.first_purchase_date AS t_first, s.last_purchase_date AS t_last
+  FROM summary_snapshot s FULL OUTER JOIN staged_fold d ON s.customer_id = d.customer_id
+)
+"""
+
+FOLD_STAGING_BY_CUSTOMER_SQL = FOLD_STAGING_SQL + """
+SELECT customer_id, full_name, email, total_spent_aud, first_purchase_date, last_purchase_date,
+       staged_rows
+FROM staged_fold
+"""
+
+MERGE_STAGING_INTO_SUMMARY_SQL = FOLD_STAGING_SQL + """
+SELECT customer_id, full_name, email, total_spent_aud, first_purchase_date, last_purchase_date
+FROM merged
+"""
+
+MERGE_CHANGE_REPORT_SQL = FOLD_STAGING_SQL + """
+SELECT customer_id,
+       CASE WHEN NOT in_target THEN 'inserted'
+            WHEN total_spent_aud IS DISTINCT FROM total_before
+              OR first_purchase_date IS DISTINCT FROM t_first
+              OR last_purchase_date IS DISTINCT FROM t_last THEN 'updated'
+            ELSE 'unchanged' END AS change,
+       total_before, total_spent_aud AS total_after
+FROM merged WHERE in_delta
+"""
+
+IGNORED_IDENTITY_CHANGES_SQL = """
+SELECT r.customer_id, r.full_name AS staged_name, r.email AS staged_email,
+       s.full_name AS kept_name, s.email AS kept_email, count(*) AS staged_rows
+FROM staging_rows r JOIN summary_snapshot s ON s.customer_id = r.customer_id
+WHERE r.full_name IS DISTINCT FROM s.full_name OR r.email IS DISTINCT FROM s.email
+GROUP BY ALL
+"""
+
+REPEATED_STAGING_LOADS_SQL = """
+WITH row_text AS (
+  SELECT load_date,
+         coalesce(CAST(customer_id AS VARCHAR), '~') || '|' || coalesce(full_name, '~') || '|'
+         || coalesce(email, '~') || '|' || coalesce(CAST(total_spent_aud AS VARCHAR), '~') || '|'
+         || coalesce(CAST(first_purchase_date AS VARCHAR), '~') || '|'
+         || coalesce(CAST(last_purchase_date AS VARCHAR), '~') AS rs
+  FROM staging_rows
+), bodies AS (
+  SELECT load_date, count(*) AS row_count, string_agg(rs, chr(10) ORDER BY rs) AS body
+  FROM row_text GROUP BY load_date
+), firsts AS (
+  SELECT body, min(load_date) AS same_as FROM bodies GROUP BY body
+)
+SELECT b.load_date, f.same_as, b.row_count
+FROM bodies b JOIN firsts f USING (body) WHERE b.load_date > f.same_as
+"""

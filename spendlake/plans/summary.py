@@ -16,7 +16,7 @@ from spendlake.operators.merge import merge_summary
 from spendlake.operators.quality import check_summary
 from spendlake.operators.ranking import top_customers
 from spendlake.operators.rollup import fold_gold, staged_totals
-from spendlake.plans.derived import gold_rows, parsed_rows, to_silver, versions
+from spendlake.plans.derived import LANDING_SQL, gold_rows, parsed_rows, to_silver, versions
 from spendlake.plans.spend import QUANTILE_ACCURACY
 from spendlake.schemas import SUMMARY_COLUMNS
 from spendlake.sources.tables import read_lines, read_snapshot
@@ -134,7 +134,7 @@ def naive_append_drift(spark: SparkSession, folder: str) -> DataFrame:
     loadable = v.where(F.col("loadable"))
     silver = to_silver(parsed_rows(read_lines(spark, folder), loadable))
     per_version = silver.groupBy("file_id", "customer_id", "full_name", "email").agg(
-        F.sum(exact_aud(F.col("amount_aud"))).alias("total")
+        F.sum(exact_aud(F.col("amount"))).alias("total")
     )
     weighted = per_version.join(loadable.select("file_id", "notices"), "file_id").select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
@@ -159,3 +159,93 @@ def naive_append_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_columns(df: DataFrame) -> DataFrame:
     return df.select(*SUMMARY_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the summary reports; the tests compare each
+# report with its statement. Columns stamped with the run's time are left out
+# of the comparison.
+REBUILD_SUMMARY_FROM_GOLD_SQL = LANDING_SQL + """
+SELECT * FROM gold_fold
+"""
+
+LOADED_SUMMARY_SQL = LANDING_SQL + """
+SELECT * FROM loaded
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = LANDING_SQL + """
+SELECT customer_id, full_name, email, total_spent_aud FROM loaded
+ORDER BY total_spent_aud DESC NULLS LAST, customer_id LIMIT 5
+"""
+
+TOP_CUSTOMERS_IN_SNAPSHOT_SQL = """
+SELECT customer_id, full_name, email, total_spent_aud FROM summary_snapshot
+ORDER BY total_spent_aud DESC NULLS LAST, customer_id LIMIT 5
+"""
+
+CHECK_SUMMARY_CONSTRAINTS_SQL = """
+SELECT DISTINCT customer_id, violation FROM (
+  SELECT NULL::BIGINT AS customer_id, 'null_key' AS violation
+  FROM summary_snapshot WHERE customer_id IS NULL
+  UNION ALL
+  SELECT customer_id, 'duplicate_key' FROM summary_snapshot
+  WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+  UNION ALL
+  SELECT customer_id, 'name_too_long' FROM summary_snapshot WHERE length(full_name) > 255
+  UNION ALL
+  SELECT customer_id, 'email_too_long' FROM summary_snapshot WHERE length(email) > 255
+)
+"""
+
+SUMMARY_CHANGE_HISTORY_SQL = LANDING_SQL + """
+, day_fold AS (
+  SELECT customer_id, ingestion_date,
+         sum(round(total_spent_aud, 2)) AS day_total,
+         min(first_purchase_date) AS day_first, max(last_purchase_date) AS day_last,
+         first(full_name ORDER BY first_purchase_date NULLS FIRST, full_name NULLS FIRST,
+               email NULLS FIRST) AS day_name,
+         first(email ORDER BY first_purchase_date NULLS FIRST, full_name NULLS FIRST,
+               email NULLS FIRST) AS day_email
+  FROM gold GROUP BY customer_id, ingestion_date
+), running AS (
+  SELECT customer_id, ingestion_date AS as_of,
+         sum(day_total) OVER w AS r_total, min(day_first) OVER w AS r_first,
+         max(day_last) OVER w AS r_last, first_value(day_name) OVER w AS r_name,
+         first_value(day_email) OVER w AS r_email
+  FROM day_fold
+  WINDOW w AS (PARTITION BY customer_id ORDER BY ingestion_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT r.as_of, CAST(r.customer_id AS BIGINT) AS customer_id,
+       CASE WHEN s.customer_id IS NOT NULL THEN s.full_name ELSE r.r_name END AS full_name,
+       CASE WHEN s.customer_id IS NOT NULL THEN s.email ELSE r.r_email END AS email,
+       CAST(coalesce(s.total_spent_aud + r.r_total, s.total_spent_aud, r.r_total)
+            AS DECIMAL(18, 2)) AS total_spent_aud,
+       least(s.first_purchase_date, r.r_first) AS first_purchase_date,
+       greatest(s.last_purchase_date, r.r_last) AS last_purchase_date
+FROM running r LEFT JOIN summary_snapshot s ON s.customer_id = r.customer_id
+"""
+
+NAIVE_APPEND_DRIFT_SQL = LANDING_SQL + """
+, all_silver AS (
+  SELECT file_id, customer_id, full_name, email, amount FROM (
+    SELECT file_id, customer_id, concat_ws(' ', first_name, last_name) AS full_name, email,
+           amount
+    FROM validated WHERE loadable AND reject_reason IS NULL AND currency = 'USD')
+), per_version AS (
+  SELECT file_id, customer_id, full_name, email,
+         round(sum(round(CAST(amount AS DECIMAL(24, 12)) * CAST(1.5 AS DECIMAL(8, 6)), 6)), 2) AS staged
+  FROM all_silver GROUP BY ALL
+), added AS (
+  SELECT CAST(p.customer_id AS BIGINT) AS customer_id, sum(p.staged * v.notices) AS added
+  FROM per_version p JOIN versions v USING (file_id) GROUP BY 1
+), naive AS (
+  SELECT coalesce(s.customer_id, a.customer_id) AS customer_id,
+         CAST(coalesce(s.total_spent_aud + a.added, s.total_spent_aud, a.added) AS DECIMAL(18, 2))
+           AS naive_total
+  FROM summary_snapshot s FULL OUTER JOIN added a ON s.customer_id = a.customer_id
+)
+SELECT coalesce(l.customer_id, n.customer_id) AS customer_id, l.total_spent_aud AS safe_total,
+       n.naive_total
+FROM loaded l FULL OUTER JOIN naive n ON l.customer_id = n.customer_id
+WHERE l.total_spent_aud IS DISTINCT FROM n.naive_total
+"""
