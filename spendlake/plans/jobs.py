@@ -268,3 +268,11 @@ SELECT customer_id, full_name, email, CAST(round(total_spent_aud, 2) AS DECIMAL(
        first_purchase_date, last_purchase_date
 FROM gold
 """
+
+REBUILD_LATEST_GOLD_DAY_SQL = LANDING_SQL + """
+SELECT customer_id, full_name, email, total_spent_aud, first_purchase_date, last_purchase_date,
+       year, month, day
+FROM gold
+WHERE ingestion_date = (SELECT ingestion_date FROM versions WHERE status = 'current'
+                        ORDER BY event_time DESC, file_id DESC LIMIT 1)
+"""

@@ -7,6 +7,7 @@ them.
 """
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,18 +18,23 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 def workspace(spark: SparkSession) -> str:
     """The shared working folder: the session's checkpoint directory.
 
-    Raises when none is configured; set `spark.checkpoint.dir` (or call
-    `SparkContext.setCheckpointDir`) to a folder every executor can reach.
+    On a cluster it must be configured (`spark.checkpoint.dir`, or
+    `SparkContext.setCheckpointDir`) to a folder every executor can reach, and
+    an unset one is an error. Only a local-mode session, whose executors share
+    the driver's disk, gets a fresh temporary folder when none is set.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
         folder = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-    if not folder:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set: point it at a shared folder for job outputs"
-        )
+        if not folder and sc.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="spendlake-")
+        if not folder:
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_CONF} is not set: point it at a shared folder for job outputs"
+            )
+        sc.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir() or folder
     return folder.rstrip("/")
 
 
