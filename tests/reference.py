@@ -60,3 +60,14 @@ def assert_same(df, folder: str, sql: str, drop=()):
     assert not only_spark and not only_ref, (
         f"{len(got)} vs {len(want)} rows; only in Spark: {only_spark}; only in SQL: {only_ref}"
     )
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text `df.explain(mode)` prints."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()
