@@ -23,7 +23,7 @@ from spendlake.operators.transforms import (
 from spendlake.operators.validate import with_reject_reason
 from spendlake.operators.versions import csv_versions, current_loadable, file_versions
 from spendlake.schemas import SILVER_COLUMNS
-from spendlake.sources.tables import read_lines, read_notices
+from spendlake.sources.tables import read_lines, read_notices, spread_after
 
 
 def versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +32,14 @@ def versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_of(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lines of the versions in `catalog`, with the version's key and day attached."""
-    return lines.join(catalog.select("file_id", "object_key", "ingestion_date"), "file_id")
+    """Lines of the versions in `catalog`, with the version's key and day attached.
+
+    The catalog side is joined onto the scan before any shuffle, so when it is
+    broadcast the lines are never shuffled for it; a scan with fewer partitions
+    than cores is spread only afterwards, ahead of the CPU-heavy parsing.
+    """
+    joined = lines.join(catalog.select("file_id", "object_key", "ingestion_date"), "file_id")
+    return spread_after(joined, lines, "file_id", "line_no")
 
 
 def parsed_rows(lines: DataFrame, catalog: DataFrame, keep_line: bool = False) -> DataFrame:

@@ -137,13 +137,15 @@ def silver_to_gold(spark: SparkSession, paths: LakePaths, manifest: DataFrame, d
     its slice replaced by an empty one.
     """
     silver = read_silver(spark, paths.root, manifest, days)
-    gold = summarize_customers(silver).select(*GOLD_COLUMNS)
-    write_parquet_partitioned(gold, paths.gold, ("year", "month", "day"), rebalance=True)
-    written = {
-        r.ingestion_date
-        for r in read_gold(spark, paths.root, days).select("ingestion_date").distinct().collect()
-    }
-    for d in sorted(set(days) - written):
+    gold = summarize_customers(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        present = {r.ingestion_date for r in gold.select("ingestion_date").distinct().collect()}
+        write_parquet_partitioned(
+            gold.select(*GOLD_COLUMNS), paths.gold, ("year", "month", "day"), rebalance=True
+        )
+    finally:
+        gold.unpersist()
+    for d in sorted(set(days) - present):
         clear_partition(spark, _GOLD_STORED, f"{paths.gold}/year={d.year}/month={d.month}/day={d.day}")
 
 
@@ -193,12 +195,14 @@ def load(
     manifest = read_manifest(spark, root, prev)
     _pending_versions(scoped, manifest).write.mode("errorifexists").parquet(f"{report_path}/pending")
     pending = spark.read.parquet(f"{report_path}/pending")
-    stats = pending.agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.max(F.col("replaces").cast("int")), F.lit(0)).alias("r")
-    ).first()
-    if stats.n == 0 and prev is not None:
+    per_day = pending.groupBy("ingestion_date").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("replaces").cast("int")).alias("r")
+    ).collect()
+    n_pending = sum(r.n for r in per_day)
+    replaces = any(r.r for r in per_day)
+    if n_pending == 0 and prev is not None:
         return LoadReport(root, prev.version, 0, [], False, report_path)
-    days = sorted(r.ingestion_date for r in pending.select("ingestion_date").distinct().collect())
+    days = sorted(r.ingestion_date for r in per_day)
     version = (prev.version + 1) if prev is not None else 1
 
     new_manifest = manifest.join(pending.select("object_key"), "object_key", "left_anti").unionByName(
@@ -215,7 +219,7 @@ def load(
     incremental = bool(
         prev is not None
         and prev.summary_path is not None
-        and stats.r == 0
+        and not replaces
         and days
         and prev.last_day is not None
         and min(days) > prev.last_day
@@ -246,10 +250,10 @@ def load(
         summary_path,
         baseline_path,
         max(last_days) if last_days else None,
-        int(stats.n),
+        n_pending,
         at,
     )
-    return LoadReport(root, version, int(stats.n), days, incremental, report_path, preview)
+    return LoadReport(root, version, n_pending, days, incremental, report_path, preview)
 
 
 def load_folder(spark: SparkSession, folder: str, root: str, **kwargs) -> LoadReport:

@@ -28,6 +28,21 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "purchase_lines")
 
 
+def spread_after(df: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread `df` over the session's cores when the plain table `scan` it was
+    built from is read in fewer partitions than that.
+
+    A large table arrives as many files and row groups and needs nothing; a
+    table stored as one row group would otherwise be processed by one task. The
+    rows are hashed on `keys`, so one oversized object still splits evenly.
+    Checking the plain scan plans no shuffle and runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The lifetime summary as it stood before the current drops."""
     return read_table(spark, folder, "summary_snapshot")
