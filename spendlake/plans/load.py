@@ -124,6 +124,7 @@ def bronze_to_silver(lines: DataFrame, pending: DataFrame, paths: LakePaths) ->
             rows.groupBy(F.col("file_id").alias("source_file_id"), "ingestion_date", outcome().alias("outcome"))
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(*OUTCOMES_STORED.fieldNames())
+            .repartition("source_file_id")
         )
         write_parquet_partitioned(outcomes, paths.outcomes, ("source_file_id",))
     finally:

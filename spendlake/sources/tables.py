@@ -34,13 +34,15 @@ def spread_after(df: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
 
     A large table arrives as many files and row groups and needs nothing; a
     table stored as one row group would otherwise be processed by one task. The
-    rows are hashed on `keys`, so one oversized object still splits evenly.
-    Checking the plain scan plans no shuffle and runs no job.
+    rows are range-partitioned on `keys`, so each task holds a contiguous run
+    (few objects per task, hence few output files per partitioned write) and an
+    oversized object is still cut into several runs. Checking the plain scan
+    plans no shuffle and runs no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartitionByRange(cores, *keys)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
