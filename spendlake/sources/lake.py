@@ -169,8 +169,11 @@ def read_baseline(spark: SparkSession, root: str, version: Row | None = None) ->
     return spark.read.schema(SUMMARY).parquet(version.baseline_path)
 
 
-def _current(df: DataFrame, manifest: DataFrame) -> DataFrame:
-    current = manifest.select(F.col("file_id").alias("source_file_id"))
+def _current(df: DataFrame, manifest: DataFrame, days=None) -> DataFrame:
+    """Rows of the manifest's versions. With `days`, the manifest is cut to those
+    days too: a selective filter on the join's other side is what lets dynamic
+    partition pruning skip the superseded versions' partitions at the scan."""
+    current = _on_days(manifest, days).select(F.col("file_id").alias("source_file_id"))
     return df.join(current, "source_file_id", "left_semi")
 
 
@@ -191,7 +194,7 @@ def read_silver(
     stored = _read_or_none(spark, SILVER_STORED, LakePaths(root).silver)
     if stored is None:
         stored = spark.createDataFrame([], SILVER_STORED)
-    return _current(_on_days(stored, days), manifest)
+    return _current(_on_days(stored, days), manifest, days)
 
 
 def read_quarantine(
@@ -202,7 +205,7 @@ def read_quarantine(
     stored = _read_or_none(spark, QUARANTINE_STORED, LakePaths(root).quarantine)
     if stored is None:
         stored = spark.createDataFrame([], QUARANTINE_STORED)
-    return _current(_on_days(stored, days), manifest)
+    return _current(_on_days(stored, days), manifest, days)
 
 
 def read_outcomes(spark: SparkSession, root: str, manifest: DataFrame | None = None) -> DataFrame:
