@@ -9,6 +9,7 @@ and joined back, instead of a window that would sort a hot key in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.runtime import broadcast_when_small
 from spendlake.functions.keys import (
     DEFAULT_BRONZE_PREFIX,
     decode_key,
@@ -118,7 +119,9 @@ def replayed_keys(versions: DataFrame, lines: DataFrame) -> DataFrame:
     members = versions.select("file_id", "object_key").join(
         multi.select("object_key", "current_file_id"), "object_key"
     )
-    member_lines = lines.join(members.select("file_id", "object_key", "current_file_id"), "file_id")
+    member_lines = lines.join(
+        broadcast_when_small(members.select("file_id", "object_key", "current_file_id")), "file_id"
+    )
     line_counts = member_lines.groupBy("object_key", "file_id", "current_file_id").agg(
         F.count(F.lit(1)).alias("n_lines")
     )
@@ -185,7 +188,7 @@ def correction_diff(versions: DataFrame, lines: DataFrame) -> DataFrame:
     ).select("object_key", "v.file_id", "v.sign")
     counted = (
         lines.where(F.col("line_no") > 1)
-        .join(pair, "file_id")
+        .join(broadcast_when_small(pair), "file_id")
         .groupBy("object_key", "line")
         .agg(F.sum("sign").alias("delta"))
         .where(F.col("delta") != 0)
@@ -202,8 +205,8 @@ def late_versions(versions: DataFrame) -> DataFrame:
     """Current loadable versions that arrived after a drop for a later day.
 
     For each ingestion day the earliest arrival of any loadable version is
-    computed; that table has one row per calendar day, a bound independent of
-    data volume, so it is broadcast and matched against each current version.
+    computed; that table has one row per calendar day, so it is broadcast (after
+    the size check) and matched against each current version by range.
     """
     loadable = versions.where(F.col("loadable"))
     first_arrival = loadable.groupBy(F.col("ingestion_date").alias("later_day")).agg(
@@ -211,7 +214,7 @@ def late_versions(versions: DataFrame) -> DataFrame:
     )
     current = current_loadable(versions).select("file_id", "ingestion_date", "event_time")
     matched = current.join(
-        F.broadcast(first_arrival),
+        broadcast_when_small(first_arrival),
         (F.col("later_day") > F.col("ingestion_date"))
         & (F.col("first_arrival") < F.col("event_time")),
     )

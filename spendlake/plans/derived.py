@@ -21,6 +21,7 @@ from spendlake.operators.transforms import (
     filter_by_currency,
 )
 from spendlake.operators.validate import with_reject_reason
+from spendlake.runtime import broadcast_when_small
 from spendlake.operators.versions import csv_versions, current_loadable, file_versions
 from spendlake.schemas import SILVER_COLUMNS
 from spendlake.sources.tables import read_lines, read_notices, spread_after
@@ -34,12 +35,14 @@ def versions(spark: SparkSession, folder: str) -> DataFrame:
 def lines_of(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines of the versions in `catalog`, with the version's key and day attached.
 
-    The catalog side is joined onto the scan before any shuffle, so when it is
-    broadcast the lines are never shuffled for it; a scan with fewer partitions
-    than cores is spread only afterwards, ahead of the CPU-heavy parsing.
+    The catalog (one row per object version) is broadcast after a bounded count
+    shows it is small, so the lines are never shuffled for this join; past the
+    bound it becomes a shuffle join. A scan with fewer partitions than cores is
+    spread only after the join, ahead of the CPU-heavy parsing.
     """
-    joined = lines.join(catalog.select("file_id", "object_key", "ingestion_date"), "file_id")
-    return spread_after(joined, lines, "file_id", "line_no")
+    side = broadcast_when_small(catalog.select("file_id", "object_key", "ingestion_date"))
+    joined = lines.join(side, "file_id")
+    return spread_after(joined, lines)
 
 
 def parsed_rows(lines: DataFrame, catalog: DataFrame, keep_line: bool = False) -> DataFrame:

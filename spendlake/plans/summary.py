@@ -17,7 +17,6 @@ from spendlake.operators.rollup import fold_gold, staged_totals
 from spendlake.plans.derived import LANDING_SQL, gold_rows, parsed_rows, to_silver, versions
 from spendlake.plans.spend import QUANTILE_ACCURACY
 from spendlake.runtime import run_time
-from spendlake.schemas import SUMMARY_COLUMNS
 from spendlake.sources.tables import read_lines, read_snapshot
 
 
@@ -151,10 +150,6 @@ def naive_append_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def summary_columns(df: DataFrame) -> DataFrame:
-    return df.select(*SUMMARY_COLUMNS)
-
-
 # Reference SQL (DuckDB) for the summary reports; the tests compare each
 # report with its statement. Columns stamped with the run's time are left out
 # of the comparison.

@@ -10,7 +10,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlake.sources.lake import LOG, LakePaths
 
@@ -69,7 +68,3 @@ def append_log(
 def with_partition_id(df: DataFrame, column: str = "file_id") -> DataFrame:
     """Rename the version id to the partition column readers join on."""
     return df.withColumnRenamed(column, "source_file_id")
-
-
-def literal_days(days) -> F.Column:
-    return F.array(*[F.lit(d) for d in days])

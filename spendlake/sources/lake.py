@@ -31,6 +31,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from spendlake.runtime import broadcast_when_small
 from spendlake.schemas import GOLD, SILVER, SUMMARY
 
 MANIFEST = StructType(
@@ -174,7 +175,7 @@ def _current(df: DataFrame, manifest: DataFrame, days=None) -> DataFrame:
     days too: a selective filter on the join's other side is what lets dynamic
     partition pruning skip the superseded versions' partitions at the scan."""
     current = _on_days(manifest, days).select(F.col("file_id").alias("source_file_id"))
-    return df.join(current, "source_file_id", "left_semi")
+    return df.join(broadcast_when_small(current), "source_file_id", "left_semi")
 
 
 def _on_days(df: DataFrame, days) -> DataFrame:

@@ -5,6 +5,7 @@ schema so that column pruning and filter pushdown reach the scan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlake.schemas import TABLE_SCHEMAS
 
@@ -28,21 +29,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "purchase_lines")
 
 
-def spread_after(df: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
+# Lines per contiguous run when a small line table is spread over the cores.
+SPREAD_RUN_LINES = 8192
+
+
+def spread_after(df: DataFrame, scan: DataFrame, file_col: str = "file_id", line_col: str = "line_no") -> DataFrame:
     """Spread `df` over the session's cores when the plain table `scan` it was
     built from is read in fewer partitions than that.
 
     A large table arrives as many files and row groups and needs nothing; a
-    table stored as one row group would otherwise be processed by one task. The
-    rows are range-partitioned on `keys`, so each task holds a contiguous run
-    (few objects per task, hence few output files per partitioned write) and an
-    oversized object is still cut into several runs. Checking the plain scan
+    table stored as one row group would otherwise be processed by one task.
+    Rows are hashed on (object, run of SPREAD_RUN_LINES lines), so each task
+    holds whole runs of an object (few output files per partitioned write) and
+    an oversized object is still cut into many runs. Checking the plain scan
     plans no shuffle and runs no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartitionByRange(cores, *keys)
+    run = F.floor(F.col(line_col) / SPREAD_RUN_LINES)
+    return df.repartition(cores, F.col(file_col), run)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import os
 from collections import Counter
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendlake.plans.load import load_folder
@@ -27,8 +26,15 @@ def _values(df, drop=("updated_at",)):
 
 def test_stream_with_restart_equals_batch(spark, small_tables, scratch):
     feed = os.path.join(scratch, "notices")
-    order = Window.orderBy("event_time", "file_id")
-    notices = read_notices(spark, small_tables).withColumn("_n", F.ntile(4).over(order))
+    # four arrival runs cut at event-time quartiles
+    micros = F.unix_micros(F.col("event_time"))
+    bounds = read_notices(spark, small_tables).agg(
+        F.percentile_approx(micros, [0.25, 0.5, 0.75], 10000).alias("b")
+    ).first().b
+    run = F.lit(1)
+    for b in bounds:
+        run = run + F.when(micros > F.lit(b), 1).otherwise(0)
+    notices = read_notices(spark, small_tables).withColumn("_n", run)
     lake, checkpoint = os.path.join(scratch, "lake"), os.path.join(scratch, "checkpoint")
     for part in (1, 2):
         notices.where(F.col("_n") == part).drop("_n").coalesce(1).write.mode("append").parquet(feed)
