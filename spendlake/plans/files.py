@@ -91,6 +91,17 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reject_reasons_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per current loadable version and reason, with the version's
+    key and day, so a broken export can be traced to the object that carried it."""
+    return (
+        current_rows(spark, folder)
+        .where(F.col("reject_reason").isNotNull())
+        .groupBy("file_id", "object_key", "ingestion_date", "reject_reason")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+
+
 def dropped_currency_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows whose currency is not exactly USD, per day and raw currency text."""
     rows = current_rows(spark, folder).where(
@@ -230,3 +241,9 @@ FROM versions c JOIN versions o
 WHERE c.status = 'current'
 GROUP BY c.file_id, c.ingestion_date, c.event_time
 """
+
+REJECT_REASONS_BY_FILE_SQL = LANDING_SQL + """
+SELECT file_id, object_key, ingestion_date, reject_reason, count(*) AS row_count
+FROM current_rows WHERE reject_reason IS NOT NULL
+GROUP BY ALL
+"""

@@ -15,6 +15,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
+def spark_context(spark: SparkSession):
+    """The session's SparkContext, or None for a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def workspace(spark: SparkSession) -> str:
     """The shared working folder: the session's checkpoint directory.
 
@@ -23,18 +31,20 @@ def workspace(spark: SparkSession) -> str:
     an unset one is an error. Only a local-mode session, whose executors share
     the driver's disk, gets a fresh temporary folder when none is set.
     """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    sc = spark_context(spark)
+    folder = sc.getCheckpointDir() if sc is not None else None
     if not folder:
         folder = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-        if not folder and sc.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not folder and master.startswith("local"):
             folder = tempfile.mkdtemp(prefix="spendlake-")
         if not folder:
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_CONF} is not set: point it at a shared folder for job outputs"
             )
-        sc.setCheckpointDir(folder)
-        folder = sc.getCheckpointDir() or folder
+        if sc is not None:
+            sc.setCheckpointDir(folder)
+            folder = sc.getCheckpointDir() or folder
     return folder.rstrip("/")
 
 

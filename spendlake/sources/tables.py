@@ -7,6 +7,7 @@ schema so that column pruning and filter pushdown reach the scan.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.runtime import spark_context
 from spendlake.schemas import TABLE_SCHEMAS
 
 
@@ -44,7 +45,10 @@ def spread_after(df: DataFrame, scan: DataFrame, file_col: str = "file_id", line
     an oversized object is still cut into many runs. Checking the plain scan
     plans no shuffle and runs no job.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    sc = spark_context(df.sparkSession)
+    if sc is None:
+        return df
+    cores = sc.defaultParallelism
     if scan.rdd.getNumPartitions() >= cores:
         return df
     run = F.floor(F.col(line_col) / SPREAD_RUN_LINES)

@@ -11,6 +11,7 @@ CASES = [
     (files.validate_purchase_rows, files.VALIDATE_PURCHASE_ROWS_SQL),
     (files.reject_counts_by_day, files.REJECT_COUNTS_BY_DAY_SQL),
     (files.rows_read_per_file, files.ROWS_READ_PER_FILE_SQL),
+    (files.reject_reasons_by_file, files.REJECT_REASONS_BY_FILE_SQL),
     (files.rejected_rows, files.REJECTED_PURCHASE_ROWS_SQL),
     (files.dropped_currency_counts, files.DROPPED_CURRENCY_COUNTS_SQL),
     (files.nonstandard_headers, files.NONSTANDARD_HEADERS_SQL),
