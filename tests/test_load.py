@@ -141,3 +141,16 @@ def test_correction_without_usd_rows_empties_its_day(spark, scratch):
     assert current_silver(spark, scratch).count() == 1
     summary = {r.customer_id: r.total_spent_aud for r in read_summary(spark, scratch).collect()}
     assert {k: str(v) for k, v in summary.items()} == {1: "7.50"}
+
+
+def test_lake_reports_match_landing_reports(spark, small_tables, one_load):
+    from spendlake.plans import files, lake_reports, spend, summary
+
+    root = one_load[0]
+    assert _values(lake_reports.daily_usd_spend(spark, root)) == _values(spend.daily_usd_spend(spark, small_tables))
+    assert _values(lake_reports.top_customers_by_day(spark, root)) == _values(spend.top_customers_per_day(spark, small_tables))
+    assert _values(lake_reports.top_customers_by_spend(spark, root)) == _values(summary.top_customers_by_spend(spark, small_tables))
+    assert _values(lake_reports.rebuild_summary_from_gold(spark, root)) == _values(summary.rebuild_summary_from_gold(spark, small_tables))
+    assert _values(lake_reports.reject_counts_by_day(spark, root)) == _values(files.reject_counts_by_day(spark, small_tables))
+    assert _values(lake_reports.rejected_rows(spark, root)) == _values(files.rejected_rows(spark, small_tables))
+    assert lake_reports.summary_constraint_violations(spark, root).count() >= 0
