@@ -18,16 +18,10 @@ from spendlake.schemas import BRONZE_COLUMNS, BRONZE_TEXT
 _CORRUPT = "_corrupt_record"
 
 
-def read_bronze_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed rows of every '.csv' drop under `root`.
-
-    Columns: file_path, ingestion_date (from the path; NULL for a bad path),
-    the eight typed bronze fields and `malformed`. Empty fields, quoted or not,
-    are NULL; a row with other than eight fields is malformed.
-    """
+def _csv_reader(reader, root: str):
     schema = StructType(BRONZE_TEXT.fields + [StructField(_CORRUPT, StringType())])
-    raw = (
-        spark.read.schema(schema)
+    return (
+        reader.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _CORRUPT)
@@ -35,6 +29,10 @@ def read_bronze_csv(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .csv(root)
     )
+
+
+def type_bronze_rows(raw: DataFrame, root: str) -> DataFrame:
+    """Type raw text rows of bronze CSV files (batch or stream) read under `root`."""
     text = raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in BRONZE_COLUMNS],
@@ -46,6 +44,29 @@ def read_bronze_csv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_bronze_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed rows of every '.csv' drop under `root`.
+
+    Columns: file_path, ingestion_date (from the path; NULL for a bad path),
+    the eight typed bronze fields and `malformed`. Empty fields, quoted or not,
+    are NULL; a row with other than eight fields is malformed.
+    """
+    return type_bronze_rows(_csv_reader(spark.read, root), root)
+
+
+def stream_bronze_csv(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same rows as `read_bronze_csv`, for files as they land under `root`.
+
+    The file source remembers which paths it has processed (in the query's
+    checkpoint), so each new file is read once; a file rewritten in place is not
+    read again, so corrections arrive as new objects.
+    """
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return type_bronze_rows(_csv_reader(reader, root), root)
+
+
 def bad_path_files(parsed: DataFrame) -> DataFrame:
     """Files whose path names no real ingestion day; a load must not guess one."""
     return parsed.where(F.col("ingestion_date").isNull()).select("file_path").distinct()

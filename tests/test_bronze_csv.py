@@ -84,3 +84,38 @@ def test_same_rows_as_line_parser(spark, bronze_root):
     assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(
         map(tuple, from_lines.collect()), key=repr
     )
+
+
+def test_stream_from_folder_equals_batch_read(spark, tmp_path):
+    from spendlake.sources.bronze import stream_bronze_csv
+    from spendlake.streaming.bronze import start_bronze_stream
+
+    root = tmp_path / "bronze"
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def land(rel, body):
+        path = root / rel
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_text("\n".join([HEADER, *body]) + "\n", encoding="utf-8")
+
+    land("2024/01/15/a.csv", BODY)
+    land("misc/f.csv", BODY[:1])
+    q = start_bronze_stream(stream_bronze_csv(spark, str(root), 1), out, checkpoint)
+    q.awaitTermination()
+    land("2024/1/5/b.csv", BODY[:3])
+    land("2024/01/15/x.txt", BODY)
+    q = start_bronze_stream(stream_bronze_csv(spark, str(root), 1), out, checkpoint)
+    q.awaitTermination()
+
+    silver = spark.read.parquet(f"{out}/silver")
+    got = sorted((r.ingestion_date, r.customer_id, r.amount_aud) for r in silver.collect())
+    assert got == [
+        (dt.date(2024, 1, 5), 1, 15.0),
+        (dt.date(2024, 1, 5), 11, -7.5),
+        (dt.date(2024, 1, 15), 1, 15.0),
+        (dt.date(2024, 1, 15), 11, -7.5),
+        (dt.date(2024, 1, 15), 14, 21.0),
+        (dt.date(2024, 1, 15), 19, 1500.0),
+    ]
+    bad = [r.file_path for r in spark.read.parquet(f"{out}/bad_paths").collect()]
+    assert len(bad) == 1 and bad[0].endswith("misc/f.csv")
