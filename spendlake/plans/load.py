@@ -11,7 +11,8 @@ loaded for their key, and:
    current versions' silver only, replacing exactly those day partitions;
 3. builds the summary -- the additive upsert of the new days' fold into the
    previous summary when they are all later than anything loaded and replace
-   nothing, otherwise the prior baseline merged with the fold of all of gold --
+   nothing; otherwise a rebuild, from the prior baseline and their gold rows,
+   of just the customers the rewritten days touch, the rest carried over --
    checks its constraints, and writes it to a fresh folder;
 4. appends one row to the publication log, which makes the new manifest and
    summary visible together.
@@ -37,7 +38,7 @@ from spendlake.operators.transforms import show_sample_data
 from spendlake.operators.versions import current_loadable, file_versions
 from spendlake.plans.derived import parsed_rows, to_silver
 from spendlake.plans.files import outcome
-from spendlake.runtime import run_time
+from spendlake.runtime import broadcast_when_small, run_time
 from spendlake.schemas import GOLD, GOLD_COLUMNS, SILVER_COLUMNS, SUMMARY, SUMMARY_COLUMNS
 from spendlake.sinks.lake import (
     append_log,
@@ -131,15 +132,24 @@ def bronze_to_silver(lines: DataFrame, pending: DataFrame, paths: LakePaths) ->
         rows.unpersist()
 
 
-def silver_to_gold(spark: SparkSession, paths: LakePaths, manifest: DataFrame, days) -> None:
+def silver_to_gold(
+    spark: SparkSession, paths: LakePaths, manifest: DataFrame, days, affected_path: str | None = None
+) -> None:
     """Recompute and replace the gold slices of `days` from current silver.
 
     Reads only those days' silver partitions. A day left without silver rows has
-    its slice replaced by an empty one.
+    its slice replaced by an empty one. With `affected_path`, the customers
+    holding gold rows on those days before or after the rewrite are written
+    there first (the old slices are read before they are replaced).
     """
     silver = read_silver(spark, paths.root, manifest, days)
     gold = summarize_customers(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if affected_path is not None:
+            before = read_gold(spark, paths.root, days).select("customer_id")
+            before.unionByName(gold.select("customer_id")).distinct().write.mode(
+                "errorifexists"
+            ).parquet(affected_path)
         present = {r.ingestion_date for r in gold.select("ingestion_date").distinct().collect()}
         write_parquet_partitioned(
             gold.select(*GOLD_COLUMNS), paths.gold, ("year", "month", "day"), rebalance=True
@@ -150,6 +160,24 @@ def silver_to_gold(spark: SparkSession, paths: LakePaths, manifest: DataFrame, d
         clear_partition(spark, _GOLD_STORED, f"{paths.gold}/year={d.year}/month={d.month}/day={d.day}")
 
 
+def recompute_customers(
+    spark: SparkSession, root: str, baseline: DataFrame, previous: DataFrame, affected: DataFrame, at
+) -> DataFrame:
+    """The summary after some gold days were rewritten, recomputing only the
+    customers those days touch.
+
+    Affected customers are rebuilt from the baseline and all of their gold rows;
+    every other customer keeps its previous row. The affected set is broadcast
+    when the size check allows, so neither the previous summary nor gold is
+    shuffled for it; only the affected customers' gold rows are.
+    """
+    keys = broadcast_when_small(affected.select(F.col("customer_id").cast("bigint").alias("customer_id")))
+    gold = read_gold(spark, root).join(keys, "customer_id", "left_semi")
+    rebuilt = merge_summary(baseline.join(keys, "customer_id", "left_semi"), fold_gold(gold), at)
+    rebuilt = restamp(rebuilt, previous.join(keys, "customer_id", "left_semi"), at)
+    return previous.join(keys, "customer_id", "left_anti").unionByName(rebuilt)
+
+
 def load(
     spark: SparkSession,
     root: str,
@@ -214,8 +242,10 @@ def load(
     new_manifest = spark.read.schema(MANIFEST).parquet(manifest_path)
 
     bronze_to_silver(lines, pending, paths)
+    has_summary = prev is not None and prev.summary_path is not None
+    affected_path = f"{report_path}/affected" if has_summary and days else None
     if days:
-        silver_to_gold(spark, paths, new_manifest, days)
+        silver_to_gold(spark, paths, new_manifest, days, affected_path)
 
     incremental = bool(
         prev is not None
@@ -228,6 +258,11 @@ def load(
     if incremental:
         delta = fold_gold(read_gold(spark, root, days))
         summary = merge_summary(read_summary(spark, root, prev), delta, at)
+    elif affected_path is not None:
+        affected = spark.read.parquet(affected_path)
+        summary = recompute_customers(
+            spark, root, baseline, read_summary(spark, root, prev), affected, at
+        )
     else:
         merged = merge_summary(baseline, fold_gold(read_gold(spark, root)), at)
         previous = read_summary(spark, root, prev) if prev is not None else baseline
