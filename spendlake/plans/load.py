@@ -69,7 +69,10 @@ _GOLD_STORED = type(GOLD)([f for f in GOLD.fields if f.name not in ("year", "mon
 
 @dataclass
 class LoadReport:
-    """What one load did. `version` is the published version (None: nothing new)."""
+    """What one load did. `version` is the published version (None: nothing new).
+
+    `skipped(spark)` lists the versions not loaded for a bad path or suffix.
+    """
 
     root: str
     version: int | None
@@ -80,13 +83,22 @@ class LoadReport:
     preview: list = field(default_factory=list)
 
     @property
-    def skipped_path(self) -> str:
-        return f"{self.report_path}/skipped"
+    def versions_path(self) -> str:
+        """Every notified version in the load's scope, with its status."""
+        return f"{self.report_path}/versions"
 
     @property
     def violations_path(self) -> str:
         return f"{self.report_path}/violations"
 
+    def skipped(self, spark: SparkSession) -> DataFrame:
+        """Versions in scope that were not loaded: not a CSV, or no real day in the path."""
+        return (
+            spark.read.parquet(self.versions_path)
+            .where(~F.col("loadable"))
+            .select("file_id", "object_key", "raw_key", "event_time", "status")
+        )
+
 
 def _pending_versions(versions: DataFrame, manifest: DataFrame) -> DataFrame:
     """Current loadable versions newer than the manifest's version of their key."""
@@ -217,9 +229,10 @@ def load(
         scoped = scoped.where(F.col("file_id").isin([int(f) for f in file_ids]))
     if day is not None:
         scoped = scoped.where(F.col("ingestion_date") == F.lit(day))
-    scoped.where(~F.col("loadable")).select(
-        "file_id", "object_key", "raw_key", "event_time", "status"
-    ).write.mode("errorifexists").parquet(f"{report_path}/skipped")
+    # The scoped versions are written once: the skipped-files report and the
+    # pending set are both read from this small table.
+    scoped.write.mode("errorifexists").parquet(f"{report_path}/versions")
+    scoped = spark.read.parquet(f"{report_path}/versions")
 
     manifest = read_manifest(spark, root, prev)
     _pending_versions(scoped, manifest).write.mode("errorifexists").parquet(f"{report_path}/pending")

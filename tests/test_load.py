@@ -154,3 +154,11 @@ def test_lake_reports_match_landing_reports(spark, small_tables, one_load):
     assert _values(lake_reports.reject_counts_by_day(spark, root)) == _values(files.reject_counts_by_day(spark, small_tables))
     assert _values(lake_reports.rejected_rows(spark, root)) == _values(files.rejected_rows(spark, small_tables))
     assert lake_reports.summary_constraint_violations(spark, root).count() >= 0
+
+
+def test_skipped_files_are_reported(spark, small_tables, scratch):
+    report = load_folder(spark, small_tables, scratch)
+    skipped = {r.status for r in report.skipped(spark).collect()}
+    v = version_table(spark, small_tables).where(~F.col("loadable"))
+    assert skipped == {r.status for r in v.collect()}
+    assert report.skipped(spark).count() == v.count()
