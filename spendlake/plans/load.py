@@ -20,6 +20,11 @@ loaded for their key, and:
 A failure before step 4 leaves the published state untouched, and the next
 load redoes the same work; nothing is added twice because every total is
 recomputed from the current versions rather than accumulated per notice.
+Before gold is touched, an attempt journals the days it will rewrite and the
+customers on them under the version it is building; a later attempt at the
+same version recomputes those days and customers too, even if its own scope is
+narrower, so a half-finished attempt never leaves gold or the summary out of
+step with the published manifest.
 """
 
 import datetime as dt
@@ -27,6 +32,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,6 +196,20 @@ def recompute_customers(
     return previous.join(keys, "customer_id", "left_anti").unionByName(rebuilt)
 
 
+def _journaled(spark: SparkSession, journal: str):
+    """Days and customers recorded by earlier attempts at the same version."""
+    try:
+        days = spark.read.schema("ingestion_date date").parquet(f"{journal}/*/days")
+        found = {r.ingestion_date for r in days.collect()}
+    except AnalysisException:
+        return set(), None
+    try:
+        customers = spark.read.schema("customer_id int").parquet(f"{journal}/*/customers")
+    except AnalysisException:
+        customers = None
+    return found, customers
+
+
 def load(
     spark: SparkSession,
     root: str,
@@ -255,24 +275,35 @@ def load(
     new_manifest = spark.read.schema(MANIFEST).parquet(manifest_path)
 
     bronze_to_silver(lines, pending, paths)
-    has_summary = prev is not None and prev.summary_path is not None
-    affected_path = f"{report_path}/affected" if has_summary and days else None
-    if days:
-        silver_to_gold(spark, paths, new_manifest, days, affected_path)
 
+    # Days an earlier, unpublished attempt at this version may have rewritten are
+    # recomputed as well, so gold always matches the manifest being published.
+    journal = f"{paths.root}/journal/{version:010d}"
+    earlier_days, earlier_customers = _journaled(spark, journal)
+    days = sorted(set(days) | earlier_days)
+    has_summary = prev is not None and prev.summary_path is not None
     incremental = bool(
-        prev is not None
-        and prev.summary_path is not None
+        has_summary
         and not replaces
         and days
         and prev.last_day is not None
         and min(days) > prev.last_day
     )
+    attempt = f"{journal}/{uuid.uuid4().hex}"
+    affected_path = f"{attempt}/customers" if has_summary and days and not incremental else None
+    if days:
+        spark.createDataFrame([(d,) for d in days], "ingestion_date date").coalesce(1).write.parquet(
+            f"{attempt}/days"
+        )
+        silver_to_gold(spark, paths, new_manifest, days, affected_path)
+
     if incremental:
         delta = fold_gold(read_gold(spark, root, days))
         summary = merge_summary(read_summary(spark, root, prev), delta, at)
     elif affected_path is not None:
         affected = spark.read.parquet(affected_path)
+        if earlier_customers is not None:
+            affected = affected.unionByName(earlier_customers)
         summary = recompute_customers(
             spark, root, baseline, read_summary(spark, root, prev), affected, at
         )

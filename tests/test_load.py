@@ -162,3 +162,41 @@ def test_skipped_files_are_reported(spark, small_tables, scratch):
     v = version_table(spark, small_tables).where(~F.col("loadable"))
     assert skipped == {r.status for r in v.collect()}
     assert report.skipped(spark).count() == v.count()
+
+
+def test_narrower_rerun_after_failure_is_consistent(spark, small_tables, tmp_path, monkeypatch):
+    """A full load fails just before publishing; a one-day load then publishes a
+    lake equal to a clean one-day load."""
+    crashed, clean = str(tmp_path / "crashed"), str(tmp_path / "clean")
+    day = _days(spark, small_tables)[0]
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped before publishing")
+
+    monkeypatch.setattr(load_module, "append_log", fail)
+    with pytest.raises(RuntimeError):
+        load_folder(spark, small_tables, crashed)
+    monkeypatch.undo()
+    load_folder(spark, small_tables, crashed, day=day)
+    load_folder(spark, small_tables, clean, day=day)
+    assert _state(spark, crashed) == _state(spark, clean)
+
+
+def test_failed_correction_then_rerun(spark, scratch, monkeypatch):
+    """A correction that removes a customer fails after rewriting gold; the rerun
+    still removes that customer from the summary."""
+    empty = spark.createDataFrame([], SUMMARY)
+    notices, lines = _tables(spark, with_correction=False)
+    load(spark, scratch, notices, lines, empty)
+    notices, lines = _tables(spark, with_correction=True)
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped before publishing")
+
+    monkeypatch.setattr(load_module, "append_log", fail)
+    with pytest.raises(RuntimeError):
+        load(spark, scratch, notices, lines, empty)
+    monkeypatch.undo()
+    load(spark, scratch, notices, lines, empty)
+    summary = {r.customer_id: str(r.total_spent_aud) for r in read_summary(spark, scratch).collect()}
+    assert summary == {1: "7.50"}
