@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendlake.operators.versions import file_versions
 from spendlake.plans.load import load
 from spendlake.plans.spend import daily_spend
 from spendlake.schemas import LANDED_FILES, SILVER_COLUMNS
@@ -86,7 +87,11 @@ class BatchLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         report = load(spark, self.root, batch, self.lines, self.snapshot)
-        refresh_day_tables(spark, self.root, report.days)
+        # A retried batch may find its load already published; the days its own
+        # notices name are refreshed anyway, so the day tables always catch up.
+        named = file_versions(batch).where(F.col("loadable")).select("ingestion_date").distinct()
+        days = set(report.days) | {r.ingestion_date for r in named.collect()}
+        refresh_day_tables(spark, self.root, sorted(days))
 
 
 def start_landed_stream(

@@ -50,3 +50,26 @@ def test_stream_with_restart_equals_batch(spark, small_tables, scratch):
     assert _values(streamed_silver(spark, lake)) == _values(current_silver(spark, batch))
     assert _values(streamed_daily_spend(spark, lake)) == _values(daily_usd_spend(spark, small_tables))
     assert _values(streamed_reject_counts(spark, lake)) == _values(reject_counts_by_day(spark, small_tables))
+
+
+def test_retried_batch_refreshes_day_tables(spark, small_tables, scratch, monkeypatch):
+    """A batch whose day-table refresh failed after its load was published is
+    retried; the retry publishes nothing new but still brings the day tables up."""
+    import spendlake.streaming.landed as landed
+
+    feed = os.path.join(scratch, "notices")
+    read_notices(spark, small_tables).coalesce(1).write.parquet(feed)
+    lake, checkpoint = os.path.join(scratch, "lake"), os.path.join(scratch, "checkpoint")
+    real = landed.refresh_day_tables
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped before refreshing")
+
+    monkeypatch.setattr(landed, "refresh_day_tables", fail)
+    try:
+        run_until_caught_up(spark, feed, small_tables, lake, checkpoint)
+    except Exception:
+        pass
+    monkeypatch.setattr(landed, "refresh_day_tables", real)
+    run_until_caught_up(spark, feed, small_tables, lake, checkpoint)
+    assert _values(streamed_daily_spend(spark, lake)) == _values(daily_usd_spend(spark, small_tables))
