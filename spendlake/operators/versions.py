@@ -95,9 +95,10 @@ def file_status(versions: DataFrame) -> DataFrame:
 def replayed_keys(versions: DataFrame, lines: DataFrame) -> DataFrame:
     """Keys delivered as two or more versions, and whether all versions are identical.
 
-    Each version is compared with the key's current version on (line_no, line):
-    the versions agree when both hold the same number of lines and every line of
-    one is matched in the other. Only the lines of replayed keys are shuffled.
+    One pass over the replayed keys' lines: as (file_id, line_no) is unique, a
+    key's k versions are identical exactly when every (line_no, line) pair of the
+    key occurs in all k of them. Pairs are counted with a grouped count that
+    combines map-side; keys whose versions hold no lines at all are identical.
     """
     multi = (
         versions.groupBy("object_key")
@@ -117,47 +118,21 @@ def replayed_keys(versions: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     members = versions.select("file_id", "object_key").join(
-        multi.select("object_key", "current_file_id"), "object_key"
+        multi.select("object_key"), "object_key", "left_semi"
     )
-    member_lines = lines.join(
-        broadcast_when_small(members.select("file_id", "object_key", "current_file_id")), "file_id"
+    pair_counts = (
+        lines.join(broadcast_when_small(members), "file_id")
+        .groupBy("object_key", "line_no", "line")
+        .agg(F.count(F.lit(1)).alias("holders"))
     )
-    line_counts = member_lines.groupBy("object_key", "file_id", "current_file_id").agg(
-        F.count(F.lit(1)).alias("n_lines")
-    )
-    current_lines = member_lines.where(F.col("file_id") == F.col("current_file_id")).select(
-        "object_key", "line_no", "line"
-    )
-    matched = (
-        member_lines.where(F.col("file_id") != F.col("current_file_id"))
-        .join(current_lines, ["object_key", "line_no", "line"])
-        .groupBy("object_key", "file_id")
-        .agg(F.count(F.lit(1)).alias("n_matched"))
-    )
-    current_counts = line_counts.where(F.col("file_id") == F.col("current_file_id")).select(
-        "object_key", F.col("n_lines").alias("n_current")
-    )
-    per_version = (
-        members.where(F.col("file_id") != F.col("current_file_id"))
-        .join(line_counts.select("object_key", "file_id", "n_lines"), ["object_key", "file_id"], "left")
-        .join(matched, ["object_key", "file_id"], "left")
-        .join(current_counts, "object_key", "left")
-        .select(
-            "object_key",
-            (
-                (F.coalesce(F.col("n_lines"), F.lit(0)) == F.coalesce(F.col("n_current"), F.lit(0)))
-                & (F.coalesce(F.col("n_matched"), F.lit(0)) == F.coalesce(F.col("n_current"), F.lit(0)))
-            ).alias("same"),
-        )
-    )
-    identical = per_version.groupBy("object_key").agg(F.bool_and("same").alias("identical"))
-    return multi.join(identical, "object_key", "left").select(
+    least = pair_counts.groupBy("object_key").agg(F.min("holders").alias("least_holders"))
+    return multi.join(least, "object_key", "left").select(
         "object_key",
         "versions",
         "first_event_time",
         "last_event_time",
         "current_file_id",
-        F.coalesce(F.col("identical"), F.lit(True)).alias("identical"),
+        F.coalesce(F.col("least_holders") == F.col("versions"), F.lit(True)).alias("identical"),
     )
 
 
