@@ -196,18 +196,13 @@ def recompute_customers(
     return previous.join(keys, "customer_id", "left_anti").unionByName(rebuilt)
 
 
-def _journaled(spark: SparkSession, journal: str):
-    """Days and customers recorded by earlier attempts at the same version."""
+def _journaled_days(spark: SparkSession, journal: str) -> set:
+    """Ingestion days recorded by every attempt at one version so far."""
     try:
         days = spark.read.schema("ingestion_date date").parquet(f"{journal}/*/days")
-        found = {r.ingestion_date for r in days.collect()}
     except AnalysisException:
-        return set(), None
-    try:
-        customers = spark.read.schema("customer_id int").parquet(f"{journal}/*/customers")
-    except AnalysisException:
-        customers = None
-    return found, customers
+        return set()
+    return {r.ingestion_date for r in days.collect()}
 
 
 def load(
@@ -279,8 +274,13 @@ def load(
     # Days an earlier, unpublished attempt at this version may have rewritten are
     # recomputed as well, so gold always matches the manifest being published.
     journal = f"{paths.root}/journal/{version:010d}"
-    earlier_days, earlier_customers = _journaled(spark, journal)
-    days = sorted(set(days) | earlier_days)
+    attempt = f"{journal}/{uuid.uuid4().hex}"
+    if days:
+        # Journal this attempt's days first, then read every attempt's days.
+        spark.createDataFrame([(d,) for d in days], "ingestion_date date").coalesce(1).write.parquet(
+            f"{attempt}/days"
+        )
+    days = sorted(set(days) | _journaled_days(spark, journal))
     has_summary = prev is not None and prev.summary_path is not None
     incremental = bool(
         has_summary
@@ -289,21 +289,16 @@ def load(
         and prev.last_day is not None
         and min(days) > prev.last_day
     )
-    attempt = f"{journal}/{uuid.uuid4().hex}"
     affected_path = f"{attempt}/customers" if has_summary and days and not incremental else None
     if days:
-        spark.createDataFrame([(d,) for d in days], "ingestion_date date").coalesce(1).write.parquet(
-            f"{attempt}/days"
-        )
         silver_to_gold(spark, paths, new_manifest, days, affected_path)
 
     if incremental:
         delta = fold_gold(read_gold(spark, root, days))
         summary = merge_summary(read_summary(spark, root, prev), delta, at)
     elif affected_path is not None:
-        affected = spark.read.parquet(affected_path)
-        if earlier_customers is not None:
-            affected = affected.unionByName(earlier_customers)
+        # Every attempt's customers: this one's were just written, so the folder exists.
+        affected = spark.read.schema("customer_id int").parquet(f"{journal}/*/customers")
         summary = recompute_customers(
             spark, root, baseline, read_summary(spark, root, prev), affected, at
         )
