@@ -226,12 +226,7 @@ def read_gold(spark: SparkSession, root: str, days=None) -> DataFrame:
     stored = _read_or_none(spark, GOLD, LakePaths(root).gold)
     if stored is None:
         stored = spark.createDataFrame([], GOLD)
+    day = F.make_date("year", "month", "day")
     if days is not None:
-        days = list(days)
-        cond = F.lit(False)
-        for d in days:
-            cond = cond | (
-                (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)
-            )
-        stored = stored.where(cond)
-    return stored.withColumn("ingestion_date", F.make_date("year", "month", "day"))
+        stored = stored.where(day.isin(list(days)))
+    return stored.withColumn("ingestion_date", day)

@@ -124,3 +124,14 @@ def test_valid_and_rejected_cover_every_row(parsed):
     valid = [r for r in parsed.values() if r.reject_reason is None]
     rejected = [r for r in parsed.values() if r.reject_reason is not None]
     assert len(valid) + len(rejected) == len(parsed)
+
+
+def test_split_valid_covers_every_row(spark):
+    from spendlake.operators.validate import split_valid
+
+    lines = spark.createDataFrame([(7, n, t) for n, t in LINES], PURCHASE_LINES)
+    parsed = parse_lines(lines)
+    valid, rejected = split_valid(parsed)
+    assert valid.count() + rejected.count() == parsed.count()
+    assert "reject_reason" not in valid.columns
+    assert rejected.where("reject_reason IS NULL").count() == 0

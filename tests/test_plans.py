@@ -68,7 +68,7 @@ def test_day_reads_are_partition_pruned(spark, small_tables, scratch):
     load_folder(spark, small_tables, scratch)
     day = dt.date(2024, 1, 2)
     gold_plan = plan_text(read_gold(spark, scratch, [day]))
-    assert "PartitionFilters: [isnotnull(year" in gold_plan
+    assert "PartitionFilters: [" in gold_plan and "make_date(year" in gold_plan.split("PartitionFilters: [", 1)[1]
     silver_plan = plan_text(read_silver(spark, scratch, days=[day]))
     assert "PartitionFilters: [isnotnull(ingestion_date" in silver_plan
     assert "dynamicpruning" in silver_plan.lower()
