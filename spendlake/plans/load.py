@@ -51,6 +51,7 @@ from spendlake.sinks.lake import (
     clear_partition,
     new_version_path,
     with_partition_id,
+    write_bucketed_summary,
     write_once,
     write_parquet_partitioned,
 )
@@ -69,6 +70,9 @@ from spendlake.sources.lake import (
 )
 from spendlake.sources.tables import read_lines, read_notices, read_snapshot
 
+# Buckets of the published summary; a bucket per few hundred MB at scale.
+DEFAULT_SUMMARY_BUCKETS = 16
+
 # Gold's stored columns below the year/month/day partition folders.
 _GOLD_STORED = type(GOLD)([f for f in GOLD.fields if f.name not in ("year", "month", "day")])
 
@@ -217,13 +221,16 @@ def load(
     at: dt.datetime | None = None,
     prefix: str = DEFAULT_BRONZE_PREFIX,
     preview_rows: int = 0,
+    summary_buckets: int = DEFAULT_SUMMARY_BUCKETS,
 ) -> LoadReport:
     """Load landed drops into the lake at `root` and publish a new summary version.
 
     `notices` are object-created notices (any subset, repeats allowed), `lines`
     the objects' lines. `snapshot` is the prior summary, used on the first load
     only. Restrict the load to some versions with `file_ids`, or to one
-    ingestion `day`; by default every pending version is loaded.
+    ingestion `day`; by default every pending version is loaded. The summary is
+    written in `summary_buckets` buckets by customer_id (size them so a bucket
+    holds a few hundred MB), so the next load's merge reads it in place.
     """
     paths = LakePaths(root)
     at = at or run_time()
@@ -307,7 +314,7 @@ def load(
         previous = read_summary(spark, root, prev) if prev is not None else baseline
         summary = restamp(merged, previous, at)
     summary_path = new_version_path(paths.summary, version)
-    write_once(summary.select(*SUMMARY_COLUMNS), summary_path)
+    write_bucketed_summary(summary.select(*SUMMARY_COLUMNS), summary_path, summary_buckets)
     published = spark.read.schema(SUMMARY).parquet(summary_path)
     check_summary(published).write.mode("errorifexists").parquet(f"{report_path}/violations")
 
@@ -327,6 +334,7 @@ def load(
         max(last_days) if last_days else None,
         n_pending,
         at,
+        summary_buckets,
     )
     return LoadReport(root, version, n_pending, days, incremental, report_path, preview)
 

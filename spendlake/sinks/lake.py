@@ -59,12 +59,33 @@ def append_log(
     last_day: dt.date | None,
     files: int,
     published_at: dt.datetime,
+    summary_buckets: int | None = None,
 ) -> None:
     """Publish `version`: one small file appended to the log is the commit point."""
-    row = [(version, published_at, manifest_path, summary_path, baseline_path, last_day, files)]
+    row = [
+        (version, published_at, manifest_path, summary_path, baseline_path, last_day, files, summary_buckets)
+    ]
     spark.createDataFrame(row, LOG).coalesce(1).write.mode("append").parquet(LakePaths(root).log)
 
 
 def with_partition_id(df: DataFrame, column: str = "file_id") -> DataFrame:
     """Rename the version id to the partition column readers join on."""
     return df.withColumnRenamed(column, "source_file_id")
+
+
+def write_bucketed_summary(df: DataFrame, path: str, buckets: int) -> None:
+    """Write a summary folder bucketed and sorted by customer_id.
+
+    A later merge on customer_id then reads each bucket in place and shuffles
+    only the delta into matching buckets.
+    """
+    from spendlake.sources.lake import summary_table_name
+
+    (
+        df.write.format("parquet")
+        .bucketBy(int(buckets), "customer_id")
+        .sortBy("customer_id")
+        .option("path", path)
+        .mode("errorifexists")
+        .saveAsTable(summary_table_name(path))
+    )

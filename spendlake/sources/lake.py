@@ -16,6 +16,7 @@ only the versions named by the published manifest, joined on the partition
 column so dynamic partition pruning skips superseded versions at the scan.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -52,6 +53,7 @@ LOG = StructType(
         StructField("baseline_path", StringType()),
         StructField("last_day", DateType()),
         StructField("files", LongType()),
+        StructField("summary_buckets", IntegerType()),
     ]
 )
 
@@ -154,11 +156,36 @@ def read_manifest(spark: SparkSession, root: str, version: Row | None = None) ->
     return spark.read.schema(MANIFEST).parquet(version.manifest_path)
 
 
+def summary_table_name(path: str) -> str:
+    """Catalog name under which a bucketed summary folder is registered."""
+    return "spendlake_summary_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+
+
+def bucketed_summary(spark: SparkSession, path: str, buckets: int) -> DataFrame:
+    """A summary folder written bucketed by customer_id, read with its bucketing,
+    so joins on customer_id shuffle only the other side. Falls back to a plain
+    read when the folder cannot be registered as a bucketed table."""
+    name = summary_table_name(path)
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SUMMARY.fields)
+    location = path.replace("'", "\\'")
+    try:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+            f"CLUSTERED BY (customer_id) SORTED BY (customer_id) INTO {int(buckets)} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        return spark.table(name)
+    except AnalysisException:
+        return spark.read.schema(SUMMARY).parquet(path)
+
+
 def read_summary(spark: SparkSession, root: str, version: Row | None = None) -> DataFrame:
     """The published lifetime summary (default: the latest version)."""
     version = version if version is not None else latest_version(spark, root)
     if version is None or version.summary_path is None:
         raise ValueError(f"no summary has been published under {root}")
+    if version.summary_buckets:
+        return bucketed_summary(spark, version.summary_path, version.summary_buckets)
     return spark.read.schema(SUMMARY).parquet(version.summary_path)
 
 

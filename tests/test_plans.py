@@ -72,3 +72,26 @@ def test_day_reads_are_partition_pruned(spark, small_tables, scratch):
     silver_plan = plan_text(read_silver(spark, scratch, days=[day]))
     assert "PartitionFilters: [isnotnull(ingestion_date" in silver_plan
     assert "dynamicpruning" in silver_plan.lower()
+
+
+def test_merge_reads_the_bucketed_summary_in_place(spark, small_tables, scratch):
+    from spendlake.operators.merge import merge_summary
+    from spendlake.operators.rollup import fold_gold
+    from spendlake.sources.lake import read_summary
+
+    load_folder(spark, small_tables, scratch)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_summary(
+            read_summary(spark, scratch), fold_gold(read_gold(spark, scratch)), dt.datetime(2030, 1, 1)
+        )
+        plan = plan_text(merged, "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
+    assert "SelectedBucketsCount: 16 out of 16" in plan  # the summary is read by bucket
+    into_buckets = [
+        line for line in plan.splitlines() if "Exchange hashpartitioning(customer_id" in line and ", 16)" in line
+    ]
+    assert len(into_buckets) == 1  # only the delta is shuffled to match the buckets
