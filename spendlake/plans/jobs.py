@@ -18,10 +18,16 @@ from spendlake.operators.quality import check_summary
 from spendlake.operators.rollup import fold_staging, summarize_customers
 from spendlake.operators.versions import current_loadable
 from spendlake.plans.derived import LANDING_SQL, versions
-from spendlake.plans.load import load_folder
+from spendlake.plans.load import DEFAULT_SUMMARY_BUCKETS, load_folder
 from spendlake.runtime import new_run_folder, run_time
 from spendlake.schemas import GOLD, GOLD_COLUMNS, SILVER_COLUMNS, STAGING, SUMMARY, SUMMARY_COLUMNS
-from spendlake.sinks.lake import append_log, new_version_path, write_once, write_parquet_partitioned
+from spendlake.sinks.lake import (
+    append_log,
+    new_version_path,
+    write_bucketed_summary,
+    write_once,
+    write_parquet_partitioned,
+)
 from spendlake.sources.lake import (
     MANIFEST,
     LakePaths,
@@ -210,7 +216,7 @@ def merge_staging(
     delta = fold_staging(staging).drop("staged_rows")
     version = (prev.version + 1) if prev is not None else 1
     summary_path = new_version_path(paths.summary, version)
-    write_once(merge_summary(target, delta, at), summary_path)
+    write_bucketed_summary(merge_summary(target, delta, at), summary_path, DEFAULT_SUMMARY_BUCKETS)
     published = spark.read.schema(SUMMARY).parquet(summary_path)
     check_summary(published).write.mode("errorifexists").parquet(f"{report}/violations")
     append_log(
@@ -223,6 +229,7 @@ def merge_staging(
         prev.last_day if prev is not None else None,
         0,
         at,
+        DEFAULT_SUMMARY_BUCKETS,
     )
     return version
 
