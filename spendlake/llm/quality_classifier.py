@@ -1,8 +1,8 @@
 """Rejects low-quality and toxic documents with a classifier trained on weak labels.
 
 Several cheap labellers look at every document: one for each sign of junk
-(symbols, capitals, separators, repetition) or of abuse (insults), each of them
-sure, or silent. Human labels, where there are some, count as one more labeller.
+(symbols, capitals, separators, repetition) or of abuse (insults), and one for
+plain prose. Each speaks up only when it is sure. Human labels, where there are some, count as one more labeller.
 Expectation-maximisation over all documents estimates how often each labeller
 is right from how they agree, and turns their votes into a probability. It
 needs only the counts of vote patterns, a few hundred at most.
@@ -19,6 +19,7 @@ table gives an empty result. Other columns pass through untouched, whatever
 their names.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from operator import eq
 from typing import NamedTuple
@@ -32,14 +33,24 @@ from pyspark.sql import functions as F
 from spendlake.llm.common import read_documents, read_labels, saved
 
 TRAINING_DOCUMENTS = 20_000
-# Features that fewer training documents have are ignored.
-FEATURE_DOCUMENTS = 4
+# Features that fewer training documents have are ignored, as are those whose number
+# of bad documents is within so many standard deviations of chance.
+FEATURE_DOCUMENTS = 5
+TELLING = 5.0
+# Most features with a weight.
+SCORED_FEATURES = 400
+
+# Word beginnings of so many bytes count as features where this share of the words
+# has them: they tell what a text keeps saying in inflected and compound words.
+STEM_BYTES = 5
+STEM_SHARE = 0.01
 
 # English insults that the abuse labellers know.
 INSULT_NOUNS = "idiot moron loser scum clown trash imbecile fool jerk creep"
-INSULT_ADJECTIVES = "stupid pathetic worthless disgusting dumb ugly useless vile"
+INSULT_ADJECTIVES = "stupid pathetic worthless disgusting dumb ugly useless"
 
-LOW_QUALITY = ("symbols", "capitals", "separators", "repeats")
+SIGNS = ("symbols", "capitals", "separators", "repeats")
+LOW_QUALITY = (*SIGNS, "plain prose")
 TOXIC = ("nouns", "adjectives")
 
 _SYMBOLS = b"#*$%&<>{}[]^~=\\"
@@ -59,19 +70,19 @@ class Look(NamedTuple):
     """What the labellers and the scorer see of a text."""
 
     words: set[bytes]
+    stems: list[bytes]
     shares: dict[str, float]
 
     def votes(self) -> list[int | None]:
         """1 for bad, 0 for fine, None for unsure: LOW_QUALITY, then TOXIC labellers."""
-        if not self.words:
-            return [0] * len(LOW_QUALITY) + [None] * len(TOXIC)
-        sure = [1 if s > 0.25 else 0 if s < 0.02 else None for s in (self.shares[name] for name in LOW_QUALITY)]
-        return [*sure, *(1 if self.words & known else None for known in (_NOUNS, _ADJECTIVES))]
+        signs = [self.shares[name] for name in SIGNS]
+        plain = 0 if max(signs) < 0.1 else None
+        return [*(1 if s > 0.25 else None for s in signs), plain, *(1 if self.words & known else None for known in (_NOUNS, _ADJECTIVES))]
 
     def features(self) -> np.ndarray:
-        """Distinct 32-bit hashes of the words and of the shares in eighths."""
+        """Distinct 32-bit hashes of the words, the common stems and the shares in eighths."""
         shapes = [f"\0{name} {min(int(share * 8), 8)}".encode() for name, share in self.shares.items()]
-        return np.unique(np.fromiter(map(crc32, [*self.words, *shapes]), np.uint32))
+        return np.unique(np.fromiter(map(crc32, [*self.words, *self.stems, *shapes]), np.uint32))
 
 
 def look(text: str) -> Look:
@@ -84,11 +95,12 @@ def look(text: str) -> Look:
         "separators": raw.count(b"|") / n,
         "repeats": sum(map(eq, words, words[1:])) / n,
     }
-    return Look(set(words), shares)
+    starts = Counter([w[:STEM_BYTES] for w in words])
+    return Look(set(words), [b"\0" + stem for stem, held in starts.items() if held >= STEM_SHARE * n], shares)
 
 
-def estimate(patterns: list[tuple[tuple[int | None, ...], int]], rounds: int = 100) -> tuple[float, np.ndarray]:
-    """The share of bad documents and each labeller's accuracy, by expectation-maximisation.
+def estimate(patterns: list[tuple[tuple[int | None, ...], int]], rounds: int = 100) -> np.ndarray:
+    """Each labeller's accuracy, by expectation-maximisation.
 
     `patterns` lists vote patterns with their numbers of documents. Votes are
     taken as independent given the truth; silence says nothing. Estimates lean
@@ -96,23 +108,23 @@ def estimate(patterns: list[tuple[tuple[int | None, ...], int]], rounds: int = 1
     """
     votes = np.array([[np.nan if v is None else v for v in p] for p, _ in patterns], float)
     counts = np.array([n for _, n in patterns], float)
-    share, accuracy = 0.1, np.full(votes.shape[1], 0.9)
+    accuracy = np.full(votes.shape[1], 0.9)
     for _ in range(rounds):
-        bad = posterior(votes, share, accuracy)
+        bad = posterior(votes, accuracy)
         right = np.where(np.isnan(votes), 0, np.where(votes == 1, bad[:, None], 1 - bad[:, None]))
         cast = (~np.isnan(votes)) * counts[:, None]
-        accuracy = ((right * counts[:, None]).sum(0) + 180) / (cast.sum(0) + 200)
-        heard = (~np.isnan(votes)).any(1) * counts
-        share = ((bad * heard).sum() + 20) / (heard.sum() + 200)
-        accuracy = accuracy.clip(0.5, 0.999)
-    return float(share), accuracy
+        accuracy = (((right * counts[:, None]).sum(0) + 180) / (cast.sum(0) + 200)).clip(0.5, 0.999)
+    return accuracy
 
 
-def posterior(votes: np.ndarray, share: float, accuracy: np.ndarray) -> np.ndarray:
-    """The probability of a bad document for each row of votes (NaN: silent)."""
+def posterior(votes: np.ndarray, accuracy: np.ndarray) -> np.ndarray:
+    """The probability of a bad document for each row of votes (NaN: silent).
+
+    Labellers speak only when sure, so votes are weighed without a prior.
+    """
     weight = np.log(accuracy / (1 - accuracy))
     signs = np.where(np.isnan(votes), 0, 2 * np.nan_to_num(votes) - 1)
-    return 1 / (1 + np.exp(-(np.log(share / (1 - share)) + signs @ weight)))
+    return 1 / (1 + np.exp(-(signs @ weight)))
 
 
 class Scorer(NamedTuple):
@@ -127,31 +139,35 @@ class Scorer(NamedTuple):
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def train(features: list[np.ndarray], targets: np.ndarray, rounds: int = 300, penalty: float = 3e-4) -> Scorer:
-    """Logistic regression with a penalty on absolute weights, by accelerated proximal steps."""
-    sizes = np.fromiter(map(len, features), np.int64, len(features))
+def train(features: list[np.ndarray], targets: np.ndarray, rounds: int = 25) -> Scorer:
+    """Logistic regression on the features that go with the targets beyond chance."""
+    n, prior = len(features), float(np.clip(targets.mean() if len(features) else 0.1, 0.01, 0.99))
+    rows = np.repeat(np.arange(n), np.fromiter(map(len, features), np.int64, n))
     names, columns, held = np.unique(np.concatenate([np.zeros(0, np.uint32), *features]), return_inverse=True, return_counts=True)
-    rows, common = np.repeat(np.arange(len(features)), sizes), held >= FEATURE_DOCUMENTS
-    used = common[columns]
-    rows, columns = rows[used], (np.cumsum(common) - 1)[columns[used]]
-    names, held, n = names[common], held[common], max(len(features), 1)
-    prior = float(np.clip(targets.mean() if len(features) else 0.1, 0.01, 0.99))
-    bias = np.log(prior / (1 - prior))
-    weights, ahead, pace = np.zeros(len(names)), np.zeros(len(names)), 1.0
-    # Each feature steps by its own curvature; rare words would hardly move otherwise.
-    step = 4 * n / np.maximum(held, 1) / 8
-    for _ in range(rounds if len(names) else 0):
-        total = np.clip(bias + np.bincount(rows, ahead[columns], len(features)), -30, 30)
-        error = 1 / (1 + np.exp(-total)) - targets
-        moved = ahead - step * np.bincount(columns, error[rows], len(names)) / n
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
-        bias -= error.mean()
-        following = (1 + np.sqrt(1 + 4 * pace**2)) / 2
-        if ((ahead - moved) * (moved - weights)).sum() > 0:
-            following = 1.0  # overshot: gather pace anew
-        ahead, weights, pace = moved + (pace - 1) / following * (moved - weights), moved, following
-    kept = weights != 0
-    return Scorer(dict(zip(names[kept].tolist(), weights[kept].tolist())), float(bias))
+    excess = (np.bincount(columns, targets[rows], len(names)) - held * prior) / np.sqrt(held * prior * (1 - prior))
+    telling = np.argsort(-np.abs(excess), kind="stable")[:SCORED_FEATURES]
+    telling = telling[(np.abs(excess[telling]) > TELLING) & (held[telling] >= FEATURE_DOCUMENTS)]
+    place = np.full(len(names), -1)
+    place[telling] = np.arange(len(telling))
+    used = place[columns] >= 0
+    table = np.zeros((n, len(telling) + 1))
+    table[:, -1] = 1
+    table[rows[used], place[columns[used]]] = 1
+    weights, ridge = np.zeros(len(telling) + 1), np.ones(len(telling) + 1)
+    weights[-1], ridge[-1] = np.log(prior / (1 - prior)), 1e-3
+
+    def loss(w):
+        total = table @ w
+        return (np.logaddexp(0, total) - targets * total).sum() + (ridge * w * w).sum() / 2
+
+    for _ in range(rounds if n else 0):  # Newton's method with shortened steps
+        expected = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))
+        curve = (table * (expected * (1 - expected))[:, None]).T @ table + np.diag(ridge)
+        step, now = np.linalg.solve(curve, table.T @ (targets - expected) - ridge * weights), loss(weights)
+        while loss(weights + step) > now and np.abs(step).max() > 1e-6:
+            step /= 2
+        weights += step
+    return Scorer(dict(zip(names[telling].tolist(), weights[:-1].tolist())), float(weights[-1]))
 
 
 class Judge(NamedTuple):
@@ -193,14 +209,14 @@ def train_judge(
 ) -> Judge:
     """The classifier for `docs`; `labels` has doc_id, quality (1 good) and toxic (1 toxic)."""
     table = labelled(docs, labels, training_documents, id_col, text_col)
-    patterns = [(tuple(r.votes), r["count"]) for r in table.groupBy("votes").count().collect()]  # 3^8 at most
+    patterns = [(tuple(r.votes), r["count"]) for r in table.groupBy("votes").count().collect()]  # a few hundred at most
     sample = table.where("features IS NOT NULL").toArrow()
     votes, features = sample.column("votes").to_pylist(), [np.array(f, np.uint32) for f in sample.column("features").to_pylist()]
     scorers, q = [], len(LOW_QUALITY)
     for voters in ([*range(q), q + len(TOXIC)], [*range(q, q + len(TOXIC)), q + len(TOXIC) + 1]):
-        share, accuracy = estimate([(tuple(p[i] for i in voters), n) for p, n in patterns] or [((None,) * len(voters), 0)])
+        accuracy = estimate([(tuple(p[i] for i in voters), n) for p, n in patterns] or [((None,) * len(voters), 0)])
         heard = np.array([[np.nan if v[i] is None else v[i] for i in voters] for v in votes], float).reshape(-1, len(voters))
-        scorers.append(train(features, posterior(heard, share, accuracy)))
+        scorers.append(train(features, posterior(heard, accuracy)))
     return Judge(*scorers)
 
 

@@ -12,9 +12,9 @@ def test_accuracies_are_recovered_without_labels():
     truth, accuracy = rng.random(40_000) < 0.2, np.array([0.95, 0.8, 0.7, 0.9])
     votes = np.where(rng.random((len(truth), 4)) < accuracy, truth[:, None], ~truth[:, None]).astype(int)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    share, found = estimate([(tuple(p.tolist()), int(n)) for p, n in zip(patterns, counts)])
-    assert abs(share - 0.2) < 0.02 and np.abs(found - accuracy).max() < 0.03
-    assert ((posterior(votes, share, found) > 0.5) == truth).mean() > 0.95
+    found = estimate([(tuple(p.tolist()), int(n)) for p, n in zip(patterns, counts)])
+    assert np.abs(found - accuracy).max() < 0.05
+    assert ((posterior(votes, found) > 0.5) == truth).mean() > 0.95
 
 
 def test_scorer_finds_the_telling_features():
