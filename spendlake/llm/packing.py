@@ -28,24 +28,25 @@ from spendlake.llm.common import read_documents, saved
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
-# Words and word parts whose ids one worker keeps; beyond it the memory starts afresh.
-MEMORY_WORDS = 400_000
+# Parts of texts whose ids one worker keeps; beyond it the memory starts afresh.
+MEMORY_PARTS = 1_000_000
 # Bytes of ids in one batch handed back to Spark.
 BATCH_BYTES = 16 << 20
 
-# Words in which a letter run can be encoded apart from what surrounds it:
-# printable ASCII without ' and <, and Latin-1 letters.
-PLAIN_WORD = re.compile(r"[!-&(-;=-~À-ÿ]+")
-WORD_PARTS = re.compile(r"[^\W\d_]+|[\W\d_]+")
+# Texts in which each run of letters can be encoded apart from what surrounds it:
+# white space, printable ASCII without ' and <, and Latin-1 letters.
+PLAIN_TEXT = re.compile(r"[\t\n\r -&(-;=-~À-ÿ]*")
+PARTS = re.compile(r"[^\W\d_]+|(?:[^\w\s]|[\d_])+")
 # Control characters that end a word in Python but not in a tokenizer.
 INNER_CONTROLS = re.compile(r"[\x1c-\x1f]")
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering each word's ids.
+    """Encodes texts part by part, remembering each part's ids.
 
-    Gives the ids of encoding the whole text, for tokenizers that drop white
-    space and never join what it separates.
+    Parts are runs of letters and of other characters, or whole words where
+    those depend on each other. The ids are those of encoding the whole text,
+    for tokenizers that drop white space and never join what it separates.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -53,47 +54,36 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
         if INNER_CONTROLS.search(text):
             return self._encode_whole(text)
-        words, known = text.split(), self.words
+        parts, known = PARTS.findall(text) if PLAIN_TEXT.fullmatch(text) else text.split(), self.known
         try:
-            return b"".join([known[w] for w in words])
+            return b"".join([known[p] for p in parts])
         except KeyError:
-            found = self._learn({w for w in words if w not in known})
-            return b"".join([known[w] if w in known else found[w] for w in words])
+            if len(known) > MEMORY_PARTS:
+                known.clear()
+            new = {p for p in parts if p not in known}
+            letters = [p for p in new if p.isalpha() and PLAIN_TEXT.fullmatch(p)]
+            known.update(self._encode_letters(letters))
+            known.update((p, self._encode_whole(p)) for p in new.difference(letters))
+            return b"".join([known[p] for p in parts])
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of new words, which are remembered while there is room."""
-        parts = {w: WORD_PARTS.findall(w) for w in words if PLAIN_WORD.fullmatch(w)}
-        new = list({p for ps in parts.values() for p in ps if p not in self.parts})
-        ids = self._encode_letters([p for p in new if p.isalpha()])
-        ids.update((p, self._encode_whole(p)) for p in new if not p.isalpha())
-        found = {w: b"".join([ids[p] if p in ids else self.parts[p] for p in ps]) for w, ps in parts.items()}
-        found.update((w, self._encode_whole(w)) for w in words if w not in parts)
-        for memory, learnt in ((self.parts, ids), (self.words, found)):
-            if len(memory) + len(learnt) > MEMORY_WORDS:
-                memory.clear()
-            if len(learnt) <= MEMORY_WORDS:
-                memory.update(learnt)
-        return found
-
     def _encode_letters(self, parts: list[str]) -> dict[str, bytes]:
         """Ids of runs of letters, many to a call; a call numbers the run of each id."""
         out = {}
         for at in range(0, len(parts), 1000):
             some = parts[at : at + 1000]
             encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids, runs = np.array(encoding.ids, "<u4"), np.array(encoding.word_ids)
-            cuts = np.searchsorted(runs, np.arange(len(some) + 1))
-            out.update((p, ids[a:b].tobytes()) for p, a, b in zip(some, cuts, cuts[1:]))
+            ids, runs = np.array(encoding.ids, "<u4").tobytes(), np.array(encoding.word_ids)
+            cuts = (4 * np.searchsorted(runs, np.arange(len(some) + 1))).tolist()
+            out.update((p, ids[a:b]) for p, a, b in zip(some, cuts, cuts[1:]))
         return out
 
 
