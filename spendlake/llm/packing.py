@@ -62,15 +62,15 @@ class WordEncoder:
             return self._encode_whole(text)
         parts, known = PARTS.findall(text) if PLAIN_TEXT.fullmatch(text) else text.split(), self.known
         try:
-            return b"".join([known[p] for p in parts])
+            return b"".join(map(known.__getitem__, parts))
         except KeyError:
             if len(known) > MEMORY_PARTS:
                 known.clear()
-            new = {p for p in parts if p not in known}
+            new = set(parts).difference(known)
             letters = [p for p in new if p.isalpha() and PLAIN_TEXT.fullmatch(p)]
             known.update(self._encode_letters(letters))
             known.update((p, self._encode_whole(p)) for p in new.difference(letters))
-            return b"".join([known[p] for p in parts])
+            return b"".join(map(known.__getitem__, parts))
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
