@@ -39,3 +39,14 @@ def row_key(id_col: str, text_col: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def even_sample(df: DataFrame, key: str, most: int) -> DataFrame:
+    """At most `most` rows, the first by hash of `key`; all of them if there are no more.
+
+    A first cut by hash leaves little more than that to sort, however many
+    partitions there are.
+    """
+    share = min(1.0, (1.2 * most + 100) / max(df.count(), 1))
+    drawn = F.pmod(F.xxhash64(key), F.lit(1 << 30))
+    return df.where(drawn <= int(share * (1 << 30))).orderBy(drawn, key).limit(most)

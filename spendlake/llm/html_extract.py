@@ -222,7 +222,7 @@ def main_text(page: Page, odds: np.ndarray) -> str:
 def train_extractor(pages: DataFrame, training_pages: int = TRAINING_PAGES, html_col: str = "html") -> Trees:
     """The trees, from pages of the table that name their article."""
     html = pages.where(F.col(html_col).isNotNull()).select(F.col(html_col).alias("html"))
-    sample = html.orderBy(F.xxhash64("html")).limit(training_pages)
+    sample = even_sample(html, "html", training_pages)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm.common import read_documents, read_labels, saved
+from spendlake.llm.common import even_sample, read_documents, read_labels, saved
 
 TRAINING_DOCUMENTS = 20_000
 # Features that fewer training documents have are ignored, as are those whose number
@@ -181,7 +181,7 @@ def human_labels(labels: DataFrame, most: int) -> DataFrame:
     """At most `most` ids with undisputed labels, spread evenly by hash of the id."""
     one = lambda c: F.when(F.min(c) == F.max(c), F.max(c)).cast("int").alias(c)
     agreed = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(one("quality"), one("toxic"))
-    return agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return even_sample(agreed, "doc_id", most)
 
 
 def labelled(docs: DataFrame, labels: DataFrame, training_documents: int, id_col: str, text_col: str) -> DataFrame:
