@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.boosting import LEVELS, Trees, boost
+from spendlake.llm.common import even_sample
 
 TRAINING_PAGES = 2000
 

@@ -153,6 +153,7 @@ def train(features: list[np.ndarray], targets: np.ndarray, rounds: int = 25) ->
     table = np.zeros((n, len(telling) + 1))
     table[:, -1] = 1
     table[rows[used], place[columns[used]]] = 1
+    del rows, columns, used
     weights, ridge = np.zeros(len(telling) + 1), np.ones(len(telling) + 1)
     weights[-1], ridge[-1] = np.log(prior / (1 - prior)), 1e-3
 
@@ -162,7 +163,10 @@ def train(features: list[np.ndarray], targets: np.ndarray, rounds: int = 25) ->
 
     for _ in range(rounds if n else 0):  # Newton's method with shortened steps
         expected = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))
-        curve = (table * (expected * (1 - expected))[:, None]).T @ table + np.diag(ridge)
+        curve = np.diag(ridge)
+        for at in range(0, n, 1000):
+            part = table[at : at + 1000]
+            curve += (part * (expected * (1 - expected))[at : at + 1000, None]).T @ part
         step, now = np.linalg.solve(curve, table.T @ (targets - expected) - ridge * weights), loss(weights)
         while loss(weights + step) > now and np.abs(step).max() > 1e-6:
             step /= 2
@@ -211,7 +215,10 @@ def train_judge(
     table = labelled(docs, labels, training_documents, id_col, text_col)
     patterns = [(tuple(r.votes), r["count"]) for r in table.groupBy("votes").count().collect()]  # a few hundred at most
     sample = table.where("features IS NOT NULL").toArrow()
-    votes, features = sample.column("votes").to_pylist(), [np.array(f, np.uint32) for f in sample.column("features").to_pylist()]
+    votes, lists = sample.column("votes").to_pylist(), sample.column("features").combine_chunks()
+    ends = np.cumsum(lists.value_lengths().to_numpy())
+    features = np.split(lists.flatten().to_numpy().astype(np.uint32), ends[:-1]) if len(lists) else []
+    del sample, lists
     scorers, q = [], len(LOW_QUALITY)
     for voters in ([*range(q), q + len(TOXIC)], [*range(q, q + len(TOXIC)), q + len(TOXIC) + 1]):
         accuracy = estimate([(tuple(p[i] for i in voters), n) for p, n in patterns] or [((None,) * len(voters), 0)])
