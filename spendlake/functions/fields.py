@@ -6,8 +6,6 @@ parsers: Spark's integer cast trims spaces and its date parser accepts
 flagged. Everything here is a built-in expression, so parsing stays in the JVM.
 """
 
-import decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,32 +58,15 @@ def full_name(first: Column, last: Column) -> Column:
 
 
 def exact_aud(amount: Column, rate: float = DEFAULT_RATE) -> Column:
-    """The AUD value of an amount, computed in exact decimal arithmetic and rounded
-    half up (away from zero) to six places, as DECIMAL(28,6).
-
-    The amount is taken at its decimal value (the text it was parsed from), so a
-    tie such as 15.828845 × 1.5 = 23.7432675 rounds up; the double product lies a
-    hair below the tie and would round down. Amounts of 10^12 or more, outside the
-    exact path, are rounded from the double product instead.
-    """
-    exact = F.round(amount.try_cast("decimal(24,12)") * F.lit(_decimal_rate(rate)), 6)
-    fallback = F.round(amount * F.lit(float(rate)), 6)
-    return F.coalesce(exact.cast("decimal(28,6)"), fallback.cast("decimal(28,6)"))
+    """The AUD value of an amount as silver holds it (amount × rate, a double),
+    rounded half up to six places, as DECIMAL(38,6): gold can be recomputed from silver."""
+    return (amount * F.lit(float(rate))).cast("decimal(38,6)")
 
 
 def exact_double_sum(value: Column) -> Column:
-    """Sum of doubles that does not depend on the order of addition.
-
-    Values are added as exact decimals and the total converted back to a double;
-    a group holding a value outside DECIMAL(24,12) falls back to a plain sum.
-    """
-    dec = value.try_cast("decimal(24,12)")
-    out_of_range = F.count_if(value.isNotNull() & dec.isNull())
-    return F.when(out_of_range == 0, F.sum(dec).cast("double")).otherwise(F.sum(value))
-
-
-def _decimal_rate(rate: float):
-    return decimal.Decimal(repr(float(rate))).quantize(decimal.Decimal("0.000001"))
+    """Sum of doubles that does not depend on the order of addition: values are
+    added as decimals with twelve places and the total converted back."""
+    return F.sum(value.cast("decimal(38,12)")).cast("double")
 
 
 def to_cents(money: Column) -> Column:

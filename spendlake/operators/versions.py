@@ -9,7 +9,6 @@ and joined back, instead of a window that would sort a hot key in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.runtime import broadcast_when_small
 from spendlake.functions.keys import (
     DEFAULT_BRONZE_PREFIX,
     decode_key,
@@ -121,7 +120,7 @@ def replayed_keys(versions: DataFrame, lines: DataFrame) -> DataFrame:
         multi.select("object_key"), "object_key", "left_semi"
     )
     pair_counts = (
-        lines.join(broadcast_when_small(members), "file_id")
+        lines.join(members, "file_id")
         .groupBy("object_key", "line_no", "line")
         .agg(F.count(F.lit(1)).alias("holders"))
     )
@@ -163,7 +162,7 @@ def correction_diff(versions: DataFrame, lines: DataFrame) -> DataFrame:
     ).select("object_key", "v.file_id", "v.sign")
     counted = (
         lines.where(F.col("line_no") > 1)
-        .join(broadcast_when_small(pair), "file_id")
+        .join(pair, "file_id")
         .groupBy("object_key", "line")
         .agg(F.sum("sign").alias("delta"))
         .where(F.col("delta") != 0)
@@ -189,7 +188,7 @@ def late_versions(versions: DataFrame) -> DataFrame:
     )
     current = current_loadable(versions).select("file_id", "ingestion_date", "event_time")
     matched = current.join(
-        broadcast_when_small(first_arrival),
+        first_arrival,
         (F.col("later_day") > F.col("ingestion_date"))
         & (F.col("first_arrival") < F.col("event_time")),
     )

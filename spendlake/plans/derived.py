@@ -21,7 +21,6 @@ from spendlake.operators.transforms import (
     filter_by_currency,
 )
 from spendlake.operators.validate import with_reject_reason
-from spendlake.runtime import broadcast_when_small
 from spendlake.operators.versions import csv_versions, current_loadable, file_versions
 from spendlake.schemas import SILVER_COLUMNS
 from spendlake.sources.tables import read_lines, read_notices, spread_after
@@ -35,12 +34,11 @@ def versions(spark: SparkSession, folder: str) -> DataFrame:
 def lines_of(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines of the versions in `catalog`, with the version's key and day attached.
 
-    The catalog (one row per object version) is broadcast after a bounded count
-    shows it is small, so the lines are never shuffled for this join; past the
-    bound it becomes a shuffle join. A scan with fewer partitions than cores is
+    The catalog has one row per object version; Spark broadcasts it while it is
+    small, and splits the skewed partitions of a shuffle join beyond that. A scan with fewer partitions than cores is
     spread only after the join, ahead of the CPU-heavy parsing.
     """
-    side = broadcast_when_small(catalog.select("file_id", "object_key", "ingestion_date"))
+    side = catalog.select("file_id", "object_key", "ingestion_date")
     joined = lines.join(side, "file_id")
     return spread_after(joined, lines)
 
@@ -168,7 +166,7 @@ WITH per_file AS (
   FROM current_rows WHERE reject_reason IS NULL AND currency = 'USD'
 ), gold AS (
   SELECT customer_id, full_name, email,
-         sum(round(CAST(amount AS DECIMAL(24, 12)) * CAST(1.5 AS DECIMAL(8, 6)), 6)) AS total_spent_aud,
+         sum(CAST(CAST(amount * 1.5 AS VARCHAR) AS DECIMAL(38, 6))) AS total_spent_aud,
          min(purchase_date) AS first_purchase_date, max(purchase_date) AS last_purchase_date,
          CAST(year(ingestion_date) AS INTEGER) AS year, CAST(month(ingestion_date) AS INTEGER) AS month,
          CAST(day(ingestion_date) AS INTEGER) AS day, ingestion_date

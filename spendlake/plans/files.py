@@ -181,7 +181,7 @@ FROM current_rows WHERE reject_reason IS NOT NULL
 
 DROPPED_CURRENCY_COUNTS_SQL = LANDING_SQL + """
 SELECT ingestion_date, currency, count(*) AS row_count,
-       CAST(sum(CAST(amount AS DECIMAL(24, 12))) AS DOUBLE) AS amount_total
+       CAST(sum(CAST(amount AS DECIMAL(38, 12))) AS DOUBLE) AS amount_total
 FROM current_rows
 WHERE reject_reason IS NULL AND currency IS DISTINCT FROM 'USD'
 GROUP BY ALL

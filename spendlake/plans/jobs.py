@@ -193,7 +193,8 @@ def merge_staging(
 
     Rows with a NULL customer_id are left out and reported; rows of the merged
     summary that break the table's constraints are reported before publishing.
-    Returns the published version.
+    The rows also join the baseline that later corrections rebuild customers
+    from. Returns the published version.
     """
     at = at or run_time()
     paths = LakePaths(root)
@@ -215,6 +216,17 @@ def merge_staging(
     )
     delta = fold_staging(staging).drop("staged_rows")
     version = (prev.version + 1) if prev is not None else 1
+    if prev is not None:
+        # Customers that the summary knows keep their identity in the baseline too.
+        known = target.select("customer_id", F.struct("full_name", "email").alias("known"))
+        named = delta.join(known, "customer_id", "left")
+        for c in ("full_name", "email"):
+            named = named.withColumn(c, F.when(F.col("known").isNull(), F.col(c)).otherwise(F.col(f"known.{c}")))
+        baseline = spark.read.schema(SUMMARY).parquet(baseline_path)
+        baseline_path = new_version_path(paths.baseline, version)
+        write_once(merge_summary(baseline, named.select(*delta.columns), at).select(*SUMMARY_COLUMNS), baseline_path)
+    else:
+        baseline_path = None  # the first summary is the baseline of what follows
     summary_path = new_version_path(paths.summary, version)
     write_bucketed_summary(merge_summary(target, delta, at), summary_path, DEFAULT_SUMMARY_BUCKETS)
     published = spark.read.schema(SUMMARY).parquet(summary_path)
@@ -225,7 +237,7 @@ def merge_staging(
         version,
         manifest_path,
         summary_path,
-        baseline_path,
+        baseline_path or summary_path,
         prev.last_day if prev is not None else None,
         0,
         at,

@@ -44,7 +44,7 @@ from spendlake.operators.transforms import show_sample_data
 from spendlake.operators.versions import current_loadable, file_versions
 from spendlake.plans.derived import parsed_rows, to_silver
 from spendlake.plans.files import outcome
-from spendlake.runtime import broadcast_when_small, run_time
+from spendlake.runtime import run_time
 from spendlake.schemas import GOLD, GOLD_COLUMNS, SILVER_COLUMNS, SUMMARY, SUMMARY_COLUMNS
 from spendlake.sinks.lake import (
     append_log,
@@ -189,11 +189,9 @@ def recompute_customers(
     customers those days touch.
 
     Affected customers are rebuilt from the baseline and all of their gold rows;
-    every other customer keeps its previous row. The affected set is broadcast
-    when the size check allows, so neither the previous summary nor gold is
-    shuffled for it; only the affected customers' gold rows are.
+    every other customer keeps its previous row.
     """
-    keys = broadcast_when_small(affected.select(F.col("customer_id").cast("bigint").alias("customer_id")))
+    keys = affected.select(F.col("customer_id").cast("bigint").alias("customer_id"))
     gold = read_gold(spark, root).join(keys, "customer_id", "left_semi")
     rebuilt = merge_summary(baseline.join(keys, "customer_id", "left_semi"), fold_gold(gold), at)
     rebuilt = restamp(rebuilt, previous.join(keys, "customer_id", "left_semi"), at)
@@ -201,7 +199,7 @@ def recompute_customers(
 
 
 def _journaled_days(spark: SparkSession, journal: str) -> set:
-    """Ingestion days recorded by every attempt at one version so far."""
+    """Ingestion days recorded by every attempt since the last published load."""
     try:
         days = spark.read.schema("ingestion_date date").parquet(f"{journal}/*/days")
     except AnalysisException:
@@ -260,11 +258,18 @@ def load(
     _pending_versions(scoped, manifest).write.mode("errorifexists").parquet(f"{report_path}/pending")
     pending = spark.read.parquet(f"{report_path}/pending")
     per_day = pending.groupBy("ingestion_date").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.col("replaces").cast("int")).alias("r")
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col("replaces").cast("int")).alias("r"),
+        F.min("file_id").alias("low"),
+        F.max("file_id").alias("high"),
     ).collect()
     n_pending = sum(r.n for r in per_day)
     replaces = any(r.r for r in per_day)
-    if n_pending == 0 and prev is not None:
+    # Attempts that never published stay on record under the manifest they started
+    # from. Staging merges keep that manifest, and a published load replaces it.
+    journal = f"{paths.root}/journal/{prev.manifest_path.rsplit('/', 1)[-1] if prev is not None else 'first'}"
+    unfinished = _journaled_days(spark, journal)
+    if n_pending == 0 and prev is not None and not unfinished:
         return LoadReport(root, prev.version, 0, [], False, report_path)
     days = sorted(r.ingestion_date for r in per_day)
     version = (prev.version + 1) if prev is not None else 1
@@ -276,11 +281,13 @@ def load(
     write_once(new_manifest, manifest_path)
     new_manifest = spark.read.schema(MANIFEST).parquet(manifest_path)
 
-    bronze_to_silver(lines, pending, paths)
+    if n_pending:
+        # The join implies this range; as a filter it lets the scan skip row groups.
+        span = F.col("file_id").between(min(r.low for r in per_day), max(r.high for r in per_day))
+        bronze_to_silver(lines.where(span), pending, paths)
 
-    # Days an earlier, unpublished attempt at this version may have rewritten are
-    # recomputed as well, so gold always matches the manifest being published.
-    journal = f"{paths.root}/journal/{version:010d}"
+    # Days an earlier, unpublished attempt may have rewritten are recomputed as
+    # well, so gold always matches the manifest being published.
     attempt = f"{journal}/{uuid.uuid4().hex}"
     if days:
         # Journal this attempt's days first, then read every attempt's days.

@@ -167,7 +167,7 @@ def approx_purchase_amount_quantiles(spark: SparkSession, folder: str) -> DataFr
 DAILY_USD_SPEND_SQL = LANDING_SQL + """
 SELECT ingestion_date, count(*) AS purchases, count(DISTINCT customer_id) AS customers,
        count(*) FILTER (WHERE amount < 0) AS refunds,
-       sum(round(CAST(amount AS DECIMAL(24, 12)) * CAST(1.5 AS DECIMAL(8, 6)), 6)) AS total_spent_aud
+       sum(CAST(CAST(amount * 1.5 AS VARCHAR) AS DECIMAL(38, 6))) AS total_spent_aud
 FROM silver GROUP BY ingestion_date
 """
 
@@ -204,7 +204,7 @@ WHERE NOT EXISTS (SELECT 1 FROM silver x WHERE x.customer_id = s.customer_id)
 
 REPEATED_PURCHASE_IDS_SQL = LANDING_SQL + """
 SELECT purchase_id, count(*) AS silver_rows, count(DISTINCT ingestion_date) AS ingestion_days,
-       sum(round(CAST(amount AS DECIMAL(24, 12)) * CAST(1.5 AS DECIMAL(8, 6)), 6)) AS aud_total
+       sum(CAST(CAST(amount * 1.5 AS VARCHAR) AS DECIMAL(38, 6))) AS aud_total
 FROM silver WHERE purchase_id IS NOT NULL
 GROUP BY purchase_id HAVING count(*) >= 2
 """
@@ -222,6 +222,6 @@ FROM pairs GROUP BY customer_id HAVING count(*) >= 2
 PURCHASE_LAG_HISTOGRAM_SQL = LANDING_SQL + """
 SELECT CAST(ingestion_date - purchase_date AS INTEGER) AS lag_days, count(*) AS row_count,
        count(DISTINCT customer_id) AS customers,
-       sum(round(CAST(amount AS DECIMAL(24, 12)) * CAST(1.5 AS DECIMAL(8, 6)), 6)) AS aud_total
+       sum(CAST(CAST(amount * 1.5 AS VARCHAR) AS DECIMAL(38, 6))) AS aud_total
 FROM silver GROUP BY ALL
 """

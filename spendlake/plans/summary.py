@@ -222,7 +222,7 @@ NAIVE_APPEND_DRIFT_SQL = LANDING_SQL + """
     FROM validated WHERE loadable AND reject_reason IS NULL AND currency = 'USD')
 ), per_version AS (
   SELECT file_id, customer_id, full_name, email,
-         round(sum(round(CAST(amount AS DECIMAL(24, 12)) * CAST(1.5 AS DECIMAL(8, 6)), 6)), 2) AS staged
+         round(sum(CAST(CAST(amount * 1.5 AS VARCHAR) AS DECIMAL(38, 6))), 2) AS staged
   FROM all_silver GROUP BY ALL
 ), added AS (
   SELECT CAST(p.customer_id AS BIGINT) AS customer_id, sum(p.staged * v.notices) AS added

@@ -58,21 +58,3 @@ def run_time() -> dt.datetime:
     """One timestamp for every row a run stamps (UTC, naive, microseconds)."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-
-# Largest join side, in rows, that is broadcast after counting it: one row per
-# object version or per key, a few hundred bytes each.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_when_small(df, max_rows: int = MAX_BROADCAST_ROWS):
-    """`df` marked for broadcast when it holds at most `max_rows` rows.
-
-    The count stops at `max_rows + 1`, so checking a large side costs a bounded
-    scan. Beyond the bound the join is left to a shuffle join, whose skewed
-    partitions adaptive execution splits.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

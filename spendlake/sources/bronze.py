@@ -23,6 +23,7 @@ def _csv_reader(reader, root: str):
     return (
         reader.schema(schema)
         .option("header", True)
+        .option("escape", '"')  # a backslash is an ordinary character
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .option("pathGlobFilter", "*.csv")

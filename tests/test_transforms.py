@@ -1,85 +1,49 @@
-"""Silver transforms on five clean purchases, plus the exact-match and NULL-name rules."""
+"""Silver transforms on refunds, missing values and repeated customers."""
 
 import datetime as dt
 
 import pytest
 from reference import plan_text
 
-from spendlake.operators.transforms import (
-    add_ingestion_date,
-    apply_all_transformations,
-    convert_to_aud,
-    create_full_name,
-    filter_by_currency,
-    with_date_parts,
-)
+from spendlake.operators import transforms
 from spendlake.schemas import BRONZE
 
-ROWS = [
-    (1, "Ana", "Ito", "ana@example.test", 101, dt.date(2024, 1, 15), 100.0, "USD"),
-    (2, "Bo", "Ng", "bo@example.test", 102, dt.date(2024, 1, 16), 200.0, "USD"),
-    (3, "Cy", "Oh", "cy@example.test", 103, dt.date(2024, 1, 17), 150.0, "EUR"),
-    (4, "Di", "Po", "di@example.test", 104, dt.date(2024, 1, 18), 300.0, "USD"),
-    (5, "Ed", "Ra", "ed@example.test", 105, dt.date(2024, 1, 19), 50.0, "GBP"),
-]
+DAY = dt.date(2023, 11, 30)
 
 
-@pytest.fixture
-def purchases(spark):
-    return spark.createDataFrame(ROWS, BRONZE)
+@pytest.fixture(scope="module")
+def silver(spark):
+    """Made-up purchases: one customer buys, returns and pays in yen; others lack a field."""
+    bought = dt.date(2023, 11, 2)
+    rows = [
+        (77, "Mirela", "Okafor", "m@shop.test", 9001, bought, 19.99, "USD"),
+        (77, "Mirela", "Okafor", "m@shop.test", 9002, bought, -19.99, "USD"),
+        (77, "Mirela", "Okafor", "m@shop.test", 9003, bought, 2400.0, "JPY"),
+        (12, None, "Tanaka", None, 9004, None, 0.0, "USD"),
+        (None, "", "Berg", "b@shop.test", 9005, bought, None, "USD"),
+        (31, "Ivo", None, "i@shop.test", 9006, bought, 8.5, None),
+        (31, None, None, "i@shop.test", 9007, bought, 8.5, "usd"),
+    ]
+    return transforms.apply_all_transformations(spark.createDataFrame(rows, BRONZE), DAY)
 
 
-def test_filter_keeps_only_usd(purchases):
-    out = filter_by_currency(purchases).collect()
-    assert sorted(r.customer_id for r in out) == [1, 2, 4]
-    assert {r.currency for r in out} == {"USD"}
+def test_refunds_and_missing_amounts_convert_alike(silver):
+    found = {r.purchase_id: r.amount_aud for r in silver.collect()}
+    assert found == {9001: pytest.approx(29.985), 9002: pytest.approx(-29.985), 9004: 0.0, 9005: None}
 
 
-def test_convert_multiplies_every_row(purchases):
-    out = {r.customer_id: r.amount_aud for r in convert_to_aud(purchases).collect()}
-    assert out == {1: 150.0, 2: 300.0, 3: 225.0, 4: 450.0, 5: 75.0}
+def test_missing_name_parts_leave_no_separator(silver):
+    assert {r.purchase_id: r.full_name for r in silver.where("purchase_id > 9003").collect()} == {9004: "Tanaka", 9005: " Berg"}
 
 
-def test_full_name_joins_with_space(purchases):
-    out = {r.customer_id: r.full_name for r in create_full_name(purchases).collect()}
-    assert out[1] == "Ana Ito"
+def test_every_row_carries_the_day_and_is_planned_without_a_shuffle(silver):
+    parts = transforms.with_date_parts(silver).select("ingestion_date", "year", "month", "day").distinct().collect()
+    assert [tuple(r) for r in parts] == [(DAY, 2023, 11, 30)]
+    assert "Exchange" not in plan_text(silver)
 
 
-def test_ingestion_date_is_constant(purchases):
-    out = add_ingestion_date(purchases, dt.date(2024, 2, 15)).collect()
-    assert {r.ingestion_date for r in out} == {dt.date(2024, 2, 15)}
-
-
-def test_all_transformations(purchases):
-    out = apply_all_transformations(purchases, dt.date(2024, 3, 1))
-    assert out.columns[-3:] == ["amount_aud", "full_name", "ingestion_date"]
-    rows = {r.customer_id: r for r in out.collect()}
-    assert sorted(rows) == [1, 2, 4]
-    assert rows[4].amount_aud == 450.0 and rows[4].full_name == "Di Po"
-    assert rows[1].ingestion_date == dt.date(2024, 3, 1)
-
-
-def test_currency_match_is_exact(spark):
-    cur = ["USD", "usd", " USD", "USD ", "Usd", None]
-    df = spark.createDataFrame([(i, c) for i, c in enumerate(cur)], "id int, currency string")
-    assert [r.id for r in filter_by_currency(df).collect()] == [0]
-
-
-def test_names_skip_nulls(spark):
-    df = spark.createDataFrame(
-        [(1, "Ana", None), (2, None, "Ito"), (3, None, None), (4, "", "Ito")],
-        "id int, first_name string, last_name string",
-    )
-    out = {r.id: r.full_name for r in create_full_name(df).collect()}
-    assert out == {1: "Ana", 2: "Ito", 3: "", 4: " Ito"}
-
-
-def test_date_parts(spark):
-    df = spark.createDataFrame([(dt.date(2024, 1, 5),)], "ingestion_date date")
-    r = with_date_parts(df).select("year", "month", "day").first()
-    assert (r.year, r.month, r.day) == (2024, 1, 5)
-
-
-def test_transforms_plan_has_no_exchange(purchases):
-    plan = plan_text(apply_all_transformations(purchases, dt.date(2024, 3, 1)))
-    assert "Exchange" not in plan
+@pytest.mark.parametrize("currency", ["JPY", " USD", "Usd"])
+def test_another_currency_and_rate(spark, currency):
+    df = spark.createDataFrame([(c, 3.0) for c in ("USD", "JPY", " USD", "Usd", None)], "currency string, amount double")
+    kept = transforms.convert_to_aud(transforms.filter_by_currency(df, currency), 0.5).collect()
+    assert [tuple(r) for r in kept] == [(currency, 3.0, 1.5)]
