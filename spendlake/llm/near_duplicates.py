@@ -16,7 +16,8 @@ tiles that are compared two at a time, and each comparison returns a spanning
 forest of the links, never all pairs. Equal fingerprints are compared once.
 
 Null and blank texts have fingerprint zero and link like any other. Rows that
-repeat an id and a text are one document. An empty table gives an empty result.
+repeat an id and a text are one document. Rows without an id come last: they name
+a group only if no other row does. An empty table gives an empty result.
 Other columns pass through untouched, whatever their names.
 """
 
@@ -186,13 +187,14 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile: int = TILE) -> Dat
 
 def near_duplicate_groups(signed: DataFrame, radius: int) -> DataFrame:
     """(fingerprint, first): the first document, by id, of the group that each fingerprint is in."""
-    firsts = signed.groupBy("fingerprint").agg(F.min("key").alias("first"))
+    named_first = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")  # rows without an id come last
+    firsts = signed.groupBy("fingerprint").agg(F.min(named_first).alias("first"))
     roots = connected_components(fingerprint_links(firsts.select("fingerprint"), radius))
     rooted = firsts.join(roots, firsts.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     lowest = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    return rooted.select("fingerprint", "root").join(lowest, "root").select("fingerprint", "first")
+    return rooted.select("fingerprint", "root").join(lowest, "root").select("fingerprint", F.col("first.key").alias("first"))
 
 
 def near_duplicate_components(

@@ -87,6 +87,7 @@ def test_one_of_each_group_stays(spark, odd_documents, no_documents):
     assert kept.columns == odd_documents.columns
     groups = near_duplicate_components(odd_documents).collect()
     assert len(groups) == odd_documents.count()
+    assert {r.component_id for r in groups if r.fingerprint == "0" * 16} == {1}  # though one blank row has no id
     assert kept.count() == len({r.component_id if r.component_id is not None else r.fingerprint for r in groups})
     assert keep_first_of_group(no_documents).count() == near_duplicate_components(no_documents).count() == 0
 
