@@ -27,7 +27,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.common import even_sample, read_documents, read_labels, saved
@@ -127,6 +127,21 @@ def posterior(votes: np.ndarray, accuracy: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-(signs @ weight)))
 
 
+def bad_chance(accuracy: dict[int, float]) -> Column:
+    """`posterior` as a column over `votes`; `accuracy` maps places in `votes` to accuracies."""
+    heard = [F.coalesce((2 * F.col("votes")[i] - 1) * float(np.log(a / (1 - a))), F.lit(0.0)) for i, a in accuracy.items()]
+    return 1 / (1 + F.exp(-sum(heard)))
+
+
+def telling_features(sample: DataFrame, target: str) -> list[int]:
+    """The features that go with `target` beyond chance, SCORED_FEATURES at most."""
+    prior = float(np.clip(sample.agg(F.avg(target)).first()[0] or 0.1, 0.01, 0.99))
+    held = sample.select(F.explode("features").alias("feature"), target).groupBy("feature").agg(F.count("*").alias("held"), F.sum(target).alias("bad"))
+    excess = F.abs(F.col("bad") - F.col("held") * prior) / F.sqrt(F.col("held") * prior * (1 - prior))
+    found = held.where(F.col("held") >= FEATURE_DOCUMENTS).select("feature", F.round(excess, 6).alias("excess")).where(F.col("excess") > TELLING)
+    return [r.feature for r in found.orderBy(F.desc("excess"), "feature").limit(SCORED_FEATURES).collect()]
+
+
 class Scorer(NamedTuple):
     """A linear scorer over hashed features; features without a weight count as zero."""
 
@@ -214,16 +229,17 @@ def train_judge(
     """The classifier for `docs`; `labels` has doc_id, quality (1 good) and toxic (1 toxic)."""
     table = labelled(docs, labels, training_documents, id_col, text_col)
     patterns = [(tuple(r.votes), r["count"]) for r in table.groupBy("votes").count().collect()]  # a few hundred at most
-    sample = table.where("features IS NOT NULL").toArrow()
-    votes, lists = sample.column("votes").to_pylist(), sample.column("features").combine_chunks()
-    ends = np.cumsum(lists.value_lengths().to_numpy())
-    features = np.split(lists.flatten().to_numpy().astype(np.uint32), ends[:-1]) if len(lists) else []
-    del sample, lists
-    scorers, q = [], len(LOW_QUALITY)
+    chances, q = [], len(LOW_QUALITY)
     for voters in ([*range(q), q + len(TOXIC)], [*range(q, q + len(TOXIC)), q + len(TOXIC) + 1]):
         accuracy = estimate([(tuple(p[i] for i in voters), n) for p, n in patterns] or [((None,) * len(voters), 0)])
-        heard = np.array([[np.nan if v[i] is None else v[i] for i in voters] for v in votes], float).reshape(-1, len(voters))
-        scorers.append(train(features, posterior(heard, accuracy)))
+        chances.append(bad_chance(dict(zip(voters, accuracy.tolist()))))
+    sample = table.where("features IS NOT NULL").select("features", *(c.alias(f"bad{i}") for i, c in enumerate(chances)))
+    names = sorted({f for i in range(len(chances)) for f in telling_features(sample, f"bad{i}")})
+    # Only features that can get a weight leave the executors.
+    kept = F.array_intersect("features", F.lit(np.array(names, np.int64))) if names else F.array().cast("array<long>")
+    rows = sample.withColumn("features", kept).toArrow()
+    features = [np.array(f, np.uint32) for f in rows.column("features").to_pylist()]
+    scorers = [train(features, rows.column(f"bad{i}").to_numpy()) for i in range(len(chances))]
     return Judge(*scorers)
 
 
