@@ -14,6 +14,7 @@ NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
 NAME_TOO_LONG = "name_too_long"
 EMAIL_TOO_LONG = "email_too_long"
+MONEY_TOO_LARGE = "money_too_large"
 
 
 def check_summary(summary: DataFrame) -> DataFrame:
@@ -53,7 +54,10 @@ def check_staging_rows(staging: DataFrame) -> DataFrame:
     return staging.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
-def money_fits(df: DataFrame, column: str = "total_spent_aud") -> DataFrame:
-    """Rows whose money does not fit DECIMAL(18,2) (for inputs of a wider type)."""
-    value = F.col(column)
-    return df.where(value.isNotNull() & value.try_cast("decimal(18,2)").isNull())
+def unfit_merges(target: DataFrame, delta: DataFrame) -> DataFrame:
+    """Customers of the folded `delta` whose total, added to the one in `target`,
+    would not fit DECIMAL(18,2), as (customer_id, violation)."""
+    stored = target.select("customer_id", F.col("total_spent_aud").alias("stored"))
+    total = F.coalesce("total_spent_aud", F.lit(0)) + F.coalesce("stored", F.lit(0))
+    unfit = delta.join(stored, "customer_id", "left").where(total.try_cast("decimal(18,2)").isNull())
+    return unfit.select("customer_id", F.lit(MONEY_TOO_LARGE).alias("violation"))

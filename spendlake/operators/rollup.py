@@ -47,7 +47,7 @@ def staged_totals(gold: DataFrame) -> DataFrame:
     return gold.withColumn("total_spent_aud", to_cents(F.col("total_spent_aud")))
 
 
-def fold_by_customer(rows: DataFrame, order_first: str, count_as: str = None) -> DataFrame:
+def fold_by_customer(rows: DataFrame, order_first: str, count_as: str = None, money: str = "decimal(18,2)") -> DataFrame:
     """Fold keyed rollups into one row per customer_id.
 
     Totals are summed (NULL when every total is NULL), dates widened ignoring
@@ -57,7 +57,7 @@ def fold_by_customer(rows: DataFrame, order_first: str, count_as: str = None) ->
     """
     pick = F.struct(order_first, "first_purchase_date", "full_name", "email")
     aggs = [
-        F.sum("total_spent_aud").cast("decimal(18,2)").alias("total_spent_aud"),
+        F.sum("total_spent_aud").cast(money).alias("total_spent_aud"),
         F.min("first_purchase_date").alias("first_purchase_date"),
         F.max("last_purchase_date").alias("last_purchase_date"),
         F.min(pick).alias("_pick"),
@@ -84,6 +84,9 @@ def fold_gold(gold: DataFrame) -> DataFrame:
     return fold_by_customer(staged_totals(with_gold_day(gold)), "ingestion_date")
 
 
-def fold_staging(staging: DataFrame) -> DataFrame:
-    """Fold keyless staging rows into one row per customer, with `staged_rows`."""
-    return fold_by_customer(staging, "load_date", count_as="staged_rows")
+def fold_staging(staging: DataFrame, money: str = "decimal(18,2)") -> DataFrame:
+    """Fold keyless staging rows into one row per customer, with `staged_rows`.
+
+    A wider `money` type keeps totals that the summary cannot hold.
+    """
+    return fold_by_customer(staging, "load_date", count_as="staged_rows", money=money)

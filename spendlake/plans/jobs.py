@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.fields import to_cents
 from spendlake.operators.merge import merge_summary
-from spendlake.operators.quality import check_summary
+from spendlake.operators.quality import check_summary, unfit_merges
 from spendlake.operators.rollup import fold_staging, summarize_customers
 from spendlake.operators.versions import current_loadable
 from spendlake.plans.derived import LANDING_SQL, versions
@@ -40,21 +40,21 @@ from spendlake.sources.lake import (
 from spendlake.sources.tables import read_snapshot, read_staging
 
 
-def _loaded_lake(spark: SparkSession, folder: str, label: str) -> str:
+def _loaded_lake(spark: SparkSession, folder: str, label: str, through: str = "summary") -> str:
     root = new_run_folder(spark, label)
-    load_folder(spark, folder, root, preview_rows=5)
+    load_folder(spark, folder, root, preview_rows=5, through=through)
     return root
 
 
 def load_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Every current CSV drop as silver rows: validated, USD only, in AUD, named, dated."""
-    root = _loaded_lake(spark, folder, "silver")
+    root = _loaded_lake(spark, folder, "silver", "silver")
     return read_silver(spark, root).select(*SILVER_COLUMNS)
 
 
 def build_gold_days(spark: SparkSession, folder: str) -> DataFrame:
     """Gold day slices per customer identity, written by year, month and day."""
-    root = _loaded_lake(spark, folder, "gold")
+    root = _loaded_lake(spark, folder, "gold", "gold")
     return read_gold(spark, root).select(*GOLD_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def load_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_purchase_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine: rejected lines of current drops with raw text, key, day and reason."""
-    root = _loaded_lake(spark, folder, "quarantine")
+    root = _loaded_lake(spark, folder, "quarantine", "silver")
     return read_quarantine(spark, root).select(
         F.col("source_file_id").alias("file_id"),
         "line_no",
@@ -110,7 +110,7 @@ def latest_drop_day(spark: SparkSession, folder: str) -> dt.date | None:
 
 def rebuild_latest_gold_day(spark: SparkSession, folder: str) -> DataFrame:
     """Load everything, then rebuild the gold slice of the latest-arriving drop's day."""
-    root = _loaded_lake(spark, folder, "gold-day")
+    root = _loaded_lake(spark, folder, "gold-day", "gold")
     day = latest_drop_day(spark, folder)
     if day is None:
         return spark.createDataFrame([], GOLD)
@@ -147,7 +147,7 @@ GROUP BY year, month
 
 def gold_monthly_spend_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Gold registered as a partitioned catalog table, answered with Spark SQL."""
-    root = _loaded_lake(spark, folder, "gold-sql")
+    root = _loaded_lake(spark, folder, "gold-sql", "gold")
     name = "gold_" + re.sub(r"[^0-9a-z]", "_", uuid.uuid4().hex[:12])
     register_gold(spark, root, name)
     return spark.sql(GOLD_MONTHLY_SPEND_QUERY.format(table=name))
@@ -175,7 +175,7 @@ def stage_gold_rows(spark: SparkSession, folder: str) -> DataFrame:
     load (the truncate of a database table); `sinks.jdbc.write_table` loads the
     same rows into a relational table when a database is available.
     """
-    root = _loaded_lake(spark, folder, "staging")
+    root = _loaded_lake(spark, folder, "staging", "gold")
     staged = to_staging(read_gold(spark, root))
     path = LakePaths(root).staging
     staged.write.mode("overwrite").parquet(path)
@@ -193,7 +193,8 @@ def merge_staging(
 
     Rows with a NULL customer_id are left out and reported; rows of the merged
     summary that break the table's constraints are reported before publishing.
-    The rows also join the baseline that later corrections rebuild customers
+    A total that the money column cannot hold is reported the same way, and then
+    nothing is published. The rows also join the baseline that later corrections rebuild customers
     from. Returns the published version.
     """
     at = at or run_time()
@@ -214,7 +215,13 @@ def merge_staging(
     staging.where(F.col("customer_id").isNull()).write.mode("errorifexists").parquet(
         f"{report}/null_keys"
     )
-    delta = fold_staging(staging).drop("staged_rows")
+    delta = fold_staging(staging, "decimal(28,2)").drop("staged_rows")
+    unfit = unfit_merges(target, delta)
+    if prev is not None:
+        unfit = unfit.union(unfit_merges(spark.read.schema(SUMMARY).parquet(baseline_path), delta)).distinct()
+    if not unfit.isEmpty():
+        unfit.write.mode("errorifexists").parquet(f"{report}/violations")
+        raise ValueError(f"merged totals do not fit the summary, nothing was published: see {report}/violations")
     version = (prev.version + 1) if prev is not None else 1
     if prev is not None:
         # Customers that the summary knows keep their identity in the baseline too.

@@ -220,6 +220,7 @@ def load(
     prefix: str = DEFAULT_BRONZE_PREFIX,
     preview_rows: int = 0,
     summary_buckets: int = DEFAULT_SUMMARY_BUCKETS,
+    through: str = "summary",
 ) -> LoadReport:
     """Load landed drops into the lake at `root` and publish a new summary version.
 
@@ -229,11 +230,16 @@ def load(
     ingestion `day`; by default every pending version is loaded. The summary is
     written in `summary_buckets` buckets by customer_id (size them so a bucket
     holds a few hundred MB), so the next load's merge reads it in place.
+
+    The first load of a lake may stop early: `through="silver"` or `"gold"`
+    publishes only the layers up to that one, and the next load builds the rest.
     """
     paths = LakePaths(root)
     at = at or run_time()
     report_path = f"{paths.reports}/{at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     prev = latest_version(spark, root)
+    if through not in ("silver", "gold", "summary") or (through != "summary" and prev is not None):
+        raise ValueError("through is silver, gold or summary, and only the first load may stop before the summary")
 
     if prev is None:
         baseline_path = new_version_path(paths.baseline, 0)
@@ -304,8 +310,19 @@ def load(
         and min(days) > prev.last_day
     )
     affected_path = f"{attempt}/customers" if has_summary and days and not incremental else None
-    if days:
+    if days and through != "silver":
         silver_to_gold(spark, paths, new_manifest, days, affected_path)
+    preview = []
+    if preview_rows:
+        preview = show_sample_data(
+            read_silver(spark, root, new_manifest, days).select(*SILVER_COLUMNS), preview_rows
+        ).collect()
+    if through != "summary":
+        # On record under the new manifest, these days are unfinished work to the next load.
+        rest = spark.createDataFrame([(d,) for d in days], "ingestion_date date").coalesce(1)
+        rest.write.parquet(f"{paths.root}/journal/{manifest_path.rsplit('/', 1)[-1]}/{uuid.uuid4().hex}/days")
+        append_log(spark, root, version, manifest_path, None, baseline_path, None, n_pending, at)
+        return LoadReport(root, version, n_pending, days, False, report_path, preview)
 
     if incremental:
         delta = fold_gold(read_gold(spark, root, days))
@@ -318,7 +335,7 @@ def load(
         )
     else:
         merged = merge_summary(baseline, fold_gold(read_gold(spark, root)), at)
-        previous = read_summary(spark, root, prev) if prev is not None else baseline
+        previous = read_summary(spark, root, prev) if has_summary else baseline
         summary = restamp(merged, previous, at)
     summary_path = new_version_path(paths.summary, version)
     write_bucketed_summary(summary.select(*SUMMARY_COLUMNS), summary_path, summary_buckets)
@@ -326,11 +343,6 @@ def load(
     check_summary(published).write.mode("errorifexists").parquet(f"{report_path}/violations")
 
     last_days = [d for d in [prev.last_day if prev is not None else None, *days] if d is not None]
-    preview = []
-    if preview_rows:
-        preview = show_sample_data(
-            read_silver(spark, root, new_manifest, days).select(*SILVER_COLUMNS), preview_rows
-        ).collect()
     append_log(
         spark,
         root,

@@ -1,13 +1,14 @@
 """Money merged from staging survives corrections, failed loads and their repair."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 import spendlake.plans.load as load_module
 from spendlake.plans.jobs import merge_staging
-from spendlake.plans.load import current_gold, load
+from spendlake.plans.load import current_gold, current_silver, load
 from spendlake.schemas import LANDED_FILES, PURCHASE_LINES, STAGING
 from spendlake.sources.lake import read_summary
 
@@ -71,3 +72,26 @@ def test_gold_never_stays_ahead_of_the_published_version(spark, scratch, lake, m
     lake(None, None, file_ids=[1])
     assert [float(r.total_spent_aud) for r in current_gold(spark, scratch).collect()] == [15.0]
     assert totals(spark, scratch) == {1: 15.0}
+
+
+def test_money_that_does_not_fit_is_reported_and_not_published(spark, scratch, lake):
+    lake(1, [(1, 10), (2, 10)])
+    most = "9999999999999999.99"
+    with pytest.raises(ValueError, match="do not fit"):
+        merge_staging(spark, scratch, staged(spark, 1, most).union(staged(spark, 2, "1.00")))
+    with pytest.raises(ValueError, match="do not fit"):  # a new customer, too large by two rows together
+        merge_staging(spark, scratch, staged(spark, 3, most).union(staged(spark, 3, "0.01")))
+    assert totals(spark, scratch) == {1: 15.0, 2: 15.0}
+    found = spark.read.parquet(f"{scratch}/reports/*/violations").collect()
+    assert sorted(tuple(r) for r in found) == [(1, "money_too_large"), (3, "money_too_large")]
+
+
+@pytest.mark.parametrize("through", ["silver", "gold"])
+def test_a_load_may_stop_early_and_the_next_one_builds_the_rest(spark, scratch, lake, through):
+    lake(1, [(1, 10)], through=through)
+    assert current_silver(spark, scratch).count() == 1
+    assert current_gold(spark, scratch).count() == (through == "gold")
+    assert not os.path.exists(f"{scratch}/summary")
+    lake(None, None)
+    assert totals(spark, scratch) == {1: 15.0}
+    assert current_gold(spark, scratch).count() == 1
