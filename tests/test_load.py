@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 import spendlake.plans.load as load_module
 from spendlake.plans.derived import versions as version_table
+from spendlake.plans.jobs import rebuild_gold_day
 from spendlake.plans.load import current_gold, current_silver, load, load_folder
-from spendlake.schemas import LANDED_FILES, PURCHASE_LINES, SUMMARY
-from spendlake.sources.lake import latest_version, read_summary
+from spendlake.schemas import GOLD, LANDED_FILES, PURCHASE_LINES, SUMMARY
+from spendlake.sinks.lake import write_parquet_partitioned
+from spendlake.sources.lake import LakePaths, latest_version, read_summary
 from spendlake.sources.tables import read_lines, read_notices, read_snapshot
 
 
@@ -200,3 +202,13 @@ def test_failed_correction_then_rerun(spark, scratch, monkeypatch):
     load(spark, scratch, notices, lines, empty)
     summary = {r.customer_id: str(r.total_spent_aud) for r in read_summary(spark, scratch).collect()}
     assert summary == {1: "7.50"}
+
+
+def test_rebuilding_a_day_restores_it_and_leaves_the_others(spark, scratch):
+    load(spark, scratch, *_tables(spark, with_correction=False), spark.createDataFrame([], SUMMARY))
+    damaged = [r.asDict() | {"total_spent_aud": r.total_spent_aud + 1} for r in current_gold(spark, scratch).collect()]
+    write_parquet_partitioned(spark.createDataFrame(damaged, GOLD), LakePaths(scratch).gold, ("year", "month", "day"))
+    rebuilt = rebuild_gold_day(spark, scratch, dt.date(2024, 5, 1)).collect()
+    assert {r.customer_id: float(r.total_spent_aud) for r in rebuilt} == {1: 15.0, 2: 30.0}
+    found = {(r.day, r.customer_id): float(r.total_spent_aud) for r in current_gold(spark, scratch).collect()}
+    assert found == {(1, 1): 15.0, (1, 2): 30.0, (2, 1): 8.5}  # the second day keeps its damage
