@@ -1,6 +1,7 @@
 """Command line: run a load, the notice stream, or a report.
 
     python -m spendlake load   --tables DIR --lake DIR [--day YYYY-MM-DD | --file-id N ...]
+    python -m spendlake load   --files DIR --lake DIR [--day YYYY-MM-DD]
     python -m spendlake stream --tables DIR --lake DIR --notices DIR --checkpoint DIR
     python -m spendlake report NAME --tables DIR [--out DIR] [--show N]
 
@@ -32,7 +33,9 @@ def main(argv=None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
 
     load_p = sub.add_parser("load", help="load pending drops into a lake and publish a summary")
-    load_p.add_argument("--tables", required=True, help="folder with the landing tables")
+    drops = load_p.add_mutually_exclusive_group(required=True)
+    drops.add_argument("--tables", help="folder with the landing tables")
+    drops.add_argument("--files", help="folder with CSV drops in YYYY/MM/DD folders")
     load_p.add_argument("--lake", required=True, help="lake root")
     scope = load_p.add_mutually_exclusive_group()
     scope.add_argument("--day", type=dt.date.fromisoformat, help="load one ingestion day")
@@ -55,9 +58,10 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"spendlake-{args.command}").getOrCreate()
     try:
         if args.command == "load":
-            from spendlake.plans.load import load_folder
+            from spendlake.plans.load import load_csv_folder, load_folder
 
-            report = load_folder(spark, args.tables, args.lake, day=args.day, file_ids=args.file_id)
+            run, source = (load_csv_folder, args.files) if args.files else (load_folder, args.tables)
+            report = run(spark, source, args.lake, day=args.day, file_ids=args.file_id)
             print(
                 f"version={report.version} files_loaded={report.files_loaded} "
                 f"days={len(report.days)} incremental={report.incremental} report={report.report_path}"

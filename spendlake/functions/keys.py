@@ -4,6 +4,8 @@ All are built-in Spark expressions, so they run inside whole-stage codegen and
 push no Python into the scan.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from spendlake.functions.dates import real_date
 # Keys of purchase drops start with this prefix, then year/month/day folders.
 DEFAULT_BRONZE_PREFIX = "datalake/bronze/"
 
+# The part of a path that names its store: hdfs://host:port, s3a://bucket, file:.
+_STORE = "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
 
 def decode_key(key: Column) -> Column:
     """Decode a notice's URL-encoded key: '+' is a space, then %XX escapes.
@@ -39,22 +44,20 @@ def key_ingestion_date(decoded_key: Column, prefix: str = DEFAULT_BRONZE_PREFIX)
     return real_date(y, m, d)
 
 
-def path_ingestion_date(file_path: Column, root: str) -> Column:
-    """Ingestion day of a bronze file from its full path under a bronze root.
+def relative_path(file_path: Column, root: str) -> Column:
+    """A file's decoded path below the folder `root`; the store may be named in either or both.
 
     `_metadata.file_path` is URL-style: a space shows as %20 but a '+' stays
     literal, so '+' is escaped before decoding.
     """
-    decoded = F.coalesce(
-        F.try_url_decode(F.regexp_replace(file_path, r"\+", "%2B")), file_path
-    )
-    root = root.rstrip("/") + "/"
-    pattern = _regex_escape(root) + r"([0-9]{1,9})/([0-9]{1,9})/([0-9]{1,9})/."
-    relative = F.regexp_extract(decoded, "(" + pattern + ".*)$", 1)
-    parts = [F.regexp_extract(relative, pattern, i) for i in (1, 2, 3)]
-    matched = relative != ""
-    y, m, d = (F.when(matched, p.cast("int")) for p in parts)
-    return real_date(y, m, d)
+    decoded = F.coalesce(F.try_url_decode(F.regexp_replace(file_path, r"\+", "%2B")), file_path)
+    below = _regex_escape(re.sub(_STORE, "", root).rstrip("/") + "/") + "(.*)$"
+    return F.regexp_extract(F.regexp_replace(decoded, _STORE, ""), below, 1)
+
+
+def path_ingestion_date(file_path: Column, root: str) -> Column:
+    """Ingestion day of a bronze file from its full path under a bronze root."""
+    return key_ingestion_date(relative_path(file_path, root), "")
 
 
 def _regex_escape(text: str) -> str:

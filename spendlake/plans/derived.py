@@ -43,9 +43,13 @@ def lines_of(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return spread_after(joined, lines)
 
 
-def parsed_rows(lines: DataFrame, catalog: DataFrame, keep_line: bool = False) -> DataFrame:
-    """Parsed rows of the catalog's versions, with reject_reason, key and day."""
-    return with_reject_reason(parse_lines(lines_of(lines, catalog), keep_line))
+def parsed_rows(lines: DataFrame, catalog: DataFrame, keep_line: bool = False, parsed: bool = False) -> DataFrame:
+    """Parsed rows of the catalog's versions, with reject_reason, key and day.
+
+    With `parsed`, `lines` come from a reader that has typed their fields already.
+    """
+    rows = lines_of(lines, catalog)
+    return with_reject_reason(rows if parsed else parse_lines(rows, keep_line))
 
 
 def to_silver(

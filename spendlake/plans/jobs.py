@@ -21,6 +21,7 @@ from spendlake.plans.derived import LANDING_SQL, versions
 from spendlake.plans.load import DEFAULT_SUMMARY_BUCKETS, load_folder
 from spendlake.runtime import new_run_folder, run_time
 from spendlake.schemas import GOLD, GOLD_COLUMNS, SILVER_COLUMNS, STAGING, SUMMARY, SUMMARY_COLUMNS
+from spendlake.sinks.jdbc import write_table
 from spendlake.sinks.lake import (
     append_log,
     new_version_path,
@@ -182,6 +183,13 @@ def stage_gold_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*STAGING.fieldNames())
 
 
+def stage_gold_day(
+    spark: SparkSession, root: str, day: dt.date, url: str, table: str, mode: str = "overwrite", properties: dict | None = None
+) -> None:
+    """Load day `day`'s gold rows into a database's staging table, emptied first unless `mode` is "append"."""
+    write_table(to_staging(read_gold(spark, root, [day])), url, table, mode, properties=properties)
+
+
 def merge_staging(
     spark: SparkSession,
     root: str,

@@ -55,6 +55,7 @@ from spendlake.sinks.lake import (
     write_once,
     write_parquet_partitioned,
 )
+from spendlake.sources.bronze import file_notices, list_bronze_files, read_bronze_csv
 from spendlake.sources.lake import (
     MANIFEST,
     OUTCOMES_STORED,
@@ -62,7 +63,6 @@ from spendlake.sources.lake import (
     SILVER_STORED,
     LakePaths,
     latest_version,
-    read_baseline,
     read_gold,
     read_manifest,
     read_silver,
@@ -132,10 +132,14 @@ def _pending_versions(versions: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def bronze_to_silver(lines: DataFrame, pending: DataFrame, paths: LakePaths) -> None:
+def bronze_to_silver(lines: DataFrame, pending: DataFrame, paths: LakePaths, parsed: bool = False) -> None:
     """Parse and validate the pending versions' lines once, then write silver, the
-    quarantine and per-version outcome counts (no shuffle besides the counts)."""
-    rows = parsed_rows(lines, pending, keep_line=True).persist(StorageLevel.MEMORY_AND_DISK)
+    quarantine and per-version outcome counts (no shuffle besides the counts).
+
+    Only rejected rows keep their text while the three are written."""
+    rows = parsed_rows(lines, pending, keep_line=True, parsed=parsed)
+    rows = rows.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         silver = with_partition_id(to_silver(rows)).select(*SILVER_STORED.fieldNames())
         write_parquet_partitioned(silver, paths.silver, ("ingestion_date", "source_file_id"))
@@ -221,6 +225,7 @@ def load(
     preview_rows: int = 0,
     summary_buckets: int = DEFAULT_SUMMARY_BUCKETS,
     through: str = "summary",
+    parsed: bool = False,
 ) -> LoadReport:
     """Load landed drops into the lake at `root` and publish a new summary version.
 
@@ -233,6 +238,8 @@ def load(
 
     The first load of a lake may stop early: `through="silver"` or `"gold"`
     publishes only the layers up to that one, and the next load builds the rest.
+
+    With `parsed`, `lines` are rows of `sources.bronze.read_bronze_csv`.
     """
     paths = LakePaths(root)
     at = at or run_time()
@@ -263,11 +270,13 @@ def load(
     manifest = read_manifest(spark, root, prev)
     _pending_versions(scoped, manifest).write.mode("errorifexists").parquet(f"{report_path}/pending")
     pending = spark.read.parquet(f"{report_path}/pending")
+    # What a scan can skip lines by: row groups by file_id, CSV files by the time they were written.
+    order = F.unix_micros("event_time") if parsed else F.col("file_id")
     per_day = pending.groupBy("ingestion_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.col("replaces").cast("int")).alias("r"),
-        F.min("file_id").alias("low"),
-        F.max("file_id").alias("high"),
+        F.min(order).alias("low"),
+        F.max(order).alias("high"),
     ).collect()
     n_pending = sum(r.n for r in per_day)
     replaces = any(r.r for r in per_day)
@@ -288,9 +297,11 @@ def load(
     new_manifest = spark.read.schema(MANIFEST).parquet(manifest_path)
 
     if n_pending:
-        # The join implies this range; as a filter it lets the scan skip row groups.
-        span = F.col("file_id").between(min(r.low for r in per_day), max(r.high for r in per_day))
-        bronze_to_silver(lines.where(span), pending, paths)
+        # The join implies this range.
+        lines = lines.where(order.between(min(r.low for r in per_day), max(r.high for r in per_day)))
+        if parsed:
+            lines = lines.drop("file_path", "event_time", "ingestion_date")  # the pending versions have their own
+        bronze_to_silver(lines, pending, paths, parsed)
 
     # Days an earlier, unpublished attempt may have rewritten are recomputed as
     # well, so gold always matches the manifest being published.
@@ -370,6 +381,17 @@ def load_folder(spark: SparkSession, folder: str, root: str, **kwargs) -> LoadRe
     )
 
 
+def load_csv_folder(
+    spark: SparkSession, bronze_root: str, root: str, snapshot: DataFrame | None = None, *, prefix: str = DEFAULT_BRONZE_PREFIX, **kwargs
+) -> LoadReport:
+    """`load` over the CSV drops in the dated folders (YYYY/MM/DD) under `bronze_root`.
+
+    Files loaded before are left alone; a file rewritten since replaces its rows.
+    """
+    notices = file_notices(list_bronze_files(spark, bronze_root), bronze_root, prefix)
+    return load(spark, root, notices, read_bronze_csv(spark, bronze_root), snapshot, prefix=prefix, parsed=True, **kwargs)
+
+
 def current_silver(spark: SparkSession, root: str) -> DataFrame:
     """The published silver rows, in silver's column order."""
     return read_silver(spark, root).select(*SILVER_COLUMNS)
@@ -378,11 +400,3 @@ def current_silver(spark: SparkSession, root: str) -> DataFrame:
 def current_gold(spark: SparkSession, root: str) -> DataFrame:
     """All gold rows, in gold's column order."""
     return read_gold(spark, root).select(*GOLD_COLUMNS)
-
-
-def published_summary(spark: SparkSession, root: str) -> DataFrame:
-    return read_summary(spark, root)
-
-
-def baseline_of(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_baseline(spark, root)

@@ -5,17 +5,22 @@ allowed). Only names ending in lower-case '.csv' are read, recursively. The
 reader applies the eight-column schema by position -- all fields as text, the
 header line skipped whatever it says -- and the fields are then typed by the
 same rules as `operators.parse`, so files and line tables give identical rows.
+
+A file rewritten in place counts as a new version of the same object, told apart
+by its modification time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spendlake.functions.keys import path_ingestion_date
+from spendlake.functions.keys import DEFAULT_BRONZE_PREFIX, path_ingestion_date, relative_path
 from spendlake.operators.parse import parse_text_fields
 from spendlake.schemas import BRONZE_COLUMNS, BRONZE_TEXT
 
 _CORRUPT = "_corrupt_record"
+# Writes a row's fields back as they stood in the file.
+_AS_READ = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _csv_reader(reader, root: str):
@@ -32,23 +37,47 @@ def _csv_reader(reader, root: str):
     )
 
 
+def _file_version() -> list[Column]:
+    path, time = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return [F.xxhash64(path, time).alias("file_id"), path.alias("file_path"), time.alias("event_time")]
+
+
+def file_notices(files: DataFrame, root: str, prefix: str = DEFAULT_BRONZE_PREFIX) -> DataFrame:
+    """Object-created notices for `files` (file_id, file_path, event_time) under `root`.
+
+    Their keys are the paths below `root` with the bronze prefix in front.
+    """
+    none = F.lit(None).cast("string")
+    key = F.url_encode(F.concat(F.lit(prefix), relative_path(F.col("file_path"), root)))
+    return files.select("file_id", none.alias("bucket"), key.alias("object_key"), none.alias("event_name"), "event_time")
+
+
+def list_bronze_files(spark: SparkSession, root: str) -> DataFrame:
+    """(file_id, file_path, event_time) of every file under `root`, without reading any."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select(*_file_version())
+
+
 def type_bronze_rows(raw: DataFrame, root: str) -> DataFrame:
     """Type raw text rows of bronze CSV files (batch or stream) read under `root`."""
     text = raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        *_file_version(),
+        F.lit(None).cast("int").alias("line_no"),
+        F.coalesce(_CORRUPT, F.to_csv(F.struct(*BRONZE_COLUMNS), _AS_READ)).alias("line"),
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in BRONZE_COLUMNS],
         F.col(_CORRUPT).isNull().alias("_eight"),
     )
     parsed = parse_text_fields(text, "_eight")
     return parsed.withColumn("ingestion_date", path_ingestion_date(F.col("file_path"), root)).select(
-        "file_path", "ingestion_date", *BRONZE_COLUMNS, "malformed"
+        "file_id", "file_path", "event_time", "ingestion_date", "line_no", "line", *BRONZE_COLUMNS, "malformed"
     )
 
 
 def read_bronze_csv(spark: SparkSession, root: str) -> DataFrame:
     """Parsed rows of every '.csv' drop under `root`.
 
-    Columns: file_path, ingestion_date (from the path; NULL for a bad path),
+    Columns: file_id, file_path, event_time (when the file was written),
+    ingestion_date (from the path; NULL for a bad path), line_no (always NULL:
+    a file read in parallel has no line numbers), line (the row as CSV text),
     the eight typed bronze fields and `malformed`. Empty fields, quoted or not,
     are NULL; a row with other than eight fields is malformed.
     """

@@ -1,66 +1,45 @@
 """Incremental ingest of CSV drops straight from the bronze folder.
 
-Each micro-batch holds the rows of newly landed files. Valid USD rows go to
-silver and rejected rows to the quarantine, both partitioned by ingestion day
-and source file (a hash of the file's path), with dynamic partition overwrite,
-so a retried batch rewrites the same partitions. Files whose path names no real
-day are not loaded; their paths are appended to a report.
+Each micro-batch holds the rows of newly landed files and is one load into the
+lake: silver, quarantine, gold and the summary, in the same layout as any other
+load. A retried batch finds its files loaded and adds nothing twice. Files whose
+path names no real day are not loaded; the load's report lists them.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlake.operators.transforms import convert_to_aud, create_full_name, filter_by_currency
-from spendlake.operators.validate import with_reject_reason
-from spendlake.schemas import SILVER_COLUMNS
-from spendlake.sinks.lake import write_parquet_partitioned
-
-
-def source_id(file_path) -> F.Column:
-    """A stable id for a source file: a hash of its path."""
-    return F.xxhash64(file_path)
+from spendlake.plans.load import load
+from spendlake.sources.bronze import file_notices, stream_bronze_csv
 
 
 @dataclass
-class BronzeBatchWriter:
-    """The `foreachBatch` function writing one batch of bronze rows to silver."""
+class BronzeBatchLoader:
+    """The `foreachBatch` function loading one batch of bronze rows into the lake."""
 
-    out_root: str
+    bronze_root: str
+    root: str
+    snapshot: DataFrame | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = with_reject_reason(batch).withColumn("source_id", source_id(F.col("file_path"))).persist()
-        try:
-            dated = rows.where(F.col("ingestion_date").isNotNull())
-            valid = dated.where(F.col("reject_reason").isNull())
-            silver = (
-                valid.transform(filter_by_currency)
-                .transform(convert_to_aud)
-                .transform(create_full_name)
-                .select(*SILVER_COLUMNS, "source_id", "file_path")
-            )
-            write_parquet_partitioned(silver, f"{self.out_root}/silver", ("ingestion_date", "source_id"))
-            rejected = dated.where(F.col("reject_reason").isNotNull()).select(
-                "file_path", "reject_reason", "ingestion_date", "source_id"
-            )
-            write_parquet_partitioned(rejected, f"{self.out_root}/quarantine", ("ingestion_date", "source_id"))
-            (
-                rows.where(F.col("ingestion_date").isNull())
-                .select("file_path")
-                .distinct()
-                .withColumn("batch_id", F.lit(batch_id))
-                .write.mode("append")
-                .parquet(f"{self.out_root}/bad_paths")
-            )
-        finally:
-            rows.unpersist()
-
-
-def start_bronze_stream(stream: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start writing `stream` (from `sources.bronze.stream_bronze_csv`) to silver under `out_root`."""
-    writer = stream.writeStream.foreachBatch(BronzeBatchWriter(out_root)).option("checkpointLocation", checkpoint)
+        files = batch.select("file_id", "file_path", "event_time").distinct()
+        load(batch.sparkSession, self.root, file_notices(files, self.bronze_root), batch, self.snapshot, parsed=True)
+
+
+def start_bronze_stream(
+    spark: SparkSession,
+    bronze_root: str,
+    root: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    snapshot: DataFrame | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start loading the CSV files landing under `bronze_root` into the lake at `root`."""
+    stream = stream_bronze_csv(spark, bronze_root, files_per_batch)
+    writer = stream.writeStream.foreachBatch(BronzeBatchLoader(bronze_root, root, snapshot)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

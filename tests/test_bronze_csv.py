@@ -5,13 +5,18 @@ The purchases in these files are made up for the test.
 
 import datetime as dt
 import os
+from urllib.parse import quote_plus
 
 import pytest
 from pyspark.sql import functions as F
 
+from spendlake.functions.keys import path_ingestion_date, relative_path
 from spendlake.operators.parse import parse_lines
-from spendlake.schemas import BRONZE_COLUMNS, PURCHASE_LINES
+from spendlake.plans.load import current_gold, current_silver, load, load_csv_folder
+from spendlake.schemas import BRONZE_COLUMNS, LANDED_FILES, PURCHASE_LINES
 from spendlake.sources.bronze import bad_path_files, read_bronze_csv
+from spendlake.sources.lake import read_quarantine, read_summary
+from spendlake.streaming.bronze import start_bronze_stream
 
 HEADER = "h1,h2,h3,h4,h5,h6,h7,h8"
 BODY = [
@@ -86,36 +91,82 @@ def test_same_rows_as_line_parser(spark, bronze_root):
     )
 
 
-def test_stream_from_folder_equals_batch_read(spark, tmp_path):
-    from spendlake.sources.bronze import stream_bronze_csv
-    from spendlake.streaming.bronze import start_bronze_stream
+def land(root, rel, body):
+    path = root / rel
+    os.makedirs(path.parent, exist_ok=True)
+    path.write_text("\n".join([HEADER, *body]) + "\n", encoding="utf-8")
 
-    root = tmp_path / "bronze"
-    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
 
-    def land(rel, body):
-        path = root / rel
-        os.makedirs(path.parent, exist_ok=True)
-        path.write_text("\n".join([HEADER, *body]) + "\n", encoding="utf-8")
+def layers(spark, lake):
+    """Silver, gold, quarantine and summary, without run times and line numbers."""
+    frames = (
+        current_silver(spark, lake),
+        current_gold(spark, lake),
+        read_quarantine(spark, lake).select("object_key", "reject_reason", "ingestion_date"),
+        read_summary(spark, lake).drop("updated_at"),
+    )
+    return [sorted(map(tuple, df.collect()), key=repr) for df in frames]
+
+
+def test_folder_load_equals_line_table_load(spark, bronze_root, tmp_path):
+    from_files, from_lines = str(tmp_path / "files"), str(tmp_path / "lines")
+    report = load_csv_folder(spark, bronze_root, from_files)
+    assert report.files_loaded == 3
+    assert {r.object_key.removeprefix("datalake/bronze/"): r.status for r in report.skipped(spark).collect()} == {
+        "2024/01/15/g.txt": "not_csv",
+        "2024/01/15/h.CSV": "not_csv",
+        "2024/02/30/e.csv": "bad_path",
+        "misc/f.csv": "bad_path",
+    }
+    at = dt.datetime(2024, 2, 1)
+    notices = [(n, "b", "datalake/bronze/" + quote_plus(rel, safe="/"), "put", at) for n, rel in enumerate(FILES)]
+    lines = [(n, i, t) for n, body in enumerate(FILES.values()) for i, t in enumerate([HEADER, *body], start=1)]
+    load(spark, from_lines, spark.createDataFrame(notices, LANDED_FILES), spark.createDataFrame(lines, PURCHASE_LINES))
+    assert layers(spark, from_files) == layers(spark, from_lines)
+
+
+def test_quarantine_holds_the_rejected_rows_as_text(spark, bronze_root, tmp_path):
+    load_csv_folder(spark, bronze_root, str(tmp_path), through="silver")
+    found = read_quarantine(spark, str(tmp_path)).where("object_key LIKE '%/a.csv'").select("line", "reject_reason").collect()
+    assert {tuple(r) for r in found} == {
+        (BODY[1], "malformed"),
+        (BODY[3], "malformed"),
+        (BODY[4], "malformed"),
+        (BODY[5], "missing_customer_id"),
+        (BODY[7], "malformed"),
+    }
+
 
-    land("2024/01/15/a.csv", BODY)
-    land("misc/f.csv", BODY[:1])
-    q = start_bronze_stream(stream_bronze_csv(spark, str(root), 1), out, checkpoint)
-    q.awaitTermination()
-    land("2024/1/5/b.csv", BODY[:3])
-    land("2024/01/15/x.txt", BODY)
-    q = start_bronze_stream(stream_bronze_csv(spark, str(root), 1), out, checkpoint)
-    q.awaitTermination()
-
-    silver = spark.read.parquet(f"{out}/silver")
-    got = sorted((r.ingestion_date, r.customer_id, r.amount_aud) for r in silver.collect())
-    assert got == [
-        (dt.date(2024, 1, 5), 1, 15.0),
-        (dt.date(2024, 1, 5), 11, -7.5),
-        (dt.date(2024, 1, 15), 1, 15.0),
-        (dt.date(2024, 1, 15), 11, -7.5),
-        (dt.date(2024, 1, 15), 14, 21.0),
-        (dt.date(2024, 1, 15), 19, 1500.0),
-    ]
-    bad = [r.file_path for r in spark.read.parquet(f"{out}/bad_paths").collect()]
-    assert len(bad) == 1 and bad[0].endswith("misc/f.csv")
+def test_a_rewritten_file_replaces_its_rows(spark, tmp_path):
+    bronze, lake = tmp_path / "bronze", str(tmp_path / "lake")
+    land(bronze, "2024/01/15/a.csv", BODY[:1])
+    land(bronze, "2024/01/16/b.csv", BODY[:1])
+    load_csv_folder(spark, str(bronze), lake)
+    assert load_csv_folder(spark, str(bronze), lake).files_loaded == 0
+    land(bronze, "2024/01/15/a.csv", [BODY[0].replace("10.00", "4.00")])
+    os.utime(bronze / "2024/01/15/a.csv", (4e9, 4e9))
+    assert load_csv_folder(spark, str(bronze), lake).files_loaded == 1
+    assert [float(r.total_spent_aud) for r in read_summary(spark, lake).collect()] == [21.0]
+
+
+def test_stream_builds_the_same_lake_as_a_batch_load(spark, tmp_path):
+    bronze = tmp_path / "bronze"
+    streamed, loaded, checkpoint = (str(tmp_path / name) for name in ("streamed", "loaded", "checkpoint"))
+    land(bronze, "2024/01/15/a.csv", BODY)
+    land(bronze, "misc/f.csv", BODY[:1])
+    start_bronze_stream(spark, str(bronze), streamed, checkpoint, 1).awaitTermination()
+    land(bronze, "2024/1/5/b.csv", BODY[:3])
+    land(bronze, "2024/01/15/x.txt", BODY)
+    start_bronze_stream(spark, str(bronze), streamed, checkpoint, 1).awaitTermination()
+    load_csv_folder(spark, str(bronze), loaded)
+    assert layers(spark, streamed) == layers(spark, loaded)
+    assert current_silver(spark, streamed).count() == 6
+    bad = spark.read.parquet(f"{streamed}/reports/*/versions").where("status = 'bad_path'")
+    assert [r.object_key for r in bad.collect()] == ["datalake/bronze/misc/f.csv"]
+
+
+@pytest.mark.parametrize("root", ["/data/b+c d", "file:///data/b+c d/", "hdfs:///data/b+c d"])
+def test_paths_below_a_root_however_the_store_is_named(spark, root):
+    path = "file:///data/b+c%20d/2024/1/5/x%20y.csv" if root.startswith("file") else "hdfs://host:8020/data/b+c%20d/2024/1/5/x%20y.csv"
+    found = spark.range(1).select(relative_path(F.lit(path), root), path_ingestion_date(F.lit(path), root)).first()
+    assert tuple(found) == ("2024/1/5/x y.csv", dt.date(2024, 1, 5))
