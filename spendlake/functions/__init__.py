@@ -1,41 +1 @@
-"""Reusable column expressions: key decoding, field typing, names and money."""
-
-from spendlake.functions.dates import real_date
-from spendlake.functions.fields import (
-    DEFAULT_RATE,
-    exact_aud,
-    exact_double_sum,
-    field,
-    full_name,
-    parse_amount,
-    parse_date,
-    parse_int32,
-    split_fields,
-    to_cents,
-)
-from spendlake.functions.keys import (
-    DEFAULT_BRONZE_PREFIX,
-    decode_key,
-    is_csv_key,
-    key_ingestion_date,
-    path_ingestion_date,
-)
-
-__all__ = [
-    "DEFAULT_BRONZE_PREFIX",
-    "decode_key",
-    "DEFAULT_RATE",
-    "exact_aud",
-    "exact_double_sum",
-    "field",
-    "full_name",
-    "is_csv_key",
-    "key_ingestion_date",
-    "parse_amount",
-    "parse_date",
-    "parse_int32",
-    "path_ingestion_date",
-    "real_date",
-    "split_fields",
-    "to_cents",
-]
+"""Column expressions: key decoding, field typing, names and money."""

@@ -9,7 +9,6 @@ flagged. Everything here is a built-in expression, so parsing stays in the JVM.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendlake.functions.dates import real_date
 
 # One field after its separating comma: a double-quoted run, or a run without
 # commas. The line is matched with a comma in front, so every match consumes its
@@ -41,12 +40,6 @@ def parse_int32(text: Column) -> Column:
     return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
-def parse_date(text: Column) -> Column:
-    """year-month-day, month and day of one or two digits, a real date; else NULL."""
-    parts = [F.regexp_extract(text, DATE_PATTERN, i).cast("int") for i in (1, 2, 3)]
-    return F.when(text.rlike(DATE_PATTERN), real_date(*parts))
-
-
 def parse_amount(text: Column) -> Column:
     """Decimal or exponent notation, or NaN, as a double; else NULL."""
     return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("double"))

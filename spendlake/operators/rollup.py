@@ -30,11 +30,6 @@ def summarize_customers(silver: DataFrame) -> DataFrame:
     return with_date_parts(rolled).select(*GOLD_COLUMNS, "ingestion_date")
 
 
-def gold_columns(gold: DataFrame) -> DataFrame:
-    """Gold in its published column order (drops the helper `ingestion_date`)."""
-    return gold.select(*GOLD_COLUMNS)
-
-
 def with_gold_day(gold: DataFrame) -> DataFrame:
     """Add `ingestion_date` rebuilt from gold's year, month and day columns."""
     if "ingestion_date" in gold.columns:

@@ -32,7 +32,6 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +63,7 @@ from spendlake.sources.lake import (
     LakePaths,
     latest_version,
     read_gold,
+    read_if_present,
     read_manifest,
     read_silver,
     read_summary,
@@ -204,11 +204,8 @@ def recompute_customers(
 
 def _journaled_days(spark: SparkSession, journal: str) -> set:
     """Ingestion days recorded by every attempt since the last published load."""
-    try:
-        days = spark.read.schema("ingestion_date date").parquet(f"{journal}/*/days")
-    except AnalysisException:
-        return set()
-    return {r.ingestion_date for r in days.collect()}
+    days = read_if_present(spark, "ingestion_date date", f"{journal}/*/days")
+    return {r.ingestion_date for r in days.collect()} if days is not None else set()
 
 
 def load(

@@ -131,16 +131,19 @@ class LakePaths:
         return f"{self.root}/staging"
 
 
-def _read_or_none(spark: SparkSession, schema: StructType, path: str):
+def read_if_present(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def latest_version(spark: SparkSession, root: str) -> Row | None:
     """The newest published version's log row, or None for an empty lake."""
-    log = _read_or_none(spark, LOG, LakePaths(root).log)
+    log = read_if_present(spark, LOG, LakePaths(root).log)
     if log is None:
         return None
     rows = log.orderBy(F.col("version").desc()).limit(1).collect()
@@ -218,7 +221,7 @@ def read_silver(
     Columns: the eleven silver columns plus source_file_id and line_no.
     """
     manifest = manifest if manifest is not None else read_manifest(spark, root)
-    stored = _read_or_none(spark, SILVER_STORED, LakePaths(root).silver)
+    stored = read_if_present(spark, SILVER_STORED, LakePaths(root).silver)
     if stored is None:
         stored = spark.createDataFrame([], SILVER_STORED)
     return _current(_on_days(stored, days), manifest, days)
@@ -229,7 +232,7 @@ def read_quarantine(
 ) -> DataFrame:
     """Rejected lines of the current versions, with key, raw text and reason."""
     manifest = manifest if manifest is not None else read_manifest(spark, root)
-    stored = _read_or_none(spark, QUARANTINE_STORED, LakePaths(root).quarantine)
+    stored = read_if_present(spark, QUARANTINE_STORED, LakePaths(root).quarantine)
     if stored is None:
         stored = spark.createDataFrame([], QUARANTINE_STORED)
     return _current(_on_days(stored, days), manifest, days)
@@ -238,7 +241,7 @@ def read_quarantine(
 def read_outcomes(spark: SparkSession, root: str, manifest: DataFrame | None = None) -> DataFrame:
     """Per-version row counts by outcome, for the current versions."""
     manifest = manifest if manifest is not None else read_manifest(spark, root)
-    stored = _read_or_none(spark, OUTCOMES_STORED, LakePaths(root).outcomes)
+    stored = read_if_present(spark, OUTCOMES_STORED, LakePaths(root).outcomes)
     if stored is None:
         stored = spark.createDataFrame([], OUTCOMES_STORED)
     return _current(stored, manifest)
@@ -249,7 +252,7 @@ def read_gold(spark: SparkSession, root: str, days=None) -> DataFrame:
 
     A day filter becomes a partition filter on year, month and day.
     """
-    stored = _read_or_none(spark, GOLD, LakePaths(root).gold)
+    stored = read_if_present(spark, GOLD, LakePaths(root).gold)
     if stored is None:
         stored = spark.createDataFrame([], GOLD)
     day = F.make_date("year", "month", "day")

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from reference import plan_text
 
-from spendlake.plans import files, spend, staging, summary
+from spendlake.plans import files, jobs, spend, staging, summary
 from spendlake.plans.load import load_folder
+from spendlake.schemas import STAGING
 from spendlake.sources.lake import read_gold, read_silver
 
 ALL = [
@@ -95,3 +96,12 @@ def test_merge_reads_the_bucketed_summary_in_place(spark, small_tables, scratch)
         line for line in plan.splitlines() if "Exchange hashpartitioning(customer_id" in line and ", 16)" in line
     ]
     assert len(into_buckets) == 1  # only the delta is shuffled to match the buckets
+
+
+def test_one_gold_day_goes_to_the_staging_table(spark, scratch, small_tables, monkeypatch):
+    load_folder(spark, small_tables, scratch, through="gold")
+    day = read_gold(spark, scratch).agg({"ingestion_date": "max"}).first()[0]
+    sent = []
+    monkeypatch.setattr(jobs, "write_table", lambda df, url, table, mode, properties: sent.append((df.count(), df.columns, table, mode)))
+    jobs.stage_gold_day(spark, scratch, day, "jdbc:none", "staging", "append")
+    assert sent == [(read_gold(spark, scratch, [day]).count(), STAGING.fieldNames(), "staging", "append")]
