@@ -1,21 +1,26 @@
 """Removes passages that earlier documents already hold, in runs of lines.
 
-Each text is cut into chunks of lines whose borders depend on the lines alone:
-a line of some length stands by itself, and shorter lines (lists, menus, code)
-end a chunk where a rolling hash over the last lines' hashes says so. The same
-passage is therefore cut alike wherever it stands. Chunks are then grouped by
-their bytes over the whole corpus. A chunk counts as repeated in every document
-but the one with the lowest id, and runs of neighbouring repeated chunks with
-more than `min_words` words go.
-
-A chunk that occurs only within one document stays, and so does a short
-repeated line by itself. Null texts stay null; a text that is wholly repeated
-becomes empty. Rows that share an id are one document, so none of them loses
-text to another. Rows without an id come after all others. An empty table gives
-an empty result. Other columns pass through untouched, whatever their names.
-
-Everything runs as built-in column functions. A very common chunk is counted in
-every task before its counts are shuffled; only its position moves after that.
+A line is repeated if it stands in a short passage that an earlier document also
+holds: as few neighbouring lines as have PASSAGE_WORDS words together. A line of
+that length is such a passage by itself; shorter ones (headings, lists, menus,
+code) count with the lines before or after them. Every passage of a text is
+looked up, from each line onwards and back from each line, so what two documents
+share is found from its first line to its last, whatever surrounds it. Runs of
+neighbouring repeated lines with more than `min_words` words go.
+
+Empty lines do not part a passage, and go with the line they follow.
+
+A passage counts as repeated in every document but the one with the lowest id.
+One that occurs only within one document stays, and so does a short repeated
+line by itself. Null texts stay null; a text that is wholly repeated becomes
+empty. Rows that share an id are one document, so none of them loses text to
+another. Rows without an id come after all others. An empty table gives an empty
+result. Other columns pass through untouched, whatever their names.
+
+Everything runs as built-in column functions. Passages are compared by 128-bit
+digests, and only digests and positions are shuffled to find them. A very common
+passage is counted in every task before its counts are shuffled; only its
+position moves after that.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,75 +31,79 @@ from spendlake.llm.common import let, read_documents, row_key
 
 # Repeated runs must have more words than this to go.
 MIN_WORDS = 50
-# Lines with so many words are chunks of their own.
-SOLO_WORDS = 8
-# One in so many short lines ends a chunk.
-SHORT_LINES = 4
+# Passages that are looked up have at least so many words.
+PASSAGE_WORDS = 8
 
 
-def line_chunks(text: Column) -> Column:
-    """Chunks of a text in order: first line, number of lines, words, and the lines joined."""
+def line_passages(text: Column, least: int) -> Column:
+    """The shortest passages of whole lines with `least` words: start and stop line, and a digest."""
 
     def of_lines(lines):
-        # Blanks stand for words here: only the order of magnitude matters.
-        facts = F.transform(
-            lines,
-            lambda line: F.struct(
-                F.xxhash64(line).alias("h"),
-                (F.length(line) - F.length(F.replace(line, F.lit(" "))) + F.sign(F.length(line)).cast("int")).alias("words"),
-            ),
-        )
-        return let(facts, lambda f: of_facts(lines, f))
-
-    def of_facts(lines, facts):
-        def ends(i):
-            rolled = F.xxhash64(F.get(facts, i - 1).h, F.get(facts, i).h)
-            following = F.get(facts, i + 1).words
-            return following.isNull() | (following > 0) & (  # empty lines stay with what they follow
-                (F.get(facts, i).words >= SOLO_WORDS)
-                | (following >= SOLO_WORDS)
-                | (F.pmod(rolled, F.lit(SHORT_LINES)) == 0)
+        # No passage needs more than `least` words of a line, so counting ends there.
+        words = lambda line: F.size(F.filter(F.split(line, " +", least + 2), lambda w: w != ""))
+        facts = F.transform(lines, lambda line, at: F.struct(at.alias("at"), line.alias("line"), words(line).alias("words")))
+        return let(F.filter(facts, lambda f: f.words > 0), lambda f: of_filled(f, F.size(lines)))
+
+    def of_filled(filled, end):
+        def reach(around):
+            """How many of these lines it takes to have enough words, and the words."""
+            none = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words"))
+            add = lambda so_far, f: F.struct((so_far.lines + 1).alias("lines"), (so_far.words + f.words).alias("words"))
+            return F.aggregate(around, none, lambda so_far, f: F.when(so_far.words >= least, so_far).otherwise(add(so_far, f)))
+
+        def passage(first, lines):
+            return F.struct(
+                F.get(filled, first).at.alias("start"),
+                F.coalesce(F.get(filled, first + lines).at, end).alias("stop"),
+                F.unhex(F.md5(F.array_join(F.slice(filled, first + 1, lines).line, "\n"))).alias("digest"),
             )
 
-        last = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), ends)
-        return let(last, lambda e: F.transform(e, lambda stop, k: chunk(lines, facts, F.coalesce(F.get(e, k - 1) + 1, F.lit(0)), stop)))
+        def onwards(i):
+            return let(reach(F.slice(filled, i + 1, least)), lambda r: F.when(r.words >= least, passage(i, r.lines)))
 
-    def chunk(lines, facts, start, stop):
-        size = stop - start + 1
-        return F.struct(
-            start.alias("start"),
-            size.alias("lines"),
-            F.aggregate(F.slice(facts, start + 1, size), F.lit(0), lambda n, f: n + f.words).alias("words"),
-            F.rtrim(F.array_join(F.slice(lines, start + 1, size), "\n"), F.lit("\n")).alias("text"),
-        )
+        def back(f, i):
+            before = F.reverse(F.slice(filled, F.greatest(i + 2 - least, F.lit(1)), F.least(i + 1, F.lit(least))))
+            # Without its last line too short: the passage is also found onwards from its first line.
+            new = lambda r: (r.words >= least) & (r.words - f.words >= least)
+            return let(reach(before), lambda r: F.when(new(r), passage(i + 1 - r.lines, r.lines)))
+
+        def around(f, i):
+            return F.when(f.words >= least, F.array(passage(i, F.lit(1)))).otherwise(F.array(onwards(i), back(f, i)))
+
+        return F.filter(F.flatten(F.transform(filled, around)), lambda p: p.isNotNull())
 
     return let(F.split(text, "\n", -1), of_lines)
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(key, runs): the runs of lines to remove from each document that has any, in order."""
-    rows = docs.where(F.col(text_col) != "").select(row_key(id_col, text_col).alias("key"), line_chunks(F.col(text_col)).alias("chunks"))
-    chunks = rows.select("key", F.inline("chunks")).where("words > 0")
-    # Grouping by the text itself compares the chunks' bytes; a hash that two texts share removes neither.
-    held = chunks.groupBy("text").agg(F.min("key.id").alias("low"), F.max("key.id").alias("high"), F.max(F.col("key.id").isNull()).alias("unnamed"))
-    spread = F.col("low").isNotNull() & ((F.col("low") != F.col("high")) | F.col("unnamed"))
-    repeated = (
-        held.groupBy(F.xxhash64("text").alias("h"))
-        .agg(F.count("*").alias("texts"), F.min(F.when(spread, F.col("low"))).alias("low"))
-        .where("texts = 1 AND low IS NOT NULL")
-    )
-    places = chunks.select("key", "start", "lines", "words", F.xxhash64("text").alias("h"))
-    found = places.join(repeated, "h").where(F.col("key.id").isNull() | (F.col("key.id") > F.col("low")))
-    found = found.select("key", "start", "lines", "words").distinct()
-    earlier = Window.partitionBy("key").orderBy("start")
-    ahead = F.sum("lines").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    """(key, runs): the runs of repeated lines of each document that has any, in order."""
+    # Short enough to cover every line of a shared run with more than `min_words` words.
+    least = min(PASSAGE_WORDS, (min_words + 3) // 2)
+    rows = docs.where(F.col(text_col) != "").select(row_key(id_col, text_col).alias("key"), line_passages(F.col(text_col), least).alias("passages"))
+    places = rows.select("key", F.inline("passages"))
+    held = places.groupBy("digest").agg(F.min("key.id").alias("low"), F.max("key.id").alias("high"), F.max(F.col("key.id").isNull()).alias("unnamed"))
+    repeated = held.where("low IS NOT NULL AND (low != high OR unnamed)").select("digest", "low")
+    found = places.join(repeated, "digest").where(F.col("key.id").isNull() | (F.col("key.id") > F.col("low")))
+    found = found.select("key", "start", "stop").distinct()
+    in_order = Window.partitionBy("key").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (
-        found.withColumn("run", F.col("start") - F.coalesce(ahead, F.lit(0)))  # the same for neighbours
+        found.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("key", "run")
-        .agg(F.min("start").alias("start"), F.sum("lines").cast("int").alias("lines"), F.sum("words").alias("words"))
-        .where(F.col("words") > min_words)
+        .agg(F.min("start").alias("start"), (F.max("stop") - F.min("start")).alias("lines"))
     )
-    return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "lines", "words"))).alias("runs"))
+    return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "lines"))).alias("runs"))
+
+
+def long_runs(text: Column, runs: Column, min_words: int) -> Column:
+    """The runs with more than `min_words` words, and their words."""
+
+    def counted(lines):
+        words = lambda r: F.size(F.filter(F.split(F.array_join(F.slice(lines, r.start + 1, r.lines), "\n"), " +"), lambda w: w != ""))
+        return F.filter(F.transform(runs, lambda r: F.struct(r.start.alias("start"), r.lines.alias("lines"), words(r).alias("words"))), lambda r: r.words > min_words)
+
+    return F.when(runs.isNotNull(), let(F.split(text, "\n", -1), counted))
 
 
 def without_runs(text: Column, runs: Column) -> Column:
@@ -114,7 +123,8 @@ def without_runs(text: Column, runs: Column) -> Column:
 def marked(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
     """(row, runs): every row of `docs` with the runs to remove, or null."""
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
-    return rows.join(repeated_runs(docs, min_words, id_col, text_col), "key", "left").select("row", "runs")
+    rows = rows.join(repeated_runs(docs, min_words, id_col, text_col), "key", "left")
+    return rows.select("row", long_runs(F.col("row")[text_col], F.col("runs"), min_words).alias("runs"))
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

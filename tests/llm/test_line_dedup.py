@@ -67,3 +67,17 @@ def test_odd_rows(spark, odd_documents, no_documents, passages):
     assert drop_repeated_passages(no_documents).count() == 0
     docs = [(None, passages[1]), (1, passages[1]), (2, f"\n\n{passages[1]}\n\n")]
     assert texts(drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))) == {None: "", 1: passages[1], 2: "\n"}
+
+
+def after_cutting(spark, first, second):
+    """What is left of the second text."""
+    return texts(drop_repeated_passages(spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")))[2]
+
+
+def test_paragraphs_before_differing_headings_go(spark):
+    rng = random.Random(4)
+    shared = [prose(rng, 100) for _ in range(12)]
+    text = lambda: "\n\n".join(part for paragraph in shared for part in (paragraph, prose(rng, 2)))
+    left = after_cutting(spark, text(), text())
+    assert not any(paragraph in left for paragraph in shared)
+    assert len(left.split()) == 24
