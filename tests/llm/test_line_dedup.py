@@ -81,3 +81,15 @@ def test_paragraphs_before_differing_headings_go(spark):
     left = after_cutting(spark, text(), text())
     assert not any(paragraph in left for paragraph in shared)
     assert len(left.split()) == 24
+
+
+def test_passages_of_short_lines_go_whole(spark):
+    rng = random.Random(5)
+    around = lambda: "\n".join(prose(rng, 5) for _ in range(6))
+    docs, expected = [], {}
+    for n, words in enumerate([1, 5, 7] * 20):
+        shared = "\n".join(prose(rng, words) for _ in range(50 // words + 1))
+        before, after = around(), around()
+        docs += [(n, f"{around()}\n{shared}\n{around()}"), (100 + n, f"{before}\n{shared}\n{after}")]
+        expected |= {n: docs[-2][1], 100 + n: f"{before}\n{after}"}
+    assert texts(drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))) == expected
