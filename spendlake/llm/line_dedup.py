@@ -8,7 +8,8 @@ looked up, from each line onwards and back from each line, so what two documents
 share is found from its first line to its last, whatever surrounds it. Runs of
 neighbouring repeated lines with more than `min_words` words go.
 
-Empty lines do not part a passage, and go with the line they follow.
+Words are runs of characters other than white space. Blank lines have none: they
+do not part a passage, and go with the line they follow.
 
 A passage counts as repeated in every document but the one with the lowest id.
 One that occurs only within one document stays, and so does a short repeated
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spendlake.llm.common import let, read_documents, row_key
+from spendlake.llm.quality_rules import SPACE
 
 # Repeated runs must have more words than this to go.
 MIN_WORDS = 50
@@ -40,7 +42,7 @@ def line_passages(text: Column, least: int) -> Column:
 
     def of_lines(lines):
         # No passage needs more than `least` words of a line, so counting ends there.
-        words = lambda line: F.size(F.filter(F.split(line, " +", least + 2), lambda w: w != ""))
+        words = lambda line: F.size(F.filter(F.split(line, SPACE + "+", least + 2), lambda w: w != ""))
         facts = F.transform(lines, lambda line, at: F.struct(at.alias("at"), line.alias("line"), words(line).alias("words")))
         return let(F.filter(facts, lambda f: f.words > 0), lambda f: of_filled(f, F.size(lines)))
 
@@ -100,7 +102,7 @@ def long_runs(text: Column, runs: Column, min_words: int) -> Column:
     """The runs with more than `min_words` words, and their words."""
 
     def counted(lines):
-        words = lambda r: F.size(F.filter(F.split(F.array_join(F.slice(lines, r.start + 1, r.lines), "\n"), " +"), lambda w: w != ""))
+        words = lambda r: F.size(F.filter(F.split(F.array_join(F.slice(lines, r.start + 1, r.lines), "\n"), SPACE + "+"), lambda w: w != ""))
         return F.filter(F.transform(runs, lambda r: F.struct(r.start.alias("start"), r.lines.alias("lines"), words(r).alias("words"))), lambda r: r.words > min_words)
 
     return F.when(runs.isNotNull(), let(F.split(text, "\n", -1), counted))

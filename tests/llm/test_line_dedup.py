@@ -93,3 +93,9 @@ def test_passages_of_short_lines_go_whole(spark):
         docs += [(n, f"{around()}\n{shared}\n{around()}"), (100 + n, f"{before}\n{shared}\n{after}")]
         expected |= {n: docs[-2][1], 100 + n: f"{before}\n{after}"}
     assert texts(drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))) == expected
+
+
+def test_words_may_be_parted_by_tabs(spark):
+    rng = random.Random(6)
+    table = "\n".join(prose(rng, 8).replace(" ", "\t") for _ in range(10))
+    assert after_cutting(spark, f"{prose(rng, 9)}\n{table}", f"one\n{table}\ntwo") == "one\ntwo"
