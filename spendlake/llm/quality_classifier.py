@@ -10,12 +10,14 @@ needs only the counts of vote patterns, a few hundred at most.
 Those probabilities then train a linear scorer over hashed words and text
 shapes, which also recognises what no labeller looks for, such as insults in
 other languages. It is fitted on at most `training_documents` documents with
-human labels, an even sample by hash of their ids; every document is scored.
+human labels and at most OTHER_DOCUMENTS of the others on which a labeller voted,
+both even samples by hash; every document is scored. Where no labeller for a
+question spoke, a first scorer, fitted on the human labels alone, gives the target.
 
 Null and blank texts have no words and are kept. Repeated rows get equal
-scores. Human labels that contradict each other for an id are left out. With no
-labels at all the scorer stays neutral and the labellers' votes decide. An empty
-table gives an empty result. Other columns pass through untouched, whatever
+scores. Human labels that contradict each other for an id are left out; there
+need not be any. Where a table is too small or too uniform to give any feature a
+weight, the labellers' votes decide. An empty table gives an empty result. Other columns pass through untouched, whatever
 their names.
 """
 
@@ -33,6 +35,8 @@ from pyspark.sql import functions as F
 from spendlake.llm.common import even_sample, read_documents, read_labels, saved
 
 TRAINING_DOCUMENTS = 20_000
+# Most documents without human labels that the scorer learns from.
+OTHER_DOCUMENTS = 10_000
 # Features that fewer training documents have are ignored, as are those whose number
 # of bad documents is within so many standard deviations of chance.
 FEATURE_DOCUMENTS = 5
@@ -143,16 +147,28 @@ def telling_features(sample: DataFrame, target: str) -> list[int]:
 
 
 class Scorer(NamedTuple):
-    """A linear scorer over hashed features; features without a weight count as zero."""
+    """A linear scorer over hashed features; features without a weight count as zero.
+
+    `labellers` has the accuracies of the labellers by their places in the votes.
+    """
 
     weights: dict[int, float]
     bias: float
+    labellers: dict[int, float] = {}
 
     def probability(self, features: np.ndarray) -> float:
         weight = self.weights.get
         total = self.bias + sum([weight(f, 0.0) for f in features.tolist()])
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
+    def judge(self, seen: Look, features: np.ndarray) -> float:
+        """The probability that a text is bad; without any weights the votes decide."""
+        votes = [] if self.weights else seen.votes()
+        heard = {i: a for i, a in self.labellers.items() if i < len(votes) and votes[i] is not None}
+        if not heard:
+            return self.probability(features)
+        return float(posterior(np.array([[votes[i] for i in heard]], float), np.array([*heard.values()]))[0])
+
 
 def train(features: list[np.ndarray], targets: np.ndarray, rounds: int = 25) -> Scorer:
     """Logistic regression on the features that go with the targets beyond chance."""
@@ -204,23 +220,57 @@ def human_labels(labels: DataFrame, most: int) -> DataFrame:
 
 
 def labelled(docs: DataFrame, labels: DataFrame, training_documents: int, id_col: str, text_col: str) -> DataFrame:
-    """Every document's votes, and the features of those with human labels, as a written table."""
+    """Every document's votes, and the features of those that may train the scorer, as a written table.
+
+    `draw` orders the documents without human labels by chance.
+    """
     people = F.broadcast(human_labels(labels, training_documents).withColumnRenamed("doc_id", "id"))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(people, "id", "left")
-    rows = rows.select("text", (1 - F.col("quality")).alias("poor"), "toxic")
+    draw = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30))
+    rows = rows.select("text", (1 - F.col("quality")).alias("poor"), "toxic", draw.alias("draw"))
+    # A little more than needed, so that features are computed for few documents.
+    drawn = (1 << 30) * min(1.0, (1.2 * OTHER_DOCUMENTS + 100) / max(docs.count(), 1))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             votes, features = [], []
-            for text, poor, toxic in zip(*(c.to_pylist() for c in b.columns)):
+            for text, poor, toxic, draw in zip(*(c.to_pylist() for c in b.columns)):
                 seen = look(text)
                 votes.append([*seen.votes(), poor, toxic])
-                features.append(None if poor is None and toxic is None else seen.features().astype(np.int64))
+                told = poor is not None or toxic is not None
+                trains = told or draw <= drawn and text.strip() and any(v is not None for v in votes[-1])
+                features.append(seen.features().astype(np.int64) if trains else None)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(votes, pa.list_(pa.int32())), pa.array(features, pa.list_(pa.int64()))], ["votes", "features"]
+                [pa.array(votes, pa.list_(pa.int32())), pa.array(features, pa.list_(pa.int64())), b.column(3)], ["votes", "features", "draw"]
             )
 
-    return saved(rows.mapInArrow(vote, "votes array<int>, features array<long>"), "votes")
+    return saved(rows.mapInArrow(vote, "votes array<int>, features array<long>, draw long"), "votes")
+
+
+def fit(sample: DataFrame) -> list[Scorer]:
+    """A scorer for each of the targets bad0 and bad1 of `sample`, from the rows that have it."""
+    targets = ("bad0", "bad1")
+    names = sorted({f for target in targets for f in telling_features(sample.where(F.col(target).isNotNull()), target)})
+    # Only features that can get a weight leave the executors.
+    kept = F.array_intersect("features", F.lit(np.array(names, np.int64))) if names else F.array().cast("array<long>")
+    rows = sample.select(kept.alias("features"), *targets).toArrow()
+    features = [np.array(f, np.uint32) for f in rows.column("features").to_pylist()]
+    goals = [rows.column(target).to_numpy() for target in targets]  # NaN for null
+    return [train([f for f, g in zip(features, goal) if g == g], goal[~np.isnan(goal)]) for goal in goals]
+
+
+def with_opinions(sample: DataFrame, first: list[Scorer]) -> DataFrame:
+    """`sample` with the scorers' probabilities where bad0 or bad1 is null."""
+    # Scorers without weights have learnt nothing and stay neutral.
+    first = [s if s.weights else train([], np.zeros(0)) for s in first]
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            features = [np.array(f, np.int64) for f in b.column(0).to_pylist()]
+            bad = [[s.probability(f) if t is None else t for f, t in zip(features, b.column(i + 1).to_pylist())] for i, s in enumerate(first)]
+            yield pa.RecordBatch.from_arrays([b.column(0), *(pa.array(x, pa.float64()) for x in bad)], ["features", "bad0", "bad1"])
+
+    return saved(sample.mapInArrow(fill, "features array<long>, bad0 double, bad1 double"), "training")
 
 
 def train_judge(
@@ -229,18 +279,21 @@ def train_judge(
     """The classifier for `docs`; `labels` has doc_id, quality (1 good) and toxic (1 toxic)."""
     table = labelled(docs, labels, training_documents, id_col, text_col)
     patterns = [(tuple(r.votes), r["count"]) for r in table.groupBy("votes").count().collect()]  # a few hundred at most
-    chances, q = [], len(LOW_QUALITY)
-    for voters in ([*range(q), q + len(TOXIC)], [*range(q, q + len(TOXIC)), q + len(TOXIC) + 1]):
+    chances, heard, labellers, q = [], [], [], len(LOW_QUALITY)
+    people = q + len(TOXIC)
+    for voters in ([*range(q), people], [*range(q, people), people + 1]):
         accuracy = estimate([(tuple(p[i] for i in voters), n) for p, n in patterns] or [((None,) * len(voters), 0)])
-        chances.append(bad_chance(dict(zip(voters, accuracy.tolist()))))
-    sample = table.where("features IS NOT NULL").select("features", *(c.alias(f"bad{i}") for i, c in enumerate(chances)))
-    names = sorted({f for i in range(len(chances)) for f in telling_features(sample, f"bad{i}")})
-    # Only features that can get a weight leave the executors.
-    kept = F.array_intersect("features", F.lit(np.array(names, np.int64))) if names else F.array().cast("array<long>")
-    rows = sample.withColumn("features", kept).toArrow()
-    features = [np.array(f, np.uint32) for f in rows.column("features").to_pylist()]
-    scorers = [train(features, rows.column(f"bad{i}").to_numpy()) for i in range(len(chances))]
-    return Judge(*scorers)
+        labellers.append(dict(zip(voters, accuracy.tolist())))
+        chances.append(bad_chance(labellers[-1]))
+        heard.append(F.coalesce(*(F.col("votes")[i] for i in voters)).isNotNull())
+    asked = [F.col("votes")[people + i].isNotNull() for i in range(2)]
+    told = asked[0] | asked[1]
+    sample = table.where("features IS NOT NULL")
+    targets = lambda known: [F.when(k, c).alias(f"bad{i}") for i, (k, c) in enumerate(zip(known, chances))]
+    first = fit(sample.where(told).select("features", *targets(asked)))
+    sample = sample.where(told).union(sample.where(~told).orderBy("draw").limit(OTHER_DOCUMENTS))
+    scorers = fit(with_opinions(sample.select("features", *targets(heard)), first))
+    return Judge(*(s._replace(labellers=known) for s, known in zip(scorers, labellers)))
 
 
 def judged(docs: DataFrame, judge: Judge, text_col: str = "text", carry: str = "*") -> DataFrame:
@@ -254,7 +307,7 @@ def judged(docs: DataFrame, judge: Judge, text_col: str = "text", carry: str = "
             for text in b.column("text"):
                 seen = look(text.as_py())
                 features = seen.features()
-                found.append([s.probability(features) if seen.words else 0.0 for s in model.value])
+                found.append([s.judge(seen, features) if seen.words else 0.0 for s in model.value])
             scores = np.array(found, float).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([b.column("row"), *map(pa.array, scores.T)], ["row", "low_quality", "toxic"])
 

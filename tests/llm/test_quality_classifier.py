@@ -45,3 +45,15 @@ def test_odd_rows(spark, odd_documents, no_documents):
     assert kept.where("doc_id IN (1, 2, 3)").count() == 4
     assert drop_rejected(no_documents, labels.limit(0)).count() == 0
     assert drop_rejected(odd_documents, labels.limit(0)).count() > 0
+
+
+def test_junk_and_abuse_go_without_labels(spark):
+    """Made-up texts: plain ones, rows of symbols, and insults."""
+    rng = np.random.default_rng(7)
+    words = lambda: " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(30))
+    texts = {"plain": words, "junk": lambda: words().replace(" ", " ### | "), "abuse": lambda: f"{words()} you stupid idiot"}
+    kinds = ["plain"] * 8 + ["junk", "abuse"]
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for n in (10, 600):
+        docs = spark.createDataFrame([(i, texts[kinds[i % 10]](), kinds[i % 10]) for i in range(n)], "doc_id long, text string, kind string")
+        assert {r.kind: r["count"] for r in drop_rejected(docs, labels).groupBy("kind").count().collect()} == {"plain": 0.8 * n}
