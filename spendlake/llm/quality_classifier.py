@@ -14,7 +14,7 @@ human labels and at most OTHER_DOCUMENTS of the others on which a labeller voted
 both even samples by hash; every document is scored. Where no labeller for a
 question spoke, a first scorer, fitted on the human labels alone, gives the target.
 
-Null and blank texts have no words and are kept. Repeated rows get equal
+Null and blank texts are kept; texts of digits and symbols alone are scored. Repeated rows get equal
 scores. Human labels that contradict each other for an id are left out; there
 need not be any. Where a table is too small or too uniform to give any feature a
 weight, the labellers' votes decide. An empty table gives an empty result. Other columns pass through untouched, whatever
@@ -304,10 +304,10 @@ def judged(docs: DataFrame, judge: Judge, text_col: str = "text", carry: str = "
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = []
-            for text in b.column("text"):
-                seen = look(text.as_py())
+            for text in b.column("text").to_pylist():
+                seen, filled = look(text), text.strip()
                 features = seen.features()
-                found.append([s.judge(seen, features) if seen.words else 0.0 for s in model.value])
+                found.append([s.judge(seen, features) if filled else 0.0 for s in model.value])
             scores = np.array(found, float).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([b.column("row"), *map(pa.array, scores.T)], ["row", "low_quality", "toxic"])
 

@@ -57,3 +57,10 @@ def test_junk_and_abuse_go_without_labels(spark):
     for n in (10, 600):
         docs = spark.createDataFrame([(i, texts[kinds[i % 10]](), kinds[i % 10]) for i in range(n)], "doc_id long, text string, kind string")
         assert {r.kind: r["count"] for r in drop_rejected(docs, labels).groupBy("kind").count().collect()} == {"plain": 0.8 * n}
+
+
+def test_texts_without_letters_are_scored(spark):
+    """Made-up rows of symbols and digits."""
+    docs = spark.createDataFrame([(1, "### $$$ | 123 " * 9), (2, " \n"), (3, None), (4, "plain words of a text")], "doc_id long, text string")
+    kept = drop_rejected(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
+    assert {r.doc_id for r in kept.collect()} == {2, 3, 4}
