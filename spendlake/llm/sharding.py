@@ -4,8 +4,9 @@ Documents with the same link value (here: equal texts) are neighbours. Balanced
 label propagation starts from a spread by hash. In each round every link's
 documents are counted per shard, and a document moves towards the shard that
 holds most of its neighbours, as far as the shard's quota leaves room; small
-groups move as a whole. A shard that is full is closed to further moves, so a
-group larger than a shard fills one after another. Large groups go first, and
+groups move as a whole. Documents that leave a shard make room in it, so full
+shards exchange documents in equal numbers. Large groups move to shards with free
+places as long as there are any, so one larger than a shard fills one after another. Large groups go first, and
 small ones find their places in the room that is left.
 
 Propagation moves linked documents only. At the end one distributed sort
@@ -23,6 +24,8 @@ rows share is counted in every task first; its counts, eight numbers at most per
 shard count of eight, are joined back, where adaptive execution splits the rows.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -53,6 +56,21 @@ def _drawn(seed: Column) -> Column:
     return F.pmod(F.xxhash64(seed), F.lit(1 << 20)) / (1 << 20)
 
 
+def admitted(left: list[int], asked: dict[tuple[int, int], int]) -> list[float]:
+    """The share of the documents asking for each shard that it can take.
+
+    `left` has the free places, `asked` the documents by the shards they leave and
+    want. Those that leave make room, as far as they are let in elsewhere.
+    """
+    shares = [1.0] * len(left)
+    for _ in range(1000):
+        for k, free in enumerate(left):
+            wanted = sum(n for (_, target), n in asked.items() if target == k)
+            leaving = sum(n * shares[target] for (source, target), n in asked.items() if source == k)
+            shares[k] = min(shares[k], max(free + leaving, 0) / max(wanted, 1))
+    return shares
+
+
 def propagate(linked: DataFrame, rooms: list[int], whole_groups: bool, rounds: int = ROUNDS) -> DataFrame:
     """(node, link, shard) for the linked documents (node, link), after moving them together.
 
@@ -65,10 +83,12 @@ def propagate(linked: DataFrame, rooms: list[int], whole_groups: bool, rounds: i
     state = linked.select("node", "link", start.cast("int").alias("shard"))
     for turn in range(rounds):
         state = saved(state, "shards")
-        left = [int(FILL * room) - n for room, n in zip(rooms, _counts(state, "shard", len(rooms)))]
+        held_now = _counts(state, "shard", len(rooms))
+        fill = max(FILL, sum(held_now) / max(sum(rooms), 1))
+        left = [ceil(fill * room) - n for room, n in zip(rooms, held_now)]
         open_shards = [k for k, room in enumerate(left) if room > rooms[k] // 100]
-        if not open_shards:
-            break
+        if whole_groups or not open_shards:
+            open_shards = list(range(len(rooms)))
         # Neighbours agree on one order of shards: most documents first, then by hash.
         held = state.groupBy("link", "shard").agg(F.count("*").alias("n"))
         rank = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
@@ -76,11 +96,10 @@ def propagate(linked: DataFrame, rooms: list[int], whole_groups: bool, rounds: i
         here = held.select("link", "shard", rank.alias("here")).join(best, "link")
         moves = here.where("best > here").select("link", "shard", F.col("best.shard").alias("target"), "here.n")
         moves = saved(moves, "moves")
-        asked = {r.target: r.n for r in moves.groupBy("target").agg(F.sum("n").alias("n")).collect()}
+        asked = {(r.shard, r.target): r.n for r in moves.groupBy("shard", "target").agg(F.sum("n").alias("n")).collect()}
         if not asked:
             break
-        shares = [min(1.0, left[k] / asked[k]) if k in asked else 0.0 for k in range(len(rooms))]
-        share = F.get(F.array(*map(F.lit, shares)), F.col("target"))
+        share = F.get(F.array(*map(F.lit, admitted(left, asked))), F.col("target"))
         drawn = _drawn(F.xxhash64("link" if whole_groups else "node", F.lit(turn)))
         state = state.join(moves, ["link", "shard"], "left").select(
             "node", "link", F.when(drawn < share, F.col("target")).otherwise(F.col("shard")).alias("shard")

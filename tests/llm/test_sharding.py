@@ -46,6 +46,16 @@ def test_a_group_larger_than_a_shard_fills_few(spark, share):
     assert sum(len(c) > 1 for c in pairs) <= 0.05 * len(pairs)
 
 
+def test_copies_meet_when_every_text_occurs_twice(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(16_000)], "doc_id long, text string")
+    rows = shard_documents(docs).collect()
+    by_shard(rows)
+    shards = defaultdict(set)
+    for r in rows:
+        shards[r.doc_id // 2].add(r.shard)
+    assert sum(len(s) == 1 for s in shards.values()) > 0.95 * len(shards)
+
+
 def test_odd_rows(odd_documents, no_documents):
     rows = shard_documents(odd_documents, 3).collect()
     assert sum(by_shard(rows, 3)) == odd_documents.count()
