@@ -44,6 +44,8 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidde
 
 # Elements that hold no readable text of the page.
 UNREAD = frozenset("script style template noscript title textarea iframe svg math canvas object select button head".split())
+# All that can stand in a head; any other element ends it.
+IN_HEAD = frozenset("base basefont bgsound head link meta noscript script style template title".split())
 RAW = frozenset("script style title textarea noscript iframe".split())  # markup in them is text
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -111,6 +113,9 @@ def parse(html: str) -> Page:
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
             continue
+        if skipped == ["head"] and not m[1] and tag not in IN_HEAD:
+            skipped.clear()
+            unread = 0
         if m[1]:
             if skipped and tag in skipped:
                 del skipped[len(skipped) - 1 - skipped[::-1].index(tag) :]
@@ -128,6 +133,8 @@ def parse(html: str) -> Page:
             at = end.start() if end else len(html)
             skipped.append(tag)
             unread = len(skipped)
+        elif tag in ("svg", "math") and m[3].endswith("/"):
+            pass  # these two can close themselves
         elif tag in UNREAD:
             skipped.append(tag)
             unread = len(skipped)

@@ -60,6 +60,12 @@ def test_broken_markup():
     assert len(texts("<div>" * 5000 + "deep")) == 1
 
 
+def test_elements_without_end_tags_hide_nothing():
+    texts = lambda html: [t for _, t in parse(html).texts]
+    assert texts('<p>a<svg class="x" /> b<math/> c</p><svg><path/><text>no</text></svg><p>d') == ["a b c", "d"]
+    assert texts("<head><meta charset=utf-8><title>t</title><style>s</style><h1>a</h1><p>b") == ["a", "b"]
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(2)
     table = rng.integers(0, LEVELS, (4000, 5))
