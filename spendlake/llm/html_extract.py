@@ -7,7 +7,9 @@ Boosted trees give each element the odds of being part of the article. They
 learn from pages that say so themselves (article, nav, a class named sidebar).
 Every example is also given with its names blanked, so that pages without such
 names are judged by density and position, and with the looks of another
-element, so that names count for more than looks.
+element, so that names count for more than looks. If no page of the sample names
+its article, the examples come from the pages' structure: the element with most
+text in paragraphs that are not mainly links is the article.
 
 Decoding goes by the hierarchy: an element counts only inside elements that
 count, and those are kept whose odds, together with the best of what they hold,
@@ -216,6 +218,32 @@ def examples(pages: list[Page]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tables), np.concatenate(answers)
 
 
+def structural_examples(pages: list[Page]) -> tuple[np.ndarray, np.ndarray]:
+    """Elements of any pages, and whether they belong to the part with most running text."""
+    tables, answers = [np.zeros((0, len(FEATURES)), np.int64)], [np.zeros(0)]
+    for page in pages:
+        rows = describe(page)
+        # Half of the text or more is links, or a name says that it is something else.
+        aside = (rows[:, FEATURES.index("links")] >= 4) | (rows[:, NAMED[3]] > 0)
+        held = np.zeros(len(rows))
+        for at, text in page.texts:
+            if not aside[at]:
+                held[page.parents[at] if at and page.tags[at] in PARAGRAPHS else at] += len(text)
+        if not held.any():
+            continue
+        top = int(held.argmax())
+        inside, told = np.zeros(len(rows), bool), np.ones(len(rows), bool)
+        for i in range(top, len(rows)):
+            inside[i] = i == top or i > top and inside[page.parents[i]] and not aside[i]
+        above = page.parents[top]
+        while above >= 0:  # what holds the article holds other things too
+            told[above] = False
+            above = page.parents[above]
+        tables.append(rows[told])
+        answers.append(inside[told].astype(float))
+    return np.concatenate(tables), np.concatenate(answers)
+
+
 def main_text(page: Page, odds: np.ndarray) -> str:
     """The texts of the elements that count, an empty line between blocks."""
     worth = odds.copy()
@@ -228,17 +256,22 @@ def main_text(page: Page, odds: np.ndarray) -> str:
 
 
 def train_extractor(pages: DataFrame, training_pages: int = TRAINING_PAGES, html_col: str = "html") -> Trees:
-    """The trees, from pages of the table that name their article."""
+    """The trees, from pages of the table that name their article, or else from the pages' structure."""
     html = pages.where(F.col(html_col).isNotNull()).select(F.col(html_col).alias("html"))
     sample = even_sample(html, "html", training_pages)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            table, answers = examples([parse(h.as_py()) for h in b.column(0)])
-            rows = pa.array(list(table), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([rows, pa.array(answers)], ["features", "answer"])
+    def learned(examples_of):
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                table, answers = examples_of([parse(h.as_py()) for h in b.column(0)])
+                rows = pa.array(list(table), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([rows, pa.array(answers)], ["features", "answer"])
+
+        return sample.mapInArrow(learn, "features array<long>, answer double").toArrow()
 
-    found = sample.mapInArrow(learn, "features array<long>, answer double").toArrow()
+    found = learned(examples)
+    if not found.num_rows:
+        found = learned(structural_examples)
     table = np.array(found.column("features").to_pylist(), np.int64).reshape(-1, len(FEATURES))
     return boost(table, found.column("answer").to_numpy())
 

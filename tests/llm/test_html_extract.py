@@ -60,6 +60,15 @@ def test_broken_markup():
     assert len(texts("<div>" * 5000 + "deep")) == 1
 
 
+@pytest.mark.parametrize("n", [1, 30])
+def test_tables_without_telling_names(spark, n):
+    menu = "".join(f'<li><a href="/{i}">Punkt {i}</a></li>' for i in range(8))
+    html = f"<body><div><ul>{menu}</ul></div><div class=inhalt><h1>A title</h1>" + f"<p>{LONG}</p>" * 5 + "</div><div><a href='x'>Impressum</a></div>"
+    pages = spark.createDataFrame([(i, "u", html) for i in range(n)], "page_id long, url string, html string")
+    for r in extract_pages(pages, train_extractor(pages)).collect():
+        assert r.text.count(LONG.strip()) == 5 and "Punkt" not in r.text and "Impressum" not in r.text
+
+
 def test_elements_without_end_tags_hide_nothing():
     texts = lambda html: [t for _, t in parse(html).texts]
     assert texts('<p>a<svg class="x" /> b<math/> c</p><svg><path/><text>no</text></svg><p>d') == ["a b c", "d"]
