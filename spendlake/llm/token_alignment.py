@@ -5,8 +5,8 @@ same byte, the text can be cut, and what lies between two cuts is a group of
 tokens that stand for each other. Mostly one token stands for one, so the groups
 are found along a diagonal: the ends of both sequences are compared at the
 current distance of their indices, in stretches that double in length while they
-agree and halve when they do not. Where they part, the two tokens are followed to
-their next common end, and the search goes on at the new distance.
+agree. Where they part, the two tokens are followed to their next common end, and
+the search goes on at the new distance.
 
 The last tokens of a group end together and form a link. Over a corpus, counts of
 linked ids tell which token of one vocabulary best stands for one of the other.
@@ -26,18 +26,26 @@ corpus. Their counts are therefore small enough to broadcast.
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import ne
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from spendlake.llm.common import read_documents, saved
 
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A word with the spaces before it.
+WORDS = re.compile(" +[^ ]*")
+# Words whose ids one worker keeps; beyond it the memory starts afresh.
+MEMORY_WORDS = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -67,12 +75,17 @@ class ByteTokenizer:
         for token, i in ranks.items():
             self.spelling[i] = token
 
-    def encode(self, text: str) -> list[int]:
-        return self.encoding.encode_ordinary(text)
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, which they always spell."""
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
 
 class PieceTokenizer:
-    """A sentencepiece model."""
+    """A sentencepiece model that remembers the ids of words.
+
+    A word takes the spaces before it along. No piece goes on after a word's end,
+    so each word has the same ids in any text.
+    """
 
     def __init__(self, definition: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -83,9 +96,31 @@ class PieceTokenizer:
             bytes([int(piece(i)[3:5], 16)]) if self.model.is_byte(i) else piece(i).replace("▁", " ").encode()
             for i in range(self.model.get_piece_size())
         ]
-
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode(text, num_threads=1)
+        if any(b" " in s.lstrip(b" ") for s in self.spelling):
+            raise ValueError("the vocabulary has pieces of several words")
+        self.space = self.model.piece_to_id("▁")
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> np.ndarray | None:
+        """The ids of a text after a space, or None if they don't spell it."""
+        words, known = WORDS.findall(" " + text), self.known
+        new = set(words).difference(known)
+        if new:
+            if len(known) > MEMORY_WORDS:
+                known.clear()
+                new = set(words)
+            self._learn(list(new))
+        try:
+            return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+        except TypeError:  # a word without ids
+            return None
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words, or None for those that their ids don't spell."""
+        for word, ids in zip(words, self.model.encode([w[1:] for w in words], num_threads=1)):  # the model adds the first space
+            ids = ids or [self.space]
+            spelled = b"".join(map(self.spelling.__getitem__, ids)) == word.encode()
+            self.known[word] = pack(f"{len(ids)}i", *ids) if spelled else None
 
 
 def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
@@ -94,18 +129,16 @@ def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     stops_b: list[int] = []
     i = j = 0
     while i < len(a):
-        start, step, growing = i, 1, True
-        while step:
-            if i + step <= len(a) and a[i : i + step] == b[j : j + step]:
-                i, j = i + step, j + step
-                step = step * 2 if growing else step // 2
-            else:
-                step, growing = step // 2, False
-        if i > start:
-            stops_a.extend(range(start + 1, i + 1))
-            stops_b.extend(range(j - i + start + 1, j + 1))
-            if i == len(a):
-                break
+        start, stretch, parted = i, 8, False
+        while i < len(a) and not parted:
+            differ = list(map(ne, a[i : i + stretch], b[j : j + stretch]))
+            parted = True in differ
+            same = differ.index(True) if parted else len(differ)
+            i, j, stretch = i + same, j + same, 2 * stretch
+        stops_a.extend(range(start + 1, i + 1))
+        stops_b.extend(range(j - i + start + 1, j + 1))
+        if not parted:
+            break
         while a[i] != b[j]:
             if a[i] < b[j]:
                 i += 1
@@ -124,15 +157,14 @@ class Aligner:
         self.a, self.b = ByteTokenizer(byte_json), PieceTokenizer(piece_model)
         self.lengths = [np.array([len(s) for s in t.spelling]) for t in (self.a, self.b)]
 
-    def align(self, text: str | None) -> tuple[list[int], list[int], list[int], list[int]]:
-        """Both lists of ids, and where in each the groups end."""
-        if not text:
-            return [], [], [], []
-        a, b, whole = self.a.encode(" " + text), self.b.encode(text), b" " + text.encode()
-        if any(b"".join(map(t.spelling.__getitem__, ids)) != whole for t, ids in ((self.a, a), (self.b, b))):
-            return [], [], [], []
-        ends = [np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, (a, b))]
-        return a, b, *common_ends(*ends)
+    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Both arrays of ids, and where in each the groups end."""
+        b = self.b.encode(text) if text else None
+        if b is None:
+            return (np.zeros(0, np.int32),) * 4
+        a = self.a.encode(" " + text)
+        stops = common_ends(*(np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, (a, b))))
+        return a, b, *(np.array(s, np.int32) for s in stops)
 
 
 @lru_cache(maxsize=1)
@@ -141,13 +173,12 @@ def _aligner(byte_json: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_json, piece_model)
 
 
-def align_documents(docs: DataFrame, byte_json: str, piece_model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document the ids of both tokenizers (`a`, `b`) and, for each group of
-    tokens that stand for each other, the number of ids up to its end (`a_stops`, `b_stops`)."""
+def _each_text(docs: DataFrame, byte_json: str, piece_model: str, id_col: str, text_col: str, result, **columns) -> DataFrame:
+    """Per document its id and what `result` makes of its aligned tokens, in the given columns."""
     with open(byte_json, encoding="utf-8") as f, open(piece_model, "rb") as g:
         files = docs.sparkSession.sparkContext.broadcast((f.read(), g.read()))  # vocabularies of a few MB
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
-    schema = docs.select(id_col, *[F.array(F.lit(0)).alias(c) for c in ("a", "b", "a_stops", "b_stops")]).schema
+    schema = docs.select(id_col, *[value.alias(name) for name, value in columns.items()]).schema
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
@@ -155,49 +186,52 @@ def align_documents(docs: DataFrame, byte_json: str, piece_model: str, id_col: s
             # A few texts at a time, as a batch may hold very long ones.
             for at in range(0, batch.num_rows, 100):
                 some = batch.slice(at, 100)
-                found = zip(*(aligner.align(text.as_py()) for text in some.column(1)))
-                yield pa.RecordBatch.from_arrays([some.column(0), *(pa.array(c, pa.list_(pa.int32())) for c in found)], schema.names)
+                found = zip(*(result(*aligner.align(text.as_py())) for text in some.column(1)))
+                yield pa.RecordBatch.from_arrays([some.column(0), *(pa.array(c, t) for c, t in zip(found, types))], schema.names)
 
+    types = [to_arrow_type(f.dataType) for f in schema.fields[1:]]
     return rows.mapInArrow(align, schema)
 
 
-def _numbers(column: pa.Array) -> list[np.ndarray]:
-    """The rows of a column of lists, as views into its values."""
-    values, cuts = column.values.to_numpy(), column.offsets.to_numpy()
-    return [values[a:b] for a, b in zip(cuts, cuts[1:])]
+def align_documents(docs: DataFrame, byte_json: str, piece_model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document the ids of both tokenizers (`a`, `b`) and, for each group of
+    tokens that stand for each other, the number of ids up to its end (`a_stops`, `b_stops`)."""
+    ids = F.array(F.lit(0))
+    return _each_text(docs, byte_json, piece_model, id_col, text_col, lambda *aligned: aligned, a=ids, b=ids, a_stops=ids, b_stops=ids)
 
 
-def spelled_groups(a: list[int], b: list[int], a_stops: list[int], b_stops: list[int]) -> str:
-    """The groups as text, such as `5,7|3;12|4,4`."""
-    a, b, i, j, groups = list(map(str, a)), list(map(str, b)), 0, 0, []
-    for k, m in zip(a_stops, b_stops):
-        groups.append(f"{a[i]}|{b[j]}" if k - i == m - j == 1 else f"{','.join(a[i:k])}|{','.join(b[j:m])}")
-        i, j = k, m
-    return ";".join(groups)
+class _Pairs(dict):
+    """The text of groups of one token each, by link."""
 
+    def __missing__(self, link: int) -> str:
+        self[link] = text = f"{link >> 32}|{link & 0xFFFFFFFF}"
+        return text
 
-def linked_documents(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Per aligned document: its tokens, groups and their digest, and its links as
-    little-endian 64-bit numbers with the first tokenizer's id in the upper half."""
-    schema = aligned.select(
-        id_col,
-        *[F.lit(0).cast("long").alias(c) for c in ("n_a", "n_b", "n_groups")],
-        F.lit("").alias("groups_sha256"),
-        F.lit(b"").alias("links"),
-    ).schema
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for a, b, a_stops, b_stops in zip(*(_numbers(batch.column(c)) for c in range(1, 5))):
-                groups = spelled_groups(*(x.tolist() for x in (a, b, a_stops, b_stops)))
-                digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
-                links = a[a_stops - 1].astype("<i8") << 32 | b[b_stops - 1]
-                rows.append((len(a), len(b), len(a_stops), digest, links.tobytes()))
-            types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), types))], schema.names)
+_pairs = _Pairs()  # there are few kinds of links
+
+
+def links_of(a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: np.ndarray) -> tuple[int, int, int, str, bytes]:
+    """The numbers of tokens and groups, a digest of the groups (as text: `5,7|3;12|4,4`), and the links."""
+    if not len(a_stops):
+        return 0, 0, 0, "", b""
+    links = a[a_stops - 1].astype("<i8") << 32 | b[b_stops - 1]
+    groups = list(map(_pairs.__getitem__, links.tolist()))
+    a_starts, b_starts = (np.concatenate([[0], stops[:-1]]) for stops in (a_stops, b_stops))
+    several = np.flatnonzero((a_stops - a_starts > 1) | (b_stops - b_starts > 1))
+    a_ids, b_ids = a.tolist(), b.tolist()
+    for n, *cuts in np.stack([several, *(x[several] for x in (a_starts, a_stops, b_starts, b_stops))], axis=1).tolist():
+        groups[n] = f"{','.join(map(str, a_ids[cuts[0] : cuts[1]]))}|{','.join(map(str, b_ids[cuts[2] : cuts[3]]))}"
+    return len(a), len(b), len(a_stops), hashlib.sha256(";".join(groups).encode()).hexdigest(), links.tobytes()
+
 
-    return aligned.mapInArrow(link, schema)
+def linked_documents(docs: DataFrame, byte_json: str, piece_model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document its tokens, groups and their digest, and its links as little-endian
+    64-bit numbers with the first tokenizer's id in the upper half."""
+    n = F.lit(0).cast("long")
+    return _each_text(
+        docs, byte_json, piece_model, id_col, text_col, links_of, n_a=n, n_b=n, n_groups=n, groups_sha256=F.lit(""), links=F.lit(b"")
+    )
 
 
 def link_counts(linked: DataFrame) -> DataFrame:
@@ -235,5 +269,5 @@ def score_links(linked: DataFrame) -> DataFrame:
 def aligned_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies match in every one of the `documents`."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    linked = saved(linked_documents(align_documents(read_documents(spark, folder), *files)), "token-links")
+    linked = saved(linked_documents(read_documents(spark, folder), *files), "token-links")
     return score_links(linked).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

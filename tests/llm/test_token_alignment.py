@@ -44,7 +44,8 @@ def plainly_grouped(files):
     return groups
 
 
-def grouped(a, b, a_stops, b_stops):
+def grouped(*aligned):
+    a, b, a_stops, b_stops = (x.tolist() for x in aligned)
     return [(a[i:k], b[j:m]) for i, k, j, m in zip([0, *a_stops], a_stops, [0, *b_stops], b_stops)]
 
 
@@ -86,7 +87,7 @@ def check(rows, docs, plainly_grouped, files):
         )
         for i, text in rows
     ]
-    found = score_links(linked_documents(align_documents(docs, *files))).collect()
+    found = score_links(linked_documents(docs, *files)).collect()
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
@@ -101,7 +102,7 @@ def test_odd_rows(odd_documents, no_documents, plainly_grouped, files):
     short = odd_documents.where("text IS NULL OR length(text) < 1000")
     check([(r.doc_id, r.text) for r in short.collect()], short, plainly_grouped, files)
     assert align_documents(odd_documents, *files).count() == odd_documents.count()
-    assert score_links(linked_documents(align_documents(no_documents, *files))).count() == 0
+    assert score_links(linked_documents(no_documents, *files)).count() == 0
 
 
 def test_corpus(spark, small_tables):
