@@ -10,10 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# One field after its separating comma: a double-quoted run, or a run without
-# commas. The line is matched with a comma in front, so every match consumes its
-# separator and an empty first field is not lost to an empty match.
-FIELD_PATTERN = r',("[^"]*"|[^,]*)'
+# One field after its separating comma: unquoted characters and double-quoted
+# stretches in any mix, so that a comma parts fields only outside quotes. A quote
+# that is never closed reaches to the end of the line. The line is matched with a
+# comma in front, so every match consumes its separator and an empty first field is
+# not lost to an empty match. The possessive groups keep long fields off the stack.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
@@ -52,16 +54,16 @@ def full_name(first: Column, last: Column) -> Column:
 
 def exact_aud(amount: Column, rate: float = DEFAULT_RATE) -> Column:
     """The AUD value of an amount as silver holds it (amount × rate, a double),
-    rounded half up to six places, as DECIMAL(38,6): gold can be recomputed from silver."""
-    return (amount * F.lit(float(rate))).cast("decimal(38,6)")
+    rounded half up to six places, as DECIMAL(38,6): gold can be recomputed from silver.
+    NULL for a value that the type cannot hold."""
+    return (amount * F.lit(float(rate))).try_cast("decimal(38,6)")
 
 
-def exact_double_sum(value: Column) -> Column:
-    """Sum of doubles that does not depend on the order of addition: values are
-    added as decimals with twelve places and the total converted back."""
-    return F.sum(value.cast("decimal(38,12)")).cast("double")
+def sum_aud(value: Column) -> Column:
+    """The exact sum of AUD values, or NULL where money cannot hold one of them or the sum."""
+    return F.when(F.count(value) == F.count(F.lit(1)), F.try_sum(value)).cast("decimal(38,6)")
 
 
-def to_cents(money: Column) -> Column:
-    """Money rounded half up to cents, as DECIMAL(18,2)."""
-    return F.round(money, 2).cast("decimal(18,2)")
+def to_cents(money: Column, kind: str = "decimal(18,2)") -> Column:
+    """Money rounded half up to cents, as DECIMAL(18,2) or another type that must hold it."""
+    return F.round(money, 2).cast(kind)

@@ -22,8 +22,10 @@ _INT_FIELDS = ("customer_id", "purchase_id")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines that carry a purchase: line 1 (the header) and blank lines are skipped."""
-    return lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    """Lines that carry a purchase: line 1 (the header) and blank lines are skipped.
+
+    Lines without a number come from a reader that has skipped the header."""
+    return lines.where((F.col("line_no").isNull() | (F.col("line_no") > 1)) & (F.col("line") != ""))
 
 
 def parse_text_fields(text_rows: DataFrame, field_count_ok: str) -> DataFrame:

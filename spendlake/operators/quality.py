@@ -54,10 +54,6 @@ def check_staging_rows(staging: DataFrame) -> DataFrame:
     return staging.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
-def unfit_merges(target: DataFrame, delta: DataFrame) -> DataFrame:
-    """Customers of the folded `delta` whose total, added to the one in `target`,
-    would not fit DECIMAL(18,2), as (customer_id, violation)."""
-    stored = target.select("customer_id", F.col("total_spent_aud").alias("stored"))
-    total = F.coalesce("total_spent_aud", F.lit(0)) + F.coalesce("stored", F.lit(0))
-    unfit = delta.join(stored, "customer_id", "left").where(total.try_cast("decimal(18,2)").isNull())
-    return unfit.select("customer_id", F.lit(MONEY_TOO_LARGE).alias("violation"))
+def unfit_customers(rows: DataFrame) -> DataFrame:
+    """The customers of some rows, as (customer_id, violation): their money does not fit."""
+    return rows.select(F.col("customer_id").cast("bigint").alias("customer_id"), F.lit(MONEY_TOO_LARGE).alias("violation")).distinct()

@@ -10,7 +10,7 @@ strings by code point.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.fields import exact_aud, to_cents
+from spendlake.functions.fields import exact_aud, sum_aud, to_cents
 from spendlake.operators.transforms import with_date_parts
 from spendlake.schemas import GOLD_COLUMNS
 
@@ -23,7 +23,7 @@ def summarize_customers(silver: DataFrame) -> DataFrame:
     date, plus the day's year, month and day. `ingestion_date` is kept as a column.
     """
     rolled = silver.groupBy(*GOLD_KEYS).agg(
-        F.sum(exact_aud(F.col("amount"))).alias("total_spent_aud"),
+        sum_aud(exact_aud(F.col("amount"))).alias("total_spent_aud"),
         F.min("purchase_date").alias("first_purchase_date"),
         F.max("purchase_date").alias("last_purchase_date"),
     )
@@ -37,9 +37,12 @@ def with_gold_day(gold: DataFrame) -> DataFrame:
     return gold.withColumn("ingestion_date", F.make_date("year", "month", "day"))
 
 
-def staged_totals(gold: DataFrame) -> DataFrame:
-    """Gold rows with their total rounded half up to cents, as staging holds them."""
-    return gold.withColumn("total_spent_aud", to_cents(F.col("total_spent_aud")))
+def staged_totals(gold: DataFrame, money: str = "decimal(18,2)") -> DataFrame:
+    """Gold rows with their total rounded half up to cents, as staging holds them.
+
+    A total that gold could not hold is an error, as it must not count as nothing."""
+    total = F.coalesce("total_spent_aud", F.raise_error(F.lit("a gold total is too large for money")))
+    return gold.withColumn("total_spent_aud", to_cents(total, money))
 
 
 def fold_by_customer(rows: DataFrame, order_first: str, count_as: str = None, money: str = "decimal(18,2)") -> DataFrame:
@@ -73,10 +76,10 @@ def fold_by_customer(rows: DataFrame, order_first: str, count_as: str = None, mo
     return folded.select(*cols)
 
 
-def fold_gold(gold: DataFrame) -> DataFrame:
+def fold_gold(gold: DataFrame, money: str = "decimal(18,2)") -> DataFrame:
     """Rebuild the summary from gold: totals rounded to cents per gold row, then
     summed; identity from the earliest ingestion day's least row."""
-    return fold_by_customer(staged_totals(with_gold_day(gold)), "ingestion_date")
+    return fold_by_customer(staged_totals(with_gold_day(gold), money), "ingestion_date", money=money)
 
 
 def fold_staging(staging: DataFrame, money: str = "decimal(18,2)") -> DataFrame:
@@ -85,3 +88,23 @@ def fold_staging(staging: DataFrame, money: str = "decimal(18,2)") -> DataFrame:
     A wider `money` type keeps totals that the summary cannot hold.
     """
     return fold_by_customer(staging, "load_date", count_as="staged_rows", money=money)
+
+
+def count_and_sum(rows: DataFrame, keys, value: str) -> DataFrame:
+    """Per group `row_count` and `total`, the sum of a column of finite doubles.
+
+    Doubles add up differently in a different order, and decimals do not. Values that
+    a decimal holds exactly are added as such; the others as decimals too, those of
+    each power of ten apart, and the few sums in ascending order.
+    """
+    number = F.col(value)
+    exact = F.when(F.abs(number) < 1e15, number.cast("decimal(38,12)"))
+    power = F.when(exact.cast("double").eqNullSafe(number), None).otherwise(F.greatest(F.floor(F.log10(F.abs(number))), F.lit(-300)))
+    scaled = F.sum((number / F.pow(F.lit(10.0), F.col("_power"))).cast("decimal(38,20)")).cast("double")
+    parts = rows.withColumn("_power", power).groupBy(*keys, "_power").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.when(F.col("_power").isNull(), F.sum(exact).cast("double")).otherwise(scaled * F.pow(F.lit(10.0), F.col("_power"))).alias("_sum"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("_power", "_sum")))
+    total = F.aggregate(in_order, F.lit(0.0), lambda so_far, part: so_far + part["_sum"])
+    return parts.groupBy(*keys).agg(F.sum("_n").alias("row_count"), total.alias("total"))

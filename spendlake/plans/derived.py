@@ -124,7 +124,7 @@ WITH per_file AS (
   FROM ranked
 ), split AS (
   SELECT l.file_id, l.line_no, l.line, v.object_key, v.ingestion_date, v.status, v.loadable,
-         regexp_extract_all(',' || l.line, ',("[^"]*"|[^,]*)', 1) AS f
+         regexp_extract_all(',' || l.line, ',((?:[^",]|"[^"]*(?:"|\z))*)', 1) AS f
   FROM purchase_lines l JOIN versions v ON l.file_id = v.file_id
   WHERE v.is_csv AND l.line_no > 1 AND l.line <> ''
 ), text_fields AS (

@@ -7,7 +7,7 @@ and returns a lazy DataFrame over the whole tables.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.fields import exact_double_sum
+from spendlake.operators.rollup import count_and_sum
 from spendlake.operators.transforms import DEFAULT_CURRENCY
 from spendlake.operators.versions import (
     correction_diff,
@@ -108,10 +108,7 @@ def dropped_currency_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("reject_reason").isNull()
         & ~F.col("currency").eqNullSafe(F.lit(DEFAULT_CURRENCY))
     )
-    return rows.groupBy("ingestion_date", "currency").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        exact_double_sum(F.col("amount")).alias("amount_total"),
-    )
+    return count_and_sum(rows, ("ingestion_date", "currency"), "amount").withColumnRenamed("total", "amount_total")
 
 
 def nonstandard_headers(spark: SparkSession, folder: str) -> DataFrame:

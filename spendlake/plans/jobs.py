@@ -12,20 +12,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.fields import to_cents
-from spendlake.operators.merge import merge_summary
-from spendlake.operators.quality import check_summary, unfit_merges
-from spendlake.operators.rollup import fold_staging, summarize_customers
+from spendlake.operators.merge import WIDE_MONEY, merge_stored
+from spendlake.operators.rollup import fold_staging, staged_totals, summarize_customers
 from spendlake.operators.versions import current_loadable
 from spendlake.plans.derived import LANDING_SQL, versions
-from spendlake.plans.load import DEFAULT_SUMMARY_BUCKETS, load_folder
+from spendlake.plans.load import (
+    load,
+    load_folder,
+    merged_staging,
+    summary_buckets_for,
+    unmerged,
+    withdraw,
+    write_summary,
+)
 from spendlake.runtime import new_run_folder, run_time
 from spendlake.schemas import GOLD, GOLD_COLUMNS, SILVER_COLUMNS, STAGING, SUMMARY, SUMMARY_COLUMNS
 from spendlake.sinks.jdbc import write_table
 from spendlake.sinks.lake import (
     append_log,
     new_version_path,
-    write_bucketed_summary,
     write_once,
     write_parquet_partitioned,
 )
@@ -33,12 +38,19 @@ from spendlake.sources.lake import (
     MANIFEST,
     LakePaths,
     latest_version,
+    published_version,
     read_gold,
+    read_manifest,
     read_quarantine,
     read_silver,
+    read_stored_summary,
     read_summary,
 )
-from spendlake.sources.tables import read_snapshot, read_staging
+from spendlake.sources.tables import read_lines, read_notices, read_snapshot, read_staging
+
+
+# Where jobs that load in two runs part the drops, by the time they were stored.
+FIRST_RUN_UNTIL = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 
 
 def _loaded_lake(spark: SparkSession, folder: str, label: str, through: str = "summary") -> str:
@@ -158,11 +170,11 @@ def to_staging(gold: DataFrame, at=None) -> DataFrame:
     """Conform gold rows to the staging table: money rounded half up to cents, a
     single load time for the run."""
     stamp = F.lit(at or run_time()).cast("timestamp")
-    return gold.select(
+    return staged_totals(gold).select(
         "customer_id",
         "full_name",
         "email",
-        to_cents(F.col("total_spent_aud")).alias("total_spent_aud"),
+        "total_spent_aud",
         "first_purchase_date",
         "last_purchase_date",
         stamp.alias("load_date"),
@@ -202,65 +214,128 @@ def merge_staging(
     Rows with a NULL customer_id are left out and reported; rows of the merged
     summary that break the table's constraints are reported before publishing.
     A total that the money column cannot hold is reported the same way, and then
-    nothing is published. The rows also join the baseline that later corrections rebuild customers
-    from. Returns the published version.
+    nothing is published. The rows are kept beside gold, for customers that later
+    loads rebuild; a name from staging gives way to one from a drop, whichever came
+    first. Returns the published version.
     """
     at = at or run_time()
     paths = LakePaths(root)
     prev = latest_version(spark, root)
     report = f"{paths.reports}/{at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = (prev.version + 1) if prev is not None else 1
     if prev is None:
         baseline_path = new_version_path(paths.baseline, 0)
         base = snapshot if snapshot is not None else spark.createDataFrame([], SUMMARY)
         write_once(base.select(*SUMMARY_COLUMNS), baseline_path)
-        target = spark.read.schema(SUMMARY).parquet(baseline_path)
+        target = unmerged(spark.read.schema(SUMMARY).parquet(baseline_path))
         manifest_path = new_version_path(paths.manifest, 1)
         write_once(spark.createDataFrame([], MANIFEST), manifest_path)
     else:
         baseline_path = prev.baseline_path
-        target = read_summary(spark, root, prev)
+        target = read_stored_summary(spark, root, prev)
         manifest_path = prev.manifest_path
     staging.where(F.col("customer_id").isNull()).write.mode("errorifexists").parquet(
         f"{report}/null_keys"
     )
-    delta = fold_staging(staging, "decimal(28,2)").drop("staged_rows")
-    unfit = unfit_merges(target, delta)
-    if prev is not None:
-        unfit = unfit.union(unfit_merges(spark.read.schema(SUMMARY).parquet(baseline_path), delta)).distinct()
-    if not unfit.isEmpty():
-        unfit.write.mode("errorifexists").parquet(f"{report}/violations")
-        raise ValueError(f"merged totals do not fit the summary, nothing was published: see {report}/violations")
-    version = (prev.version + 1) if prev is not None else 1
-    if prev is not None:
-        # Customers that the summary knows keep their identity in the baseline too.
-        known = target.select("customer_id", F.struct("full_name", "email").alias("known"))
-        named = delta.join(known, "customer_id", "left")
-        for c in ("full_name", "email"):
-            named = named.withColumn(c, F.when(F.col("known").isNull(), F.col(c)).otherwise(F.col(f"known.{c}")))
-        baseline = spark.read.schema(SUMMARY).parquet(baseline_path)
-        baseline_path = new_version_path(paths.baseline, version)
-        write_once(merge_summary(baseline, named.select(*delta.columns), at).select(*SUMMARY_COLUMNS), baseline_path)
-    else:
-        baseline_path = None  # the first summary is the baseline of what follows
-    summary_path = new_version_path(paths.summary, version)
-    write_bucketed_summary(merge_summary(target, delta, at), summary_path, DEFAULT_SUMMARY_BUCKETS)
-    published = spark.read.schema(SUMMARY).parquet(summary_path)
-    check_summary(published).write.mode("errorifexists").parquet(f"{report}/violations")
-    append_log(
-        spark,
-        root,
-        version,
-        manifest_path,
-        summary_path,
-        baseline_path or summary_path,
-        prev.last_day if prev is not None else None,
-        0,
-        at,
-        DEFAULT_SUMMARY_BUCKETS,
-    )
+    new_path, merged_path = f"{report}/staging", new_version_path(paths.merged, version)
+    write_once(staging.where(F.col("customer_id").isNotNull()).select(*STAGING.fieldNames()), new_path)
+    new = spark.read.schema(STAGING).parquet(new_path)
+    write_once(merged_staging(spark, prev).unionByName(new), merged_path)
+    delta = fold_staging(new, WIDE_MONEY).drop("staged_rows")
+    if prev is not None and prev.merged_path is not None:
+        # Names come from the least of all staging rows, whichever merge brought it.
+        every = spark.read.schema(STAGING).parquet(merged_path).join(delta.select("customer_id"), "customer_id", "left_semi")
+        names = fold_staging(every, WIDE_MONEY).select("customer_id", "full_name", "email")
+        delta = delta.drop("full_name", "email").join(names, "customer_id")
+    buckets = summary_buckets_for(target.count())
+    summary_path = write_summary(spark, paths, version, merge_stored(target, delta, at, staging=True), buckets, report)
+    last_day = prev.last_day if prev is not None else None
+    append_log(spark, root, version, manifest_path, summary_path, baseline_path, last_day, 0, at, buckets, merged_path)
     return version
 
 
+def append_gold_day(spark: SparkSession, root: str, day: dt.date, mode: str = "append", at=None) -> DataFrame:
+    """Add day `day`'s gold rows to the lake's staging table, or with mode "overwrite" replace its rows.
+
+    Each day has a folder of its own in the table, which a repeated run writes
+    again, so rows are added once however often the run is repeated. Returns the table.
+    """
+    path = LakePaths(root).staging
+    rows = to_staging(read_gold(spark, root, [day]), at).withColumn("customer_id", F.col("customer_id").cast("bigint"))
+    rows = rows.withColumn("batch", F.lit(f"gold-{day.isoformat()}"))
+    write = rows.write.mode("overwrite").partitionBy("batch")
+    write.option("partitionOverwriteMode", "static" if mode == "overwrite" else "dynamic").parquet(path)
+    return read_staged(spark, root)
+
+
+def read_staged(spark: SparkSession, root: str) -> DataFrame:
+    """The rows waiting in the lake's staging table."""
+    return spark.read.schema(STAGING).parquet(LakePaths(root).staging).select(*STAGING.fieldNames())
+
+
+def stage_latest_gold_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest gold day added to the rows already waiting in the staging table."""
+    root = _loaded_lake(spark, folder, "staged-day", "gold")
+    waiting = read_staging(spark, folder).withColumn("batch", F.lit("waiting"))
+    waiting.write.partitionBy("batch").parquet(LakePaths(root).staging)
+    day = read_gold(spark, root).agg(F.max("ingestion_date")).first()[0]
+    return append_gold_day(spark, root, day) if day is not None else read_staged(spark, root)
+
+
+def _load_notices(spark: SparkSession, folder: str, root: str, condition) -> int:
+    """Load the notices that meet a condition; returns the published version."""
+    notices = read_notices(spark, folder).where(condition)
+    return load(spark, root, notices, read_lines(spark, folder), read_snapshot(spark, folder)).version
+
+
+def load_files_around_staging_merge(spark: SparkSession, folder: str, until: dt.datetime = FIRST_RUN_UNTIL) -> DataFrame:
+    """Load the drops stored before `until`, merge the staging rows, then load the other drops."""
+    root, early = new_run_folder(spark, "around-merge"), F.col("event_time") < F.lit(until)
+    _load_notices(spark, folder, root, early)
+    merge_staging(spark, root, read_staging(spark, folder))
+    _load_notices(spark, folder, root, ~early)
+    return read_summary(spark, root)
+
+
+def compare_versions(spark: SparkSession, root: str, before: int, after: int) -> DataFrame:
+    """Customers whose summary row differs between two published versions, with both rows.
+
+    Versions are stored in buckets by customer, so the join moves neither of them.
+    """
+    values = [c for c in SUMMARY_COLUMNS if c not in ("customer_id", "updated_at")]
+    old, new = (
+        read_summary(spark, root, published_version(spark, root, v)).select("customer_id", F.struct(*values).alias(side))
+        for v, side in ((before, "before"), (after, "after"))
+    )
+    change = F.when(F.col("before").isNull(), "inserted").when(F.col("after").isNull(), "removed").otherwise("updated")
+    both = old.join(new, "customer_id", "full_outer").where(~F.col("before").eqNullSafe(F.col("after")))
+    columns = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("before", "after") for c in values]
+    return both.select("customer_id", change.alias("change"), *columns)
+
+
+def summary_version_diff(spark: SparkSession, folder: str, until: dt.datetime = FIRST_RUN_UNTIL) -> DataFrame:
+    """What loading the drops stored from `until` on changed in the summary of those before."""
+    root, early = new_run_folder(spark, "version-diff"), F.col("event_time") < F.lit(until)
+    before, after = (_load_notices(spark, folder, root, c) for c in (early, ~early))
+    return compare_versions(spark, root, before, after)
+
+
+def largest_drop(spark: SparkSession, root: str) -> str | None:
+    """The object key with the most silver rows; of several, the least."""
+    counts = read_silver(spark, root).groupBy(F.col("source_file_id").alias("file_id")).count()
+    row = read_manifest(spark, root).join(counts, "file_id").orderBy(F.desc("count"), "object_key").first()
+    return row.object_key if row else None
+
+
+def withdraw_bad_drop(spark: SparkSession, folder: str, object_key: str | None = None) -> DataFrame:
+    """The summary after everything was loaded and one drop, by default the largest, taken back out."""
+    root = _loaded_lake(spark, folder, "withdrawn")
+    object_key = object_key or largest_drop(spark, root)
+    if object_key is not None:
+        withdraw(spark, root, [object_key])
+    return read_summary(spark, root)
+
+
 def merge_staging_into_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The prior summary with staged day rollups merged in, published as a version."""
     root = new_run_folder(spark, "merge")

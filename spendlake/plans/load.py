@@ -25,6 +25,13 @@ customers on them under the version it is building; a later attempt at the
 same version recomputes those days and customers too, even if its own scope is
 narrower, so a half-finished attempt never leaves gold or the summary out of
 step with the published manifest.
+
+The summary has three sources, each kept apart so that any of them can change
+later: the prior summary it started from, gold, and the staging rows merged into
+it. A customer's name comes from the first of these that knows it.
+
+`withdraw` takes object keys back out by the same steps. Money that the tables
+cannot hold is reported by customer, and nothing is published.
 """
 
 import datetime as dt
@@ -36,15 +43,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import DEFAULT_BRONZE_PREFIX
-from spendlake.operators.merge import merge_summary, restamp
-from spendlake.operators.quality import check_summary
-from spendlake.operators.rollup import fold_gold, summarize_customers
+from spendlake.operators.merge import WIDE_MONEY, merge_stored, restamp
+from spendlake.operators.quality import check_summary, unfit_customers
+from spendlake.operators.rollup import fold_gold, fold_staging, summarize_customers
 from spendlake.operators.transforms import show_sample_data
 from spendlake.operators.versions import current_loadable, file_versions
 from spendlake.plans.derived import parsed_rows, to_silver
 from spendlake.plans.files import outcome
 from spendlake.runtime import run_time
-from spendlake.schemas import GOLD, GOLD_COLUMNS, SILVER_COLUMNS, SUMMARY, SUMMARY_COLUMNS
+from spendlake.schemas import (
+    GOLD,
+    GOLD_COLUMNS,
+    NAMED_BY_STAGING,
+    SILVER_COLUMNS,
+    STAGING,
+    SUMMARY,
+    SUMMARY_COLUMNS,
+    SUMMARY_STORED,
+    UNFIT,
+)
 from spendlake.sinks.lake import (
     append_log,
     clear_partition,
@@ -66,12 +83,14 @@ from spendlake.sources.lake import (
     read_if_present,
     read_manifest,
     read_silver,
-    read_summary,
+    read_stored_summary,
 )
 from spendlake.sources.tables import read_lines, read_notices, read_snapshot
 
-# Buckets of the published summary; a bucket per few hundred MB at scale.
-DEFAULT_SUMMARY_BUCKETS = 16
+# The published summary has at least so many buckets, and one for so many customers
+# (a few hundred MB).
+LEAST_SUMMARY_BUCKETS = 16
+CUSTOMERS_PER_BUCKET = 4_000_000
 
 # Gold's stored columns below the year/month/day partition folders.
 _GOLD_STORED = type(GOLD)([f for f in GOLD.fields if f.name not in ("year", "month", "day")])
@@ -121,17 +140,45 @@ def _pending_versions(versions: DataFrame, manifest: DataFrame) -> DataFrame:
     return (
         current_loadable(versions)
         .join(known, "object_key", "left")
-        .where(F.col("m_file_id").isNull() | newer)
+        .where(F.col("m_event_time").isNull() | newer)
         .select(
             "object_key",
             "file_id",
             "event_time",
             "ingestion_date",
-            F.col("m_file_id").isNotNull().alias("replaces"),
+            F.col("m_event_time").isNotNull().alias("replaces"),
         )
     )
 
 
+class UnfitMoney(ValueError):
+    """Amounts or totals that the tables' money columns cannot hold."""
+
+
+def _check_money(rows: DataFrame, report_path: str) -> None:
+    """Stop before publishing if there are any rows; their customers go to the report."""
+    if not rows.isEmpty():
+        unfit_customers(rows).write.mode("errorifexists").parquet(f"{report_path}/violations")
+        raise UnfitMoney(f"totals do not fit the summary, nothing was published: see {report_path}/violations")
+
+
+def summary_buckets_for(customers: int) -> int:
+    """A power of two, so that versions with different numbers of buckets still join in place."""
+    return max(LEAST_SUMMARY_BUCKETS, 1 << (customers // CUSTOMERS_PER_BUCKET).bit_length())
+
+
+def write_summary(spark: SparkSession, paths: LakePaths, version: int, summary: DataFrame, buckets: int, report_path: str) -> str:
+    """Write the summary of `version` to a fresh folder, once its money and constraints are checked."""
+    total = F.col("total_spent_aud").try_cast("decimal(18,2)")
+    fitted = summary.withColumn(UNFIT, total.isNull() & F.col("total_spent_aud").isNotNull()).withColumn("total_spent_aud", total)
+    path = new_version_path(paths.summary, version)
+    write_bucketed_summary(fitted.select(*SUMMARY_STORED.fieldNames()), path, buckets)
+    written = spark.read.schema(SUMMARY_STORED).parquet(path)
+    _check_money(written.where(UNFIT), report_path)
+    check_summary(written).write.mode("errorifexists").parquet(f"{report_path}/violations")
+    return path
+
+
 def bronze_to_silver(lines: DataFrame, pending: DataFrame, paths: LakePaths, parsed: bool = False) -> None:
     """Parse and validate the pending versions' lines once, then write silver, the
     quarantine and per-version outcome counts (no shuffle besides the counts).
@@ -159,7 +206,7 @@ def bronze_to_silver(lines: DataFrame, pending: DataFrame, paths: LakePaths, par
 
 
 def silver_to_gold(
-    spark: SparkSession, paths: LakePaths, manifest: DataFrame, days, affected_path: str | None = None
+    spark: SparkSession, paths: LakePaths, manifest: DataFrame, days, report_path: str, affected_path: str | None = None
 ) -> None:
     """Recompute and replace the gold slices of `days` from current silver.
 
@@ -171,6 +218,7 @@ def silver_to_gold(
     silver = read_silver(spark, paths.root, manifest, days)
     gold = summarize_customers(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        _check_money(gold.where(F.col("total_spent_aud").isNull()), report_path)
         if affected_path is not None:
             before = read_gold(spark, paths.root, days).select("customer_id")
             before.unionByName(gold.select("customer_id")).distinct().write.mode(
@@ -186,20 +234,33 @@ def silver_to_gold(
         clear_partition(spark, _GOLD_STORED, f"{paths.gold}/year={d.year}/month={d.month}/day={d.day}")
 
 
+def unmerged(baseline: DataFrame) -> DataFrame:
+    """The prior summary as the target of the first merge."""
+    return baseline.select(*SUMMARY_COLUMNS).withColumn(NAMED_BY_STAGING, F.lit(False))
+
+
+def merged_staging(spark: SparkSession, version) -> DataFrame:
+    """Every staging row merged into the summary up to a published version."""
+    if version is None or version.merged_path is None:
+        return spark.createDataFrame([], STAGING)
+    return spark.read.schema(STAGING).parquet(version.merged_path)
+
+
 def recompute_customers(
-    spark: SparkSession, root: str, baseline: DataFrame, previous: DataFrame, affected: DataFrame, at
+    spark: SparkSession, root: str, baseline: DataFrame, previous: DataFrame, staged: DataFrame, affected: DataFrame, at
 ) -> DataFrame:
     """The summary after some gold days were rewritten, recomputing only the
     customers those days touch.
 
-    Affected customers are rebuilt from the baseline and all of their gold rows;
-    every other customer keeps its previous row.
+    Affected customers are rebuilt from the baseline, all of their gold rows and
+    the staging rows merged before; every other customer keeps its previous row.
     """
-    keys = affected.select(F.col("customer_id").cast("bigint").alias("customer_id"))
-    gold = read_gold(spark, root).join(keys, "customer_id", "left_semi")
-    rebuilt = merge_summary(baseline.join(keys, "customer_id", "left_semi"), fold_gold(gold), at)
-    rebuilt = restamp(rebuilt, previous.join(keys, "customer_id", "left_semi"), at)
-    return previous.join(keys, "customer_id", "left_anti").unionByName(rebuilt)
+    keys = affected.select(F.col("customer_id").cast("bigint").alias("customer_id")).distinct()
+    of_them = lambda rows: rows.join(keys, "customer_id", "left_semi")
+    rebuilt = merge_stored(unmerged(of_them(baseline)), fold_gold(of_them(read_gold(spark, root)), WIDE_MONEY), at)
+    rebuilt = merge_stored(rebuilt, fold_staging(of_them(staged), WIDE_MONEY), at, staging=True)
+    rebuilt = restamp(rebuilt, of_them(previous), at)
+    return previous.select(*rebuilt.columns).join(keys, "customer_id", "left_anti").unionByName(rebuilt)
 
 
 def _journaled_days(spark: SparkSession, journal: str) -> set:
@@ -220,7 +281,7 @@ def load(
     at: dt.datetime | None = None,
     prefix: str = DEFAULT_BRONZE_PREFIX,
     preview_rows: int = 0,
-    summary_buckets: int = DEFAULT_SUMMARY_BUCKETS,
+    summary_buckets: int | None = None,
     through: str = "summary",
     parsed: bool = False,
 ) -> LoadReport:
@@ -230,8 +291,8 @@ def load(
     the objects' lines. `snapshot` is the prior summary, used on the first load
     only. Restrict the load to some versions with `file_ids`, or to one
     ingestion `day`; by default every pending version is loaded. The summary is
-    written in `summary_buckets` buckets by customer_id (size them so a bucket
-    holds a few hundred MB), so the next load's merge reads it in place.
+    written in `summary_buckets` buckets by customer_id (default: by its number of
+    customers), so the next load's merge reads it in place.
 
     The first load of a lake may stop early: `through="silver"` or `"gold"`
     publishes only the layers up to that one, and the next load builds the rest.
@@ -251,7 +312,6 @@ def load(
         write_once(base.select(*SUMMARY_COLUMNS), baseline_path)
     else:
         baseline_path = prev.baseline_path
-    baseline = spark.read.schema(SUMMARY).parquet(baseline_path)
 
     versions = file_versions(notices, prefix)
     scoped = versions
@@ -277,28 +337,95 @@ def load(
     ).collect()
     n_pending = sum(r.n for r in per_day)
     replaces = any(r.r for r in per_day)
-    # Attempts that never published stay on record under the manifest they started
-    # from. Staging merges keep that manifest, and a published load replaces it.
-    journal = f"{paths.root}/journal/{prev.manifest_path.rsplit('/', 1)[-1] if prev is not None else 'first'}"
+    journal = _journal(paths, prev)
     unfinished = _journaled_days(spark, journal)
     if n_pending == 0 and prev is not None and not unfinished:
         return LoadReport(root, prev.version, 0, [], False, report_path)
     days = sorted(r.ingestion_date for r in per_day)
-    version = (prev.version + 1) if prev is not None else 1
 
-    new_manifest = manifest.join(pending.select("object_key"), "object_key", "left_anti").unionByName(
-        pending.select(*MANIFEST.fieldNames())
+    def write_layers():
+        if not n_pending:
+            return
+        # The join implies this range.
+        some = lines.where(order.between(min(r.low for r in per_day), max(r.high for r in per_day)))
+        if parsed:
+            some = some.drop("file_path", "event_time", "ingestion_date")  # the pending versions have their own
+        bronze_to_silver(some, pending, paths, parsed)
+
+    changes = pending.withColumn("withdrawn", F.lit(False))
+    return _publish(
+        spark, paths, prev, baseline_path, manifest, changes, write_layers, days, journal,
+        replaces=replaces, files=n_pending, at=at, report_path=report_path,
+        preview_rows=preview_rows, summary_buckets=summary_buckets, through=through,
+    )
+
+
+def withdraw(spark: SparkSession, root: str, object_keys: list[str], *, at: dt.datetime | None = None, until: dt.datetime | None = None) -> LoadReport:
+    """Take wrongly delivered objects back out of the lake and publish the summary without them.
+
+    `object_keys` are decoded. All versions of them stored up to `until` (default:
+    now) stay out, whether loaded before or not; a later version is loaded like any
+    other. The days they belong to are recomputed. Keys withdrawn before change nothing.
+    """
+    paths, prev, at = LakePaths(root), latest_version(spark, root), at or run_time()
+    if prev is None or prev.summary_path is None:
+        raise ValueError(f"no summary has been published under {root}")
+    report_path = f"{paths.reports}/{at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    manifest = read_manifest(spark, root, prev)
+    keys = spark.createDataFrame([(k,) for k in dict.fromkeys(object_keys)], "object_key string")
+    stop = F.greatest(F.lit(until or at).cast("timestamp"), "event_time")
+    found = keys.join(manifest, "object_key", "left").where("withdrawn IS NOT TRUE")
+    found.withColumn("event_time", stop).write.mode("errorifexists").parquet(f"{report_path}/withdrawn")
+    changes = spark.read.schema(MANIFEST).parquet(f"{report_path}/withdrawn")
+    journal = _journal(paths, prev)
+    if changes.isEmpty() and not _journaled_days(spark, journal):
+        return LoadReport(root, prev.version, 0, [], False, report_path)
+    days = sorted(r.ingestion_date for r in changes.where("ingestion_date IS NOT NULL").select("ingestion_date").distinct().collect())
+    return _publish(
+        spark, paths, prev, prev.baseline_path, manifest, changes.withColumn("withdrawn", F.lit(True)), lambda: None, days, journal,
+        replaces=True, files=0, at=at, report_path=report_path,
+    )
+
+
+def _journal(paths: LakePaths, prev) -> str:
+    """Where attempts since a published manifest are on record. Staging merges keep
+    that manifest, and a published load replaces it."""
+    return f"{paths.root}/journal/{prev.manifest_path.rsplit('/', 1)[-1] if prev is not None else 'first'}"
+
+
+def _publish(
+    spark: SparkSession,
+    paths: LakePaths,
+    prev,
+    baseline_path: str,
+    manifest: DataFrame,
+    changes: DataFrame,
+    write_layers,
+    days: list,
+    journal: str,
+    *,
+    replaces: bool,
+    files: int,
+    at: dt.datetime,
+    report_path: str,
+    preview_rows: int = 0,
+    summary_buckets: int | None = None,
+    through: str = "summary",
+) -> LoadReport:
+    """Publish a version whose manifest has the rows of `changes` in place of their keys' old ones.
+
+    `write_layers` writes the silver rows the new manifest names; gold and the
+    summary are then recomputed for `days`.
+    """
+    root = paths.root
+    version = (prev.version + 1) if prev is not None else 1
+    new_manifest = manifest.join(changes.select("object_key"), "object_key", "left_anti").unionByName(
+        changes.select(*MANIFEST.fieldNames())
     )
     manifest_path = new_version_path(paths.manifest, version)
     write_once(new_manifest, manifest_path)
     new_manifest = spark.read.schema(MANIFEST).parquet(manifest_path)
-
-    if n_pending:
-        # The join implies this range.
-        lines = lines.where(order.between(min(r.low for r in per_day), max(r.high for r in per_day)))
-        if parsed:
-            lines = lines.drop("file_path", "event_time", "ingestion_date")  # the pending versions have their own
-        bronze_to_silver(lines, pending, paths, parsed)
+    write_layers()
 
     # Days an earlier, unpublished attempt may have rewritten are recomputed as
     # well, so gold always matches the manifest being published.
@@ -310,16 +437,19 @@ def load(
         )
     days = sorted(set(days) | _journaled_days(spark, journal))
     has_summary = prev is not None and prev.summary_path is not None
+    merged_path = prev.merged_path if prev is not None else None
+    # With staged money in the summary, a new day may bring a customer's proper name.
     incremental = bool(
         has_summary
         and not replaces
+        and merged_path is None
         and days
         and prev.last_day is not None
         and min(days) > prev.last_day
     )
     affected_path = f"{attempt}/customers" if has_summary and days and not incremental else None
     if days and through != "silver":
-        silver_to_gold(spark, paths, new_manifest, days, affected_path)
+        silver_to_gold(spark, paths, new_manifest, days, report_path, affected_path)
     preview = []
     if preview_rows:
         preview = show_sample_data(
@@ -329,26 +459,24 @@ def load(
         # On record under the new manifest, these days are unfinished work to the next load.
         rest = spark.createDataFrame([(d,) for d in days], "ingestion_date date").coalesce(1)
         rest.write.parquet(f"{paths.root}/journal/{manifest_path.rsplit('/', 1)[-1]}/{uuid.uuid4().hex}/days")
-        append_log(spark, root, version, manifest_path, None, baseline_path, None, n_pending, at)
-        return LoadReport(root, version, n_pending, days, False, report_path, preview)
+        append_log(spark, root, version, manifest_path, None, baseline_path, None, files, at)
+        return LoadReport(root, version, files, days, False, report_path, preview)
 
+    baseline = spark.read.schema(SUMMARY).parquet(baseline_path)
+    previous = read_stored_summary(spark, root, prev) if has_summary else unmerged(baseline)
     if incremental:
-        delta = fold_gold(read_gold(spark, root, days))
-        summary = merge_summary(read_summary(spark, root, prev), delta, at)
+        delta = fold_gold(read_gold(spark, root, days), WIDE_MONEY)
+        summary = merge_stored(previous, delta, at)
     elif affected_path is not None:
         # Every attempt's customers: this one's were just written, so the folder exists.
         affected = spark.read.schema("customer_id int").parquet(f"{journal}/*/customers")
-        summary = recompute_customers(
-            spark, root, baseline, read_summary(spark, root, prev), affected, at
-        )
+        summary = recompute_customers(spark, root, baseline, previous, merged_staging(spark, prev), affected, at)
+    elif has_summary:
+        summary = previous  # a key was withdrawn that no day knew
     else:
-        merged = merge_summary(baseline, fold_gold(read_gold(spark, root)), at)
-        previous = read_summary(spark, root, prev) if has_summary else baseline
-        summary = restamp(merged, previous, at)
-    summary_path = new_version_path(paths.summary, version)
-    write_bucketed_summary(summary.select(*SUMMARY_COLUMNS), summary_path, summary_buckets)
-    published = spark.read.schema(SUMMARY).parquet(summary_path)
-    check_summary(published).write.mode("errorifexists").parquet(f"{report_path}/violations")
+        summary = merge_stored(previous, fold_gold(read_gold(spark, root), WIDE_MONEY), at)
+    buckets = summary_buckets or summary_buckets_for(previous.count())
+    summary_path = write_summary(spark, paths, version, summary, buckets, report_path)
 
     last_days = [d for d in [prev.last_day if prev is not None else None, *days] if d is not None]
     append_log(
@@ -359,11 +487,12 @@ def load(
         summary_path,
         baseline_path,
         max(last_days) if last_days else None,
-        n_pending,
+        files,
         at,
-        summary_buckets,
+        buckets,
+        merged_path,
     )
-    return LoadReport(root, version, n_pending, days, incremental, report_path, preview)
+    return LoadReport(root, version, files, days, incremental, report_path, preview)
 
 
 def load_folder(spark: SparkSession, folder: str, root: str, **kwargs) -> LoadReport:

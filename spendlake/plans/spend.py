@@ -6,10 +6,10 @@ expand every row; the first phase is combined map-side, so a hot customer never
 reaches one task whole.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlake.functions.fields import exact_aud
+from spendlake.functions.fields import exact_aud, sum_aud
 from spendlake.operators.ranking import top_customers_per_day as rank_per_day
 from spendlake.plans.derived import LANDING_SQL, gold_rows, silver_rows
 from spendlake.sources.tables import read_snapshot
@@ -19,6 +19,8 @@ from spendlake.sources.tables import read_snapshot
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
+# Purchases are late when dated more than so many days before their drop.
+LATE_DAYS = 30
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy; its rank error is at most 1/accuracy of the rows.
@@ -30,13 +32,13 @@ def daily_spend(silver: DataFrame) -> DataFrame:
     per_customer = silver.groupBy("ingestion_date", "customer_id").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.count(F.when(F.col("amount") < 0, 1)).alias("refunds"),
-        F.sum(exact_aud(F.col("amount"))).alias("total"),
+        sum_aud(exact_aud(F.col("amount"))).alias("total"),
     )
     return per_customer.groupBy("ingestion_date").agg(
         F.sum("purchases").cast("bigint").alias("purchases"),
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.sum("refunds").cast("bigint").alias("refunds"),
-        F.sum("total").cast("decimal(38,6)").alias("total_spent_aud"),
+        sum_aud(F.col("total")).alias("total_spent_aud"),
     )
 
 
@@ -88,7 +90,7 @@ def repeated_purchase_ids(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("purchase_id", "ingestion_date")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(exact_aud(F.col("amount"))).alias("total"),
+            sum_aud(exact_aud(F.col("amount"))).alias("total"),
         )
     )
     return (
@@ -96,7 +98,7 @@ def repeated_purchase_ids(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             F.sum("n").cast("bigint").alias("silver_rows"),
             F.count(F.lit(1)).cast("bigint").alias("ingestion_days"),
-            F.sum("total").cast("decimal(38,6)").alias("aud_total"),
+            sum_aud(F.col("total")).alias("aud_total"),
         )
         .where(F.col("silver_rows") >= 2)
     )
@@ -128,15 +130,65 @@ def purchase_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
     )
     per_customer = lagged.groupBy("lag_days", "customer_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(exact_aud(F.col("amount"))).alias("total"),
+        sum_aud(exact_aud(F.col("amount"))).alias("total"),
     )
     return per_customer.groupBy("lag_days").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("customers"),
-        F.sum("total").cast("decimal(38,6)").alias("aud_total"),
+        sum_aud(F.col("total")).alias("aud_total"),
     )
 
 
+def late_purchase_share_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ingestion day, the share of silver rows and of their AUD dated more than LATE_DAYS days before the drop."""
+    value = exact_aud(F.col("amount"))
+    late = F.datediff("ingestion_date", "purchase_date") > LATE_DAYS
+    sums = silver_rows(spark, folder).groupBy("ingestion_date").agg(
+        F.avg(late.cast("int")).alias("row_share"),
+        sum_aud(F.when(late, value).otherwise(F.lit(0))).cast("double").alias("_late"),
+        sum_aud(value).cast("double").alias("_all"),
+    )
+    return sums.select("ingestion_date", "row_share", (F.col("_late") / F.nullif("_all", F.lit(0.0))).alias("aud_share"))
+
+
+def monthly_spend_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """AUD spend per month of purchase: what each month of ingestion added, and what was known after it."""
+    month = lambda day: F.trunc(day, "month")
+    added = (
+        silver_rows(spark, folder)
+        .groupBy(month("purchase_date").alias("purchase_month"), month("ingestion_date").alias("ingestion_month"))
+        .agg(F.count(F.lit(1)).alias("purchases"), sum_aud(exact_aud(F.col("amount"))).alias("added_aud"))
+    )
+    so_far = Window.partitionBy("purchase_month").orderBy("ingestion_month").rowsBetween(Window.unboundedPreceding, 0)
+    return added.withColumn("known_aud", F.sum("added_aud").over(so_far).cast("decimal(38,6)"))
+
+
+def identity_history(gold: DataFrame) -> DataFrame:
+    """Each customer's names and e-mails with the days from and until which they held.
+
+    A day's identity is that of the gold row with the latest purchase. The windows
+    see one row per customer and day, so the calendar bounds even the busiest one.
+    """
+    pick = F.struct((-F.unix_date("last_purchase_date")).alias("age"), "full_name", "email")
+    daily = gold.groupBy("customer_id", "ingestion_date").agg(F.min(pick).alias("pick"))
+    days = Window.partitionBy("customer_id").orderBy("ingestion_date")
+    identity = F.struct("pick.full_name", "pick.email")
+    starts = daily.select("customer_id", "ingestion_date", identity.alias("identity")).withColumn("before", F.lag("identity").over(days))
+    starts = starts.where(F.col("before").isNull() | (F.col("before") != F.col("identity")))
+    return starts.select(
+        "customer_id",
+        "identity.full_name",
+        "identity.email",
+        F.col("ingestion_date").alias("valid_from"),
+        F.lead("ingestion_date").over(days).alias("valid_to"),
+    )
+
+
+def customer_identity_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The names and e-mails customers bought under, where the summary keeps only the first."""
+    return identity_history(gold_rows(spark, folder))
+
+
 def approx_distinct_customers_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct USD customers per day, from a HyperLogLog++ sketch."""
     return (
@@ -225,3 +277,39 @@ SELECT CAST(ingestion_date - purchase_date AS INTEGER) AS lag_days, count(*) AS
        sum(CAST(CAST(amount * 1.5 AS VARCHAR) AS DECIMAL(38, 6))) AS aud_total
 FROM silver GROUP BY ALL
 """
+
+LATE_PURCHASE_SHARE_PER_DAY_SQL = LANDING_SQL + """
+, valued AS (
+  SELECT ingestion_date, ingestion_date - purchase_date > 30 AS late,
+         CAST(CAST(amount * 1.5 AS VARCHAR) AS DECIMAL(38, 6)) AS aud
+  FROM silver
+)
+SELECT ingestion_date, count(*) FILTER (late) / count(*) AS row_share,
+       CAST(coalesce(sum(aud) FILTER (late), 0) AS DOUBLE) / nullif(CAST(sum(aud) AS DOUBLE), 0) AS aud_share
+FROM valued GROUP BY ingestion_date
+"""
+
+MONTHLY_SPEND_RESTATEMENTS_SQL = LANDING_SQL + """
+, added AS (
+  SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS purchase_month,
+         CAST(date_trunc('month', ingestion_date) AS DATE) AS ingestion_month, count(*) AS purchases,
+         sum(CAST(CAST(amount * 1.5 AS VARCHAR) AS DECIMAL(38, 6))) AS added_aud
+  FROM silver GROUP BY ALL
+)
+SELECT *, sum(added_aud) OVER (PARTITION BY purchase_month ORDER BY ingestion_month) AS known_aud FROM added
+"""
+
+CUSTOMER_IDENTITY_HISTORY_SQL = LANDING_SQL + """
+, daily AS (
+  SELECT customer_id, ingestion_date, full_name, email FROM gold
+  QUALIFY row_number() OVER (PARTITION BY customer_id, ingestion_date
+    ORDER BY last_purchase_date DESC, full_name NULLS FIRST, email NULLS FIRST) = 1
+), compared AS (
+  SELECT *, row_number() OVER days = 1 OR full_name IS DISTINCT FROM lag(full_name) OVER days
+         OR email IS DISTINCT FROM lag(email) OVER days AS starts
+  FROM daily WINDOW days AS (PARTITION BY customer_id ORDER BY ingestion_date)
+)
+SELECT customer_id, full_name, email, ingestion_date AS valid_from,
+       lead(ingestion_date) OVER (PARTITION BY customer_id ORDER BY ingestion_date) AS valid_to
+FROM compared WHERE starts
+"""

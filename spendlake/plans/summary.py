@@ -9,12 +9,12 @@ on repeated notices or on how loads are split.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlake.functions.fields import exact_aud, to_cents
+from spendlake.functions.fields import exact_aud, sum_aud, to_cents
 from spendlake.operators.merge import merge_summary
 from spendlake.operators.quality import check_summary
 from spendlake.operators.ranking import top_customers
 from spendlake.operators.rollup import fold_gold, staged_totals
-from spendlake.plans.derived import LANDING_SQL, gold_rows, parsed_rows, to_silver, versions
+from spendlake.plans.derived import LANDING_SQL, gold_rows, parsed_rows, silver_rows, to_silver, versions
 from spendlake.plans.spend import QUANTILE_ACCURACY
 from spendlake.runtime import run_time
 from spendlake.sources.tables import read_lines, read_snapshot
@@ -64,6 +64,26 @@ def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cohort_retention(summary: DataFrame, silver: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month bought again in later months.
+
+    Silver is cut to one row per customer and month before it meets the summary, so
+    the join holds no hot customer.
+    """
+    cohorts = summary.where("first_purchase_date IS NOT NULL").select("customer_id", F.trunc("first_purchase_date", "month").alias("cohort_month"))
+    months = silver.select(F.col("customer_id").cast("bigint").alias("customer_id"), F.trunc("purchase_date", "month").alias("purchase_month")).distinct()
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = months.join(cohorts, "customer_id").groupBy("cohort_month", "purchase_month").agg(F.count(F.lit(1)).alias("active_customers"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "purchase_month", "active_customers", "cohort_customers", (F.col("active_customers") / F.col("cohort_customers")).alias("retention")
+    )
+
+
+def cohort_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention by first-purchase month, counting customers' history before these drops."""
+    return cohort_retention(loaded_summary(spark, folder), silver_rows(spark, folder))
+
+
 def summary_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's summary row after every ingestion day on which it changed.
 
@@ -127,7 +147,7 @@ def naive_append_drift(spark: SparkSession, folder: str) -> DataFrame:
     loadable = v.where(F.col("loadable"))
     silver = to_silver(parsed_rows(read_lines(spark, folder), loadable))
     per_version = silver.groupBy("file_id", "customer_id", "full_name", "email").agg(
-        F.sum(exact_aud(F.col("amount"))).alias("total")
+        sum_aud(exact_aud(F.col("amount"))).alias("total")
     )
     weighted = per_version.join(loadable.select("file_id", "notices"), "file_id").select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
@@ -238,3 +258,16 @@ SELECT coalesce(l.customer_id, n.customer_id) AS customer_id, l.total_spent_aud
 FROM loaded l FULL OUTER JOIN naive n ON l.customer_id = n.customer_id
 WHERE l.total_spent_aud IS DISTINCT FROM n.naive_total
 """
+
+COHORT_RETENTION_BY_MONTH_SQL = LANDING_SQL + """
+, cohorts AS (
+  SELECT customer_id, CAST(date_trunc('month', first_purchase_date) AS DATE) AS cohort_month,
+         count(*) OVER (PARTITION BY date_trunc('month', first_purchase_date)) AS cohort_customers
+  FROM loaded WHERE first_purchase_date IS NOT NULL
+)
+SELECT cohort_month, CAST(date_trunc('month', s.purchase_date) AS DATE) AS purchase_month,
+       count(DISTINCT c.customer_id) AS active_customers, cohort_customers,
+       count(DISTINCT c.customer_id) / cohort_customers AS retention
+FROM silver s JOIN cohorts c ON c.customer_id = s.customer_id
+GROUP BY cohort_month, date_trunc('month', s.purchase_date), cohort_customers
+"""

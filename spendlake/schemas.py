@@ -102,6 +102,15 @@ SUMMARY = StructType(
         StructField("updated_at", TimestampType()),
     ]
 )
+
+# The published summary with what only the next merge or check needs: whether a row
+# has its name and e-mail from staging, where those of a drop come before them, and
+# whether its total is missing because money cannot hold it.
+NAMED_BY_STAGING = "named_by_staging"
+UNFIT = "unfit"
+SUMMARY_STORED = StructType(
+    SUMMARY.fields + [StructField(NAMED_BY_STAGING, BooleanType()), StructField(UNFIT, BooleanType())]
+)
 SUMMARY_COLUMNS = tuple(f.name for f in SUMMARY.fields)
 
 # Object-created notices, one row per notice (a notice may be delivered twice).

@@ -60,10 +60,11 @@ def append_log(
     files: int,
     published_at: dt.datetime,
     summary_buckets: int | None = None,
+    merged_path: str | None = None,
 ) -> None:
     """Publish `version`: one small file appended to the log is the commit point."""
     row = [
-        (version, published_at, manifest_path, summary_path, baseline_path, last_day, files, summary_buckets)
+        (version, published_at, manifest_path, summary_path, baseline_path, last_day, files, summary_buckets, merged_path)
     ]
     spark.createDataFrame(row, LOG).coalesce(1).write.mode("append").parquet(LakePaths(root).log)
 

@@ -2,9 +2,9 @@
 
 Drops live under `<root>/YYYY/MM/DD/...` (leading zeros optional, sub-folders
 allowed). Only names ending in lower-case '.csv' are read, recursively. The
-reader applies the eight-column schema by position -- all fields as text, the
-header line skipped whatever it says -- and the fields are then typed by the
-same rules as `operators.parse`, so files and line tables give identical rows.
+reader skips each file's header, its first line that is not blank, whatever it
+says, and keeps the other lines whole; `operators.parse` then splits and types
+them, so files and line tables give identical rows.
 
 A file rewritten in place counts as a new version of the same object, told apart
 by its modification time.
@@ -15,22 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spendlake.functions.keys import DEFAULT_BRONZE_PREFIX, path_ingestion_date, relative_path
-from spendlake.operators.parse import parse_text_fields
-from spendlake.schemas import BRONZE_COLUMNS, BRONZE_TEXT
+from spendlake.operators.parse import parse_lines
+from spendlake.schemas import BRONZE_COLUMNS
 
-_CORRUPT = "_corrupt_record"
-# Writes a row's fields back as they stood in the file.
-_AS_READ = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_TORN = "_torn"
 
 
-def _csv_reader(reader, root: str):
-    schema = StructType(BRONZE_TEXT.fields + [StructField(_CORRUPT, StringType())])
+def _line_reader(reader, root: str):
+    """Whole lines: a reader without quotes, whose separator no line should hold. Where one does, the line is in _TORN."""
     return (
-        reader.schema(schema)
+        reader.schema(StructType([StructField("line", StringType()), StructField(_TORN, StringType())]))
         .option("header", True)
-        .option("escape", '"')  # a backslash is an ordinary character
+        .option("enforceSchema", True)
+        .option("sep", "\u0001")
+        .option("quote", "")
+        .option("escape", "")
         .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
+        .option("columnNameOfCorruptRecord", _TORN)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", True)
         .csv(root)
@@ -58,15 +59,9 @@ def list_bronze_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def type_bronze_rows(raw: DataFrame, root: str) -> DataFrame:
-    """Type raw text rows of bronze CSV files (batch or stream) read under `root`."""
-    text = raw.select(
-        *_file_version(),
-        F.lit(None).cast("int").alias("line_no"),
-        F.coalesce(_CORRUPT, F.to_csv(F.struct(*BRONZE_COLUMNS), _AS_READ)).alias("line"),
-        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in BRONZE_COLUMNS],
-        F.col(_CORRUPT).isNull().alias("_eight"),
-    )
-    parsed = parse_text_fields(text, "_eight")
+    """Parse the lines of bronze CSV files (batch or stream) read under `root`."""
+    lines = raw.select(*_file_version(), F.lit(None).cast("int").alias("line_no"), F.coalesce(_TORN, "line").alias("line"))
+    parsed = parse_lines(lines, keep_line=True)
     return parsed.withColumn("ingestion_date", path_ingestion_date(F.col("file_path"), root)).select(
         "file_id", "file_path", "event_time", "ingestion_date", "line_no", "line", *BRONZE_COLUMNS, "malformed"
     )
@@ -77,11 +72,11 @@ def read_bronze_csv(spark: SparkSession, root: str) -> DataFrame:
 
     Columns: file_id, file_path, event_time (when the file was written),
     ingestion_date (from the path; NULL for a bad path), line_no (always NULL:
-    a file read in parallel has no line numbers), line (the row as CSV text),
+    a file read in parallel has no line numbers), line,
     the eight typed bronze fields and `malformed`. Empty fields, quoted or not,
     are NULL; a row with other than eight fields is malformed.
     """
-    return type_bronze_rows(_csv_reader(spark.read, root), root)
+    return type_bronze_rows(_line_reader(spark.read, root), root)
 
 
 def stream_bronze_csv(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -94,9 +89,4 @@ def stream_bronze_csv(spark: SparkSession, root: str, files_per_batch: int | Non
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return type_bronze_rows(_csv_reader(reader, root), root)
-
-
-def bad_path_files(parsed: DataFrame) -> DataFrame:
-    """Files whose path names no real ingestion day; a load must not guess one."""
-    return parsed.where(F.col("ingestion_date").isNull()).select("file_path").distinct()
+    return type_bronze_rows(_line_reader(reader, root), root)

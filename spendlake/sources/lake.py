@@ -7,7 +7,8 @@ Layout under a lake root:
     quarantine/ingestion_date=/source_file_id=/ rejected lines with their reason
     outcomes/source_file_id=/      per-version counts by outcome
     gold/year=/month=/day=/        day rollups
-    manifest/<version>-<id>/       current version of every loaded key
+    manifest/<version>-<id>/       current version of every loaded key, and withdrawn keys
+    merged/<version>-<id>/         every staging row merged into the summary so far
     summary/<version>-<id>/        the lifetime summary
     log/                           one row per published version (the commit point)
 
@@ -23,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -32,7 +34,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from spendlake.schemas import GOLD, SILVER, SUMMARY
+from spendlake.schemas import GOLD, SILVER, SUMMARY, SUMMARY_STORED
 
 MANIFEST = StructType(
     [
@@ -40,6 +42,8 @@ MANIFEST = StructType(
         StructField("file_id", LongType()),
         StructField("event_time", TimestampType()),
         StructField("ingestion_date", DateType()),
+        # True for a key taken back out: no version stored up to event_time is loaded.
+        StructField("withdrawn", BooleanType()),
     ]
 )
 
@@ -53,6 +57,7 @@ LOG = StructType(
         StructField("last_day", DateType()),
         StructField("files", LongType()),
         StructField("summary_buckets", IntegerType()),
+        StructField("merged_path", StringType()),
     ]
 )
 
@@ -126,6 +131,10 @@ class LakePaths:
     def reports(self) -> str:
         return f"{self.root}/reports"
 
+    @property
+    def merged(self) -> str:
+        return f"{self.root}/merged"
+
     @property
     def staging(self) -> str:
         return f"{self.root}/staging"
@@ -150,6 +159,15 @@ def latest_version(spark: SparkSession, root: str) -> Row | None:
     return rows[0] if rows else None
 
 
+def published_version(spark: SparkSession, root: str, version: int) -> Row:
+    """The log row of one published version."""
+    log = read_if_present(spark, LOG, LakePaths(root).log)
+    rows = log.where(F.col("version") == version).collect() if log is not None else []
+    if not rows:
+        raise ValueError(f"version {version} was never published under {root}")
+    return rows[0]
+
+
 def read_manifest(spark: SparkSession, root: str, version: Row | None = None) -> DataFrame:
     """Current version of every loaded key, as of `version` (default: the latest)."""
     version = version if version is not None else latest_version(spark, root)
@@ -168,7 +186,7 @@ def bucketed_summary(spark: SparkSession, path: str, buckets: int) -> DataFrame:
     so joins on customer_id shuffle only the other side. Falls back to a plain
     read when the folder cannot be registered as a bucketed table."""
     name = summary_table_name(path)
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SUMMARY.fields)
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SUMMARY_STORED.fields)
     location = path.replace("'", "\\'")
     try:
         spark.sql(
@@ -178,32 +196,29 @@ def bucketed_summary(spark: SparkSession, path: str, buckets: int) -> DataFrame:
         )
         return spark.table(name)
     except AnalysisException:
-        return spark.read.schema(SUMMARY).parquet(path)
+        return spark.read.schema(SUMMARY_STORED).parquet(path)
 
 
 def read_summary(spark: SparkSession, root: str, version: Row | None = None) -> DataFrame:
     """The published lifetime summary (default: the latest version)."""
+    return read_stored_summary(spark, root, version).select(*SUMMARY.fieldNames())
+
+
+def read_stored_summary(spark: SparkSession, root: str, version: Row | None = None) -> DataFrame:
+    """The published summary as the next merge reads it."""
     version = version if version is not None else latest_version(spark, root)
     if version is None or version.summary_path is None:
         raise ValueError(f"no summary has been published under {root}")
     if version.summary_buckets:
         return bucketed_summary(spark, version.summary_path, version.summary_buckets)
-    return spark.read.schema(SUMMARY).parquet(version.summary_path)
-
-
-def read_baseline(spark: SparkSession, root: str, version: Row | None = None) -> DataFrame | None:
-    """The prior summary the lake's drops are merged into, or None before the first load."""
-    version = version if version is not None else latest_version(spark, root)
-    if version is None:
-        return None
-    return spark.read.schema(SUMMARY).parquet(version.baseline_path)
+    return spark.read.schema(SUMMARY_STORED).parquet(version.summary_path)
 
 
 def _current(df: DataFrame, manifest: DataFrame, days=None) -> DataFrame:
     """Rows of the manifest's versions. With `days`, the manifest is cut to those
     days too: a selective filter on the join's other side is what lets dynamic
     partition pruning skip the superseded versions' partitions at the scan."""
-    current = _on_days(manifest, days).select(F.col("file_id").alias("source_file_id"))
+    current = _on_days(manifest, days).where("withdrawn IS NOT TRUE").select(F.col("file_id").alias("source_file_id"))
     return df.join(current, "source_file_id", "left_semi")
 
 

@@ -14,7 +14,7 @@ from spendlake.functions.keys import path_ingestion_date, relative_path
 from spendlake.operators.parse import parse_lines
 from spendlake.plans.load import current_gold, current_silver, load, load_csv_folder
 from spendlake.schemas import BRONZE_COLUMNS, LANDED_FILES, PURCHASE_LINES
-from spendlake.sources.bronze import bad_path_files, read_bronze_csv
+from spendlake.sources.bronze import read_bronze_csv
 from spendlake.sources.lake import read_quarantine, read_summary
 from spendlake.streaming.bronze import start_bronze_stream
 
@@ -27,6 +27,9 @@ BODY = [
     "10,Ha,Uy,j@x.test,10,2024-01-15,100.00,USD,extra",
     ',Lu,Za,o@x.test,16,2024-01-15,1.00,USD',
     '14,"",Yu,n@x.test,14,2024-1-5,14.00,USD',
+    '15,"Ann" Marie,Ann "x,y" B,"Ann ""A, B""",15,"2024-01-15",1.00,"US"D',
+    '16,A\\,"B\\",c@x.test,16,2024-01-15,1.00,usd',
+    '17,Never "closed,Xu,d@x.test,17,2024-01-15,1.00,USD',
     "24, Sa,Hi,v@x.test,24,2024-01-15, 7.5,USD",
     "0019,Ol,Cd,q@x.test,+19,2024-01-15,1e3,USD",
 ]
@@ -73,7 +76,6 @@ def test_days_from_paths(spark, bronze_root):
         "e.csv": None,
         "f.csv": None,
     }
-    assert bad_path_files(read_bronze_csv(spark, bronze_root)).count() == 2
 
 
 def test_same_rows_as_line_parser(spark, bronze_root):
@@ -133,7 +135,8 @@ def test_quarantine_holds_the_rejected_rows_as_text(spark, bronze_root, tmp_path
         (BODY[3], "malformed"),
         (BODY[4], "malformed"),
         (BODY[5], "missing_customer_id"),
-        (BODY[7], "malformed"),
+        (BODY[9], "malformed"),
+        (BODY[10], "malformed"),
     }
 
 
@@ -160,7 +163,7 @@ def test_stream_builds_the_same_lake_as_a_batch_load(spark, tmp_path):
     start_bronze_stream(spark, str(bronze), streamed, checkpoint, 1).awaitTermination()
     load_csv_folder(spark, str(bronze), loaded)
     assert layers(spark, streamed) == layers(spark, loaded)
-    assert current_silver(spark, streamed).count() == 6
+    assert current_silver(spark, streamed).count() == 7
     bad = spark.read.parquet(f"{streamed}/reports/*/versions").where("status = 'bad_path'")
     assert [r.object_key for r in bad.collect()] == ["datalake/bronze/misc/f.csv"]
 

@@ -135,3 +135,19 @@ def test_split_valid_covers_every_row(spark):
     assert valid.count() + rejected.count() == parsed.count()
     assert "reject_reason" not in valid.columns
     assert rejected.where("reject_reason IS NULL").count() == 0
+
+
+@pytest.mark.parametrize(
+    "written, name",
+    [('"Ann" Marie', "Ann Marie"), ('Ann "x,y" B', "Ann x,y B"), ('"Ann ""A, B"""', "Ann A, B"), ('""', None), ('" "', " ")],
+)
+def test_quotes_may_stand_anywhere_in_a_field(spark, written, name):
+    lines = spark.createDataFrame([(1, 2, f"1,{written},Ito,a@x.test,1,2024-01-15,1.00,USD")], PURCHASE_LINES)
+    row = parse_lines(lines).first()
+    assert (row.first_name, row.last_name, row.currency, row.malformed) == (name, "Ito", "USD", False)
+
+
+def test_a_very_long_field_is_split(spark):
+    long = '"a,b" c' * 200_000
+    lines = spark.createDataFrame([(1, 2, f"1,{long},Ito,a@x.test,1,2024-01-15,1.00,USD")], PURCHASE_LINES)
+    assert parse_lines(lines).first().first_name == long.replace('"', "")

@@ -25,6 +25,10 @@ CASES = [
     (spend.repeated_purchase_ids, spend.REPEATED_PURCHASE_IDS_SQL),
     (spend.customers_with_many_identities, spend.CUSTOMERS_WITH_MANY_IDENTITIES_SQL),
     (spend.purchase_lag_histogram, spend.PURCHASE_LAG_HISTOGRAM_SQL),
+    (spend.late_purchase_share_per_day, spend.LATE_PURCHASE_SHARE_PER_DAY_SQL),
+    (spend.monthly_spend_restatements, spend.MONTHLY_SPEND_RESTATEMENTS_SQL),
+    (spend.customer_identity_history, spend.CUSTOMER_IDENTITY_HISTORY_SQL),
+    (summary.cohort_retention_by_month, summary.COHORT_RETENTION_BY_MONTH_SQL),
     (summary.rebuild_summary_from_gold, summary.REBUILD_SUMMARY_FROM_GOLD_SQL),
     (summary.loaded_summary, summary.LOADED_SUMMARY_SQL),
     (summary.top_customers_by_spend, summary.TOP_CUSTOMERS_BY_SPEND_SQL),

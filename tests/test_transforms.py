@@ -6,6 +6,7 @@ import pytest
 from reference import plan_text
 
 from spendlake.operators import transforms
+from spendlake.operators.rollup import count_and_sum
 from spendlake.schemas import BRONZE
 
 DAY = dt.date(2023, 11, 30)
@@ -47,3 +48,9 @@ def test_another_currency_and_rate(spark, currency):
     df = spark.createDataFrame([(c, 3.0) for c in ("USD", "JPY", " USD", "Usd", None)], "currency string, amount double")
     kept = transforms.convert_to_aud(transforms.filter_by_currency(df, currency), 0.5).collect()
     assert [tuple(r) for r in kept] == [(currency, 3.0, 1.5)]
+
+
+def test_doubles_add_up_alike_in_any_order(spark):
+    values = [1e27, -1e27, 1e-13, 0.1, 0.2, 0.3, 1e300, -1e300, 0.0] * 3
+    sums = {count_and_sum(spark.createDataFrame([("k", v) for v in some], "k string, v double").repartition(n), ["k"], "v").first() for n, some in ((1, values), (7, values[::-1]))}
+    assert len(sums) == 1 and sums.pop() == ("k", 27, pytest.approx(1.8))
