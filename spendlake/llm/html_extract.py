@@ -23,6 +23,7 @@ markup is fine. An empty table gives an empty result. Other columns are ignored.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -83,9 +84,39 @@ class Page(NamedTuple):
     texts: list[tuple[int, str]]
 
 
+class OpenElements:
+    """The open elements from the outermost in, and where those of each tag stand among them.
+
+    Finding the innermost one of a tag takes the same time however many are open.
+    """
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.containers: list[int] = []
+
+    def open(self, tag: str) -> None:
+        if tag in CONTAINERS:
+            self.containers.append(len(self.tags))
+        self.places[tag].append(len(self.tags))
+        self.tags.append(tag)
+
+    def innermost(self, tag: str) -> int:
+        """The place of the innermost open element of a tag, or -1."""
+        return self.places[tag][-1] if self.places[tag] else -1
+
+    def close_from(self, place: int) -> None:
+        while len(self.tags) > place:
+            tag = self.tags.pop()
+            self.places[tag].pop()
+            if tag in CONTAINERS:
+                self.containers.pop()
+
+
 def parse(html: str) -> Page:
     page = Page([-1], ["html"], [0], [0], [])
     opened, unread, in_link, said, at = [0], 0, 0, [], 0
+    blocks, skipped = OpenElements(), OpenElements()
 
     def end_text():
         text = " ".join(unescape("".join(said)).split())
@@ -99,49 +130,45 @@ def parse(html: str) -> Page:
             if in_link:
                 page.links[opened[-1]] += len(text)
 
+    def close_from(place):
+        blocks.close_from(place)
+        del opened[place + 1 :]  # the page itself comes first and stays open
+
     def close(tags):
         """Ends the innermost open element of these tags, if no container is in between."""
-        for i in range(len(opened) - 1, 0, -1):
-            tag = page.tags[opened[i]]
-            if tag in tags:
-                del opened[i:]
-                return
-            if tag in CONTAINERS:
-                return
+        place = max(map(blocks.innermost, tags))
+        if place >= 0 and (not blocks.containers or place >= blocks.containers[-1]):
+            close_from(place)
 
-    skipped: list[str] = []
     while m := MARKUP.search(html, at):
         say(html[at : m.start()])
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
             continue
-        if skipped == ["head"] and not m[1] and tag not in IN_HEAD:
-            skipped.clear()
+        if skipped.tags == ["head"] and not m[1] and tag not in IN_HEAD:
+            skipped.close_from(0)
             unread = 0
         if m[1]:
-            if skipped and tag in skipped:
-                del skipped[len(skipped) - 1 - skipped[::-1].index(tag) :]
-                unread = len(skipped)
+            if skipped.innermost(tag) >= 0:
+                skipped.close_from(skipped.innermost(tag))
+                unread = len(skipped.tags)
             elif tag == "a":
                 in_link = 0
-            elif tag in BLOCKS and not unread:
-                for i in range(len(opened) - 1, 0, -1):
-                    if page.tags[opened[i]] == tag:
-                        end_text()
-                        del opened[i:]
-                        break
+            elif tag in BLOCKS and not unread and blocks.innermost(tag) >= 0:
+                end_text()
+                close_from(blocks.innermost(tag))
         elif tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(html, at)
             at = end.start() if end else len(html)
-            skipped.append(tag)
-            unread = len(skipped)
+            skipped.open(tag)
+            unread = len(skipped.tags)
         elif tag in ("svg", "math") and m[3].endswith("/"):
             pass  # these two can close themselves
         elif tag in UNREAD:
-            skipped.append(tag)
-            unread = len(skipped)
+            skipped.open(tag)
+            unread = len(skipped.tags)
         elif tag == "body":
-            skipped.clear()
+            skipped.close_from(0)
             unread = 0
         elif tag == "br":
             say(" ")
@@ -159,6 +186,7 @@ def parse(html: str) -> Page:
                 page.kinds.append(-1 if {tag, *names} & ASIDE or HIDDEN.search(m[3]) else 1 if {tag, *names} & ARTICLE else 0)
                 page.links.append(0)
                 opened.append(len(page.tags) - 1)
+                blocks.open(tag)
     say(html[at:])
     end_text()
     return page

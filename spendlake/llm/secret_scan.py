@@ -22,7 +22,7 @@ from spendlake.llm.common import read_documents, saved
 from spendlake.runtime import new_run_folder
 
 # Change the version with any rule; texts are then scanned anew.
-RULE_VERSION = "2024-1"
+RULE_VERSION = "2024-2"
 
 # Kind -> (pattern, group that must be long enough, its least length, texts that any match has one of).
 RULES = {
@@ -35,7 +35,7 @@ RULES = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18, ("akia",)),
     "hex": (re.compile(r"[0-9a-f]+"), 0, 16, ()),
     "private_key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"), 0, 1, ("private key-----",)),
-    "web_token": (re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 1, ("eyj",)),
+    "web_token": (re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 1, ("eyj",)),
     "host_token": (re.compile(r"(?:gh[pousr]_|glpat-|xox[abprs]-)[A-Za-z0-9_-]+"), 0, 20, ("gh", "glpat-", "xox")),
 }
 BASE_KINDS = ("assign", "access", "hex")

@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 import numpy as np
@@ -60,6 +61,17 @@ def test_broken_markup():
     assert len(texts("<div>" * 5000 + "deep")) == 1
 
 
+@pytest.mark.parametrize(
+    "html",
+    ["<div>" * 100_000 + "x", "<div>" * 50_000 + "</p>" * 50_000 + "x", "<ul><li>" + "<div>" * 50_000 + "<ul></ul><li>x" * 50_000, "<svg>" * 50_000 + "</math>" * 50_000],
+    ids=["open", "stray ends", "items", "drawings"],
+)
+def test_time_grows_with_the_page(html):
+    start = time.process_time()
+    describe(parse(html))
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("n", [1, 30])
 def test_tables_without_telling_names(spark, n):
     menu = "".join(f'<li><a href="/{i}">Punkt {i}</a></li>' for i in range(8))
