@@ -51,7 +51,7 @@ def test_no_python_in_plan(spark, small_tables, query):
 
 def test_line_scan_prunes_and_pushes(spark, small_tables):
     plan = plan_text(spend.daily_usd_spend(spark, small_tables))
-    assert "PushedFilters: [IsNotNull(line_no), IsNotNull(line), GreaterThan(line_no,1)" in plan
+    assert "PushedFilters: [IsNotNull(line), Or(IsNull(line_no),GreaterThan(line_no,1))" in plan
     assert "BroadcastHashJoin" in plan
 
 
