@@ -1,92 +1,145 @@
 """Removes passages that earlier documents already hold, in runs of lines.
 
-A line is repeated if it stands in a short passage that an earlier document also
-holds: as few neighbouring lines as have PASSAGE_WORDS words together. A line of
-that length is such a passage by itself; shorter ones (headings, lists, menus,
-code) count with the lines before or after them. Every passage of a text is
-looked up, from each line onwards and back from each line, so what two documents
-share is found from its first line to its last, whatever surrounds it. Runs of
-neighbouring repeated lines with more than `min_words` words go.
+Texts are cut into chunks of lines at borders that depend on the lines alone. A
+line with CHUNK_WORDS words is a chunk by itself. Among shorter ones (headings,
+lists, menus, code) a hash rolls over the lines' hashes, and a chunk may start
+at every line where it has no peak; it ends at the first border behind which it
+has CHUNK_WORDS words. Chunks may overlap, and every shared passage of more than
+`min_words` words holds at least one that is the same wherever the passage stands.
+
+Chunks that occur in several documents are compared by their bytes and then serve
+as seeds: each grows, line by line, over the lines around it that the first
+document with the chunk also has there. What grows together is a run, and runs
+with more than `min_words` words go.
 
 Words are runs of characters other than white space. Blank lines have none: they
 do not part a passage, and go with the line they follow.
 
-A passage counts as repeated in every document but the one with the lowest id.
+A chunk counts as repeated in every document but the one with the lowest id.
 One that occurs only within one document stays, and so does a short repeated
 line by itself. Null texts stay null; a text that is wholly repeated becomes
 empty. Rows that share an id are one document, so none of them loses text to
 another. Rows without an id come after all others. An empty table gives an empty
 result. Other columns pass through untouched, whatever their names.
 
-Everything runs as built-in column functions. Passages are compared by 128-bit
-digests, and only digests and positions are shuffled to find them. A very common
-passage is counted in every task before its counts are shuffled; only its
-position moves after that.
+Everything runs as built-in column functions. Chunks are computed once and
+written out. A Bloom filter over their hashes tells which of them may occur again,
+and only those are shuffled. Chunks that very many documents hold meet their
+first document in a broadcast join, so no task gathers them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spendlake.llm.common import let, read_documents, row_key
+from spendlake.llm.common import let, read_documents, row_key, saved
+from spendlake.llm.exact_dedup import LARGE_GROUP_IN, cell_count, repeated_cells, with_possible_copies
 from spendlake.llm.quality_rules import SPACE
 
 # Repeated runs must have more words than this to go.
 MIN_WORDS = 50
-# Passages that are looked up have at least so many words.
-PASSAGE_WORDS = 8
+# Chunks have at least so many words.
+CHUNK_WORDS = 8
 
 
-def line_passages(text: Column, least: int) -> Column:
-    """The shortest passages of whole lines with `least` words: start and stop line, and a digest."""
+def line_chunks(text: Column, least: int) -> Column:
+    """The chunks of a text: start and stop line, the lines with words, and the short lines before and after."""
 
     def of_lines(lines):
-        # No passage needs more than `least` words of a line, so counting ends there.
+        # No chunk needs more than `least` words of a line, so counting ends there.
         words = lambda line: F.size(F.filter(F.split(line, SPACE + "+", least + 2), lambda w: w != ""))
-        facts = F.transform(lines, lambda line, at: F.struct(at.alias("at"), line.alias("line"), words(line).alias("words")))
-        return let(F.filter(facts, lambda f: f.words > 0), lambda f: of_filled(f, F.size(lines)))
-
-    def of_filled(filled, end):
+        facts = F.transform(lines, lambda line, at: F.struct(at.alias("at"), line.alias("line"), words(line).alias("words"), F.xxhash64(line).alias("hash")))
+        return let(F.filter(facts, lambda f: f.words > 0), lambda f: let(rolled(f, F.size(lines)), of_filled))
+
+    def rolled(filled, end):
+        following = lambda i: F.get(filled, i + 1)
+        return F.transform(
+            filled,
+            lambda f, i: F.struct(
+                f.at.alias("at"), f.line.alias("line"), f.words.alias("words"), f.hash.alias("hash"),
+                F.coalesce(following(i).at, end).alias("stop"),
+                F.xxhash64(f.hash, following(i).hash).alias("rolled"),
+            ),
+        )
+
+    def of_filled(filled):
+        def is_border(i):
+            before, here, after = F.get(filled, i - 1), F.get(filled, i), F.get(filled, i + 1)
+            long = (before.words >= least) | (here.words >= least)
+            return F.coalesce(long | (here.rolled <= before.rolled) | (here.rolled <= after.rolled), F.lit(True))
+
+        def part(i):
+            """From one border to the next: two peaks never follow each other, so these are one or two lines."""
+            lines = F.when(is_border(i + 1), 1).otherwise(2)
+            return let(lines, lambda n: F.struct(i.alias("first"), n.alias("lines"), (F.get(filled, i).words + F.when(n == 2, F.get(filled, i + 1).words).otherwise(0)).alias("words")))
+
+        borders = F.filter(F.transform(filled, lambda _, i: F.when(is_border(i), i)), lambda i: i.isNotNull())
+        return let(F.transform(borders, part), lambda parts: of_parts(filled, parts))
+
+    def of_parts(filled, parts):
         def reach(around):
-            """How many of these lines it takes to have enough words, and the words."""
             none = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words"))
-            add = lambda so_far, f: F.struct((so_far.lines + 1).alias("lines"), (so_far.words + f.words).alias("words"))
-            return F.aggregate(around, none, lambda so_far, f: F.when(so_far.words >= least, so_far).otherwise(add(so_far, f)))
-
-        def passage(first, lines):
+            add = lambda so_far, p: F.struct((so_far.lines + p.lines).alias("lines"), (so_far.words + p.words).alias("words"))
+            return F.aggregate(around, none, lambda so_far, p: F.when(so_far.words >= least, so_far).otherwise(add(so_far, p)))
+
+        def short(around):
+            """The lines up to the first that is a chunk by itself."""
+            long = lambda a: F.array_position(F.transform(a, lambda f: f.words >= least), True).cast("int")
+            return let(around, lambda a: F.slice(a, 1, F.when(long(a) > 0, long(a) - 1).otherwise(F.size(a))))
+
+        def chunk(first, lines):
+            edge = 2 * least
+            before = short(F.reverse(F.slice(filled, F.greatest(first + 1 - edge, F.lit(1)), F.least(first, F.lit(edge)))))
+            after = short(F.slice(filled, first + lines + 1, edge))
             return F.struct(
                 F.get(filled, first).at.alias("start"),
-                F.coalesce(F.get(filled, first + lines).at, end).alias("stop"),
-                F.unhex(F.md5(F.array_join(F.slice(filled, first + 1, lines).line, "\n"))).alias("digest"),
+                F.get(filled, first + lines - 1).stop.alias("stop"),
+                F.array_join(F.slice(filled, first + 1, lines).line, "\n").alias("text"),
+                F.transform(before, lambda f: F.struct(f.at.alias("at"), f.hash.alias("hash"))).alias("before"),
+                F.transform(after, lambda f: F.struct(f.stop.alias("at"), f.hash.alias("hash"))).alias("after"),
             )
 
-        def onwards(i):
-            return let(reach(F.slice(filled, i + 1, least)), lambda r: F.when(r.words >= least, passage(i, r.lines)))
-
-        def back(f, i):
-            before = F.reverse(F.slice(filled, F.greatest(i + 2 - least, F.lit(1)), F.least(i + 1, F.lit(least))))
-            # Without its last line too short: the passage is also found onwards from its first line.
-            new = lambda r: (r.words >= least) & (r.words - f.words >= least)
-            return let(reach(before), lambda r: F.when(new(r), passage(i + 1 - r.lines, r.lines)))
+        whole = lambda p, k: let(reach(F.slice(parts, k + 1, least)), lambda r: F.when(r.words >= least, chunk(p.first, r.lines)))
+        return F.filter(F.transform(parts, whole), lambda c: c.isNotNull())
 
-        def around(f, i):
-            return F.when(f.words >= least, F.array(passage(i, F.lit(1)))).otherwise(F.array(onwards(i), back(f, i)))
+    return let(F.split(text, "\n", -1), of_lines)
 
-        return F.filter(F.flatten(F.transform(filled, around)), lambda p: p.isNotNull())
 
-    return let(F.split(text, "\n", -1), of_lines)
+def grown(edge: Column, around: Column, first: Column) -> Column:
+    """Where a chunk's edge gets to over the lines `around` it that the first document also has, by their hashes `first`."""
+    same = F.zip_with(around, first, lambda a, b: F.coalesce(a.hash == b, F.lit(False)))
+    lines = F.array_position(F.concat(same, F.array(F.lit(False))), False).cast("int") - 1
+    return F.coalesce(F.get(around, lines - 1).at, edge)
+
+
+def repeated_chunks(chunks: DataFrame) -> DataFrame:
+    """(key, start, stop): where documents hold a chunk that one before them also holds, with the equal lines around it."""
+    total = chunks.count()
+    cells = cell_count(total)
+    again = with_possible_copies(chunks, saved(repeated_cells(chunks, cells), "repeated-chunk-cells"), cells).where("possible")
+    hashes = lambda around: F.transform(around, lambda f: f.hash).alias(around)
+    held = again.groupBy("digest").agg(
+        F.min(F.when(F.col("key.id").isNotNull(), F.struct(F.col("key.id").alias("id"), hashes("before"), hashes("after")))).alias("first"),
+        F.max("key.id").alias("high"),
+        F.max(F.col("key.id").isNull()).alias("unnamed"),
+        F.count(F.lit(1)).alias("places"),
+        (F.min("text") == F.max("text")).alias("same_bytes"),  # a hash that two texts share removes neither
+    )
+    repeated = saved(held.where("same_bytes AND first IS NOT NULL AND (first.id != high OR unnamed)").select("digest", "first", "places"), "repeated-chunks")
+    # There are fewer than LARGE_GROUP_IN of these, whatever the table holds.
+    common = F.broadcast(repeated.where(F.col("places") * LARGE_GROUP_IN > total))
+    others = again.join(common.select("digest"), "digest", "left_anti").join(repeated.where(F.col("places") * LARGE_GROUP_IN <= total), "digest")
+    found = again.join(common, "digest").unionByName(others).where(F.col("key.id").isNull() | (F.col("key.id") > F.col("first.id")))
+    return found.select("key", grown(F.col("start"), F.col("before"), F.col("first.before")).alias("start"), grown(F.col("stop"), F.col("after"), F.col("first.after")).alias("stop"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(key, runs): the runs of repeated lines of each document that has any, in order."""
-    # Short enough to cover every line of a shared run with more than `min_words` words.
-    least = min(PASSAGE_WORDS, (min_words + 3) // 2)
-    rows = docs.where(F.col(text_col) != "").select(row_key(id_col, text_col).alias("key"), line_passages(F.col(text_col), least).alias("passages"))
-    places = rows.select("key", F.inline("passages"))
-    held = places.groupBy("digest").agg(F.min("key.id").alias("low"), F.max("key.id").alias("high"), F.max(F.col("key.id").isNull()).alias("unnamed"))
-    repeated = held.where("low IS NOT NULL AND (low != high OR unnamed)").select("digest", "low")
-    found = places.join(repeated, "digest").where(F.col("key.id").isNull() | (F.col("key.id") > F.col("low")))
-    found = found.select("key", "start", "stop").distinct()
+    # Short enough for every shared passage with more than `min_words` words to hold a whole chunk.
+    least = min(CHUNK_WORDS, min_words // 7 + 1)
+    rows = docs.where(F.col(text_col) != "").select(row_key(id_col, text_col).alias("key"), line_chunks(F.col(text_col), least).alias("chunks"))
+    chunks = saved(rows.select("key", F.inline("chunks")).withColumn("digest", F.xxhash64("text")), "line-chunks")
+    found = repeated_chunks(chunks).distinct()
     in_order = Window.partitionBy("key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (

@@ -99,3 +99,42 @@ def test_words_may_be_parted_by_tabs(spark):
     rng = random.Random(6)
     table = "\n".join(prose(rng, 8).replace(" ", "\t") for _ in range(10))
     assert after_cutting(spark, f"{prose(rng, 9)}\n{table}", f"one\n{table}\ntwo") == "one\ntwo"
+
+
+def plain_cut(first, second):
+    """`second` without the longest runs of lines that `first` has too, found by comparing every pair of lines."""
+    one, two = [[(n, x) for n, x in enumerate(t.split("\n")) if x.split()] for t in (first, second)]
+    gone = set()
+    for i in range(len(one)):
+        for j in range(len(two)):
+            if i and j and one[i - 1][1] == two[j - 1][1]:
+                continue
+            n = 0
+            while i + n < len(one) and j + n < len(two) and one[i + n][1] == two[j + n][1]:
+                n += 1
+            if sum(len(x.split()) for _, x in two[j : j + n]) > 50:
+                stop = two[j + n][0] if j + n < len(two) else len(second.split("\n"))
+                gone |= set(range(two[j][0], stop))
+    return "\n".join(x for n, x in enumerate(second.split("\n")) if n not in gone)
+
+
+def test_against_comparing_every_pair_of_lines(spark):
+    rng = random.Random(7)
+    line = lambda most: prose(rng, rng.randint(1, most)) + "\n" * rng.choice([0, 0, 0, 1, 2])
+    block = lambda: [line(most) for most in [rng.choice([2, 7, 7, 12, 30])] for _ in range(rng.randint(1, 20))]
+    docs, expected = [], {}
+    for n in range(150):
+        shared = [block() for _ in range(3)]
+        first, second = ("\n".join(x for part in rng.sample(shared, 3) for x in [*part, *block()]) for _ in range(2))
+        docs += [(n, first), (1000 + n, second)]
+        expected |= {n: first, 1000 + n: plain_cut(first, second)}
+    assert sum(expected[i] != text for i, text in docs) > 50
+    assert texts(drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))) == expected
+
+
+def test_very_common_passages(spark, passages):
+    rng, one_line, several, _ = passages
+    shared = [one_line, several]
+    docs = [(n, f"{prose(rng, 9)}\n{shared[n % 2]}") for n in range(3000)]
+    left = texts(drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")))
+    assert left == {n: text if n < 2 else text.split("\n")[0] for n, text in docs}
