@@ -16,8 +16,9 @@ windows of an item without an id count as hits but name no item.
 Other columns pass through untouched, whatever their names.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ from spendlake.llm.common import read_benchmark, read_documents, saved
 WINDOW = 13
 # A document is contaminated when hit words are at least one in so many.
 HIT_WORDS_IN = 20
-# Benchmark text per broadcast block.
+# Benchmark text per broadcast block. Its windows take four times as much in each worker process, and eight while they are laid out.
 BLOCK_BYTES = 32 << 20
+TEXTS_AT_ONCE = 512
 
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -50,47 +52,76 @@ def rolling_hashes(ids: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def window_hashes(windows: Iterable[tuple[int, ...]], n: int) -> np.ndarray:
-    """The same hash for windows that are given one by one."""
-    table = np.array(list(windows), np.uint64).reshape(-1, n)
-    out = np.zeros(len(table), np.uint64)
-    for i in range(n):
-        out = out * _FACTOR + table[:, i]
-    return out
+def word_numbers(words: list[bytes]) -> np.ndarray:
+    """A number for every word, the same within one process."""
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+
+
+class Windows(NamedTuple):
+    """All windows of one size, by ascending hash."""
+
+    hashes: np.ndarray
+    firsts: np.ndarray  # their first words, counted through all items
+    owners: np.ndarray  # the items they stand in
 
 
 class WindowSet:
-    """The windows of some benchmark items, found by hash and compared word by word."""
+    """The windows of some benchmark items, found by hash and compared word by word.
+
+    Only the items travel. Each worker process lays out their windows on first
+    use and keeps them: the words as one text, and a few numbers for each word.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], window: int):
-        self.vocabulary: dict[bytes, int] = {}
-        windows: dict[int, dict[tuple[int, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
-            n = min(window, len(ids))
-            for i in range(len(ids) - n + 1 if ids else 0):
-                windows[n][tuple(ids[i : i + n])].add(item)
-        self.items = {n: dict(found) for n, found in windows.items()}
-        self.hashes = {n: np.unique(window_hashes(found, n)) for n, found in self.items.items()}
+        self.items, self.window = items, window
+
+    @cached_property
+    def words(self) -> tuple[bytes, np.ndarray]:
+        """The items' words, each with a space behind it, and where each starts."""
+        text = b"".join(b" ".join([*words_of(t), b""]) for _, t in self.items)
+        spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+        return text, np.concatenate([[0], spaces + 1]).astype(np.int32 if len(text) < 1 << 31 else np.int64)
+
+    def phrase(self, first: int, n: int) -> bytes:
+        text, starts = self.words
+        return text[starts[first] : starts[first + n]]
+
+    @cached_property
+    def windows(self) -> dict[int, Windows]:
+        numbers = [word_numbers(words_of(t)) for _, t in self.items]
+        counts = np.array(list(map(len, numbers)), np.int64)
+        starts, sizes = np.cumsum(counts) - counts, np.minimum(counts, self.window)
+        numbers, out = np.concatenate([np.zeros(0, np.uint64), *numbers]), {}
+        for n in set(sizes.tolist()) - {0}:
+            items = np.flatnonzero(sizes == n)
+            each = counts[items] - n + 1
+            owners = np.repeat(items, each).astype(np.int32)
+            firsts = (np.arange(each.sum()) + np.repeat(starts[items] - np.cumsum(each) + each, each)).astype(np.int32)
+            hashes = rolling_hashes(numbers, n)[firsts]
+            order = np.argsort(hashes, kind="stable")
+            hashes, firsts, owners = hashes[order], firsts[order], owners[order]
+            kept = np.ones(len(order), bool)
+            for i in np.flatnonzero((hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])).tolist():
+                kept[i] = self.phrase(firsts[i], n) != self.phrase(firsts[i + 1], n)
+            out[n] = Windows(hashes[kept], firsts[kept], owners[kept])
+        return out
 
     def find(self, texts: list[bytes]) -> tuple[list[int], dict[int, tuple[list[tuple[int, int]], set[str]]]]:
         """Each text's word count, and for texts with windows their places and items."""
-        number, ids, starts = self.vocabulary.get, [], [0]
+        words, starts = [], [0]
         for t in texts:
-            ids.extend([number(w, 0) for w in words_of(t)])
-            ids.append(0)  # no window runs from one text into the next
-            starts.append(len(ids))
-        ids, starts = np.array(ids, np.uint64), np.array(starts)
-        known = np.concatenate([[0], np.cumsum(ids > 0)])
+            words += words_of(t)
+            words.append(b"\n")  # no window runs from one text into the next
+            starts.append(len(words))
+        numbers, starts = word_numbers(words), np.array(starts)
         found: dict[int, tuple[list[tuple[int, int]], set[str]]] = {}
-        for n, hashes in self.hashes.items():
-            runs = np.flatnonzero(known[n:] - known[:-n] == n)
-            if not len(runs):
-                continue
-            hashed = rolling_hashes(ids, n)[runs]
-            at = np.minimum(np.searchsorted(hashes, hashed), len(hashes) - 1)
-            for i in runs[hashes[at] == hashed].tolist():
-                items = self.items[n].get(tuple(ids[i : i + n].tolist()))
+        for n, (hashes, firsts, owners) in self.windows.items():
+            hashed = rolling_hashes(numbers, n)
+            at = np.searchsorted(hashes, hashed)
+            for i in np.flatnonzero(hashes[np.minimum(at, len(hashes) - 1)] == hashed).tolist():
+                phrase = b" ".join([*words[i : i + n], b""])
+                equal = range(at[i], np.searchsorted(hashes, hashed[i], "right"))
+                items = {self.items[owners[k]][0] for k in equal if self.phrase(firsts[k], n) == phrase}
                 if items:
                     text = int(np.searchsorted(starts, i, "right")) - 1
                     places, seen = found.setdefault(text, ([], set()))
@@ -122,12 +153,11 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int, id_col: str, text_
 
 def _scan(rows: DataFrame, items: list[tuple[str, bytes]], window: int) -> DataFrame:
     """`rows` (row, text, n_words, hits, item_ids) with what one block of items adds."""
-    model, schema = rows.sparkSession.sparkContext.broadcast(items), rows.schema
+    model, schema = rows.sparkSession.sparkContext.broadcast(WindowSet(items, window)), rows.schema
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = WindowSet(model.value, window)
-        for b in batches:
-            counts, found = windows.find(b.column("text").to_pylist())
+        for b in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
+            counts, found = model.value.find(b.column("text").to_pylist())
             hits, ids = b.column("hits").to_pylist(), b.column("item_ids").to_pylist()
             for i, (places, names) in found.items():
                 hits[i] = [{"start": x, "stop": y} for x, y in merged([*((h["start"], h["stop"]) for h in hits[i]), *places])]

@@ -1,10 +1,11 @@
 import hashlib
 import re
+import tracemalloc
 
 import pytest
 
 from spendlake.llm.common import read_benchmark, read_documents
-from spendlake.llm.decontaminate import benchmark_hits, contamination_report, drop_contaminated
+from spendlake.llm.decontaminate import WindowSet, benchmark_hits, contamination_report, drop_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -73,6 +74,15 @@ def test_benchmark_in_blocks_gives_the_same(quoted):
     assert sorted(map(str, benchmark_hits(docs, items, block_bytes=30).collect())) == sorted(map(str, whole))
 
 
+def test_windows_take_little_more_memory_than_the_text():
+    items = [(str(i), b" ".join(b"word%d" % (i * k % 99991) for k in range(200))) for i in range(1000)]
+    tracemalloc.start()
+    WindowSet(items, 13).windows
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 12 * sum(len(text) for _, text in items)
+
+
 def test_odd_rows(odd_documents, no_documents, quoted):
     kept = drop_contaminated(odd_documents, quoted[1])
     assert kept.columns == odd_documents.columns and kept.count() == odd_documents.count()
