@@ -45,7 +45,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A word with the spaces before it.
 WORDS = re.compile(" +[^ ]*")
 # Words whose ids one worker keeps; beyond it the memory starts afresh.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 600_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -123,31 +123,32 @@ class PieceTokenizer:
             self.known[word] = pack(f"{len(ids)}i", *ids) if spelled else None
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """For two rising lists with the same last number: the index after each number they share, in both."""
-    stops_a: list[int] = []
-    stops_b: list[int] = []
+    starts_a, starts_b, lengths = [], [], []  # runs of numbers that agree one to one
     i = j = 0
     while i < len(a):
-        start, stretch, parted = i, 8, False
-        while i < len(a) and not parted:
-            differ = list(map(ne, a[i : i + stretch], b[j : j + stretch]))
-            parted = True in differ
-            same = differ.index(True) if parted else len(differ)
-            i, j, stretch = i + same, j + same, 2 * stretch
-        stops_a.extend(range(start + 1, i + 1))
-        stops_b.extend(range(j - i + start + 1, j + 1))
-        if not parted:
-            break
-        while a[i] != b[j]:
-            if a[i] < b[j]:
-                i += 1
-            else:
-                j += 1
-        i, j = i + 1, j + 1
-        stops_a.append(i)
-        stops_b.append(j)
-    return stops_a, stops_b
+        starts_a.append(i)
+        starts_b.append(j)
+        stretch = 8
+        while (some := a[i : i + stretch]) == (others := b[j : j + stretch]) and some:
+            i, j, stretch = i + len(some), j + len(some), 2 * stretch
+        if some:
+            same = list(map(ne, some, others)).index(True)
+            i, j = i + same, j + same
+        lengths.append(i - starts_a[-1])
+        if some:
+            x, y = a[i], b[j]
+            while x != y:
+                if x < y:
+                    i += 1
+                    x = a[i]
+                else:
+                    j += 1
+                    y = b[j]
+    first, other, length = np.array([starts_a, starts_b, lengths], np.int32)
+    stops = np.arange(1, length.sum() + 1, dtype=np.int32) + np.repeat(first - np.cumsum(length, dtype=np.int32) + length, length)
+    return stops, stops + np.repeat(other - first, length)
 
 
 class Aligner:
@@ -163,8 +164,7 @@ class Aligner:
         if b is None:
             return (np.zeros(0, np.int32),) * 4
         a = self.a.encode(" " + text)
-        stops = common_ends(*(np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, (a, b))))
-        return a, b, *(np.array(s, np.int32) for s in stops)
+        return a, b, *common_ends(*(np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, (a, b))))
 
 
 @lru_cache(maxsize=1)
@@ -211,6 +211,12 @@ class _Pairs(dict):
 _pairs = _Pairs()  # there are few kinds of links
 
 
+@lru_cache(maxsize=50_000)
+def _group(a: tuple[int, ...], b: tuple[int, ...]) -> str:
+    """The text of a group of several tokens."""
+    return f"{','.join(map(str, a))}|{','.join(map(str, b))}"
+
+
 def links_of(a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: np.ndarray) -> tuple[int, int, int, str, bytes]:
     """The numbers of tokens and groups, a digest of the groups (as text: `5,7|3;12|4,4`), and the links."""
     if not len(a_stops):
@@ -219,9 +225,10 @@ def links_of(a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: np.ndar
     groups = list(map(_pairs.__getitem__, links.tolist()))
     a_starts, b_starts = (np.concatenate([[0], stops[:-1]]) for stops in (a_stops, b_stops))
     several = np.flatnonzero((a_stops - a_starts > 1) | (b_stops - b_starts > 1))
+    cuts = (x[several].tolist() for x in (a_starts, a_stops, b_starts, b_stops))
     a_ids, b_ids = a.tolist(), b.tolist()
-    for n, *cuts in np.stack([several, *(x[several] for x in (a_starts, a_stops, b_starts, b_stops))], axis=1).tolist():
-        groups[n] = f"{','.join(map(str, a_ids[cuts[0] : cuts[1]]))}|{','.join(map(str, b_ids[cuts[2] : cuts[3]]))}"
+    for n, a_start, a_stop, b_start, b_stop in zip(several.tolist(), *cuts):
+        groups[n] = _group(tuple(a_ids[a_start:a_stop]), tuple(b_ids[b_start:b_stop]))
     return len(a), len(b), len(a_stops), hashlib.sha256(";".join(groups).encode()).hexdigest(), links.tobytes()
 
 

@@ -55,7 +55,7 @@ def test_common_ends_are_those_of_sets():
         last = rng.randint(1, 60)
         a, b = (sorted({last, *rng.sample(range(1, last + 1), rng.randint(0, last))}) for _ in "ab")
         shared = sorted(set(a) & set(b))
-        assert common_ends(a, b) == ([a.index(n) + 1 for n in shared], [b.index(n) + 1 for n in shared])
+        assert tuple(x.tolist() for x in common_ends(a, b)) == ([a.index(n) + 1 for n in shared], [b.index(n) + 1 for n in shared])
 
 
 def test_groups_of_odd_texts(aligner, plainly_grouped):
