@@ -41,12 +41,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def even_sample(df: DataFrame, key: str, most: int) -> DataFrame:
+def even_sample(df: DataFrame, key: str, most: int, distinct: bool = False) -> DataFrame:
     """At most `most` rows, the first by hash of `key`; all of them if there are no more.
 
     A first cut by hash leaves little more than that to sort, however many
-    partitions there are.
+    partitions there are. With `distinct`, rows of equal `key` count once, and
+    only their hashes are shuffled to count them.
     """
-    share = min(1.0, (1.2 * most + 100) / max(df.count(), 1))
+    counted = df.select(F.xxhash64(key)).distinct() if distinct else df
+    share = min(1.0, (1.2 * most + 100) / max(counted.count(), 1))
     drawn = F.pmod(F.xxhash64(key), F.lit(1 << 30))
-    return df.where(drawn <= int(share * (1 << 30))).orderBy(drawn, key).limit(most)
+    cut = df.where(drawn <= int(share * (1 << 30)))
+    return (cut.dropDuplicates([key]) if distinct else cut).orderBy(drawn, key).limit(most)

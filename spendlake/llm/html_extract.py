@@ -7,17 +7,18 @@ Boosted trees give each element the odds of being part of the article. They
 learn from pages that say so themselves (article, nav, a class named sidebar).
 Every example is also given with its names blanked, so that pages without such
 names are judged by density and position, and with the looks of another
-element, so that names count for more than looks. If no page of the sample names
-its article, the examples come from the pages' structure: the element with most
-text in paragraphs that are not mainly links is the article.
+element, so that names count for more than looks. A page that does not name its
+article gives examples by its structure: the element with most text in
+paragraphs that are not mainly links is the article.
 
 Decoding goes by the hierarchy: an element counts only inside elements that
 count, and those are kept whose odds, together with the best of what they hold,
 speak for them. An article can thus lose an advert in it, but nothing is taken
 from inside a menu.
 
-The trees are fitted on at most `training_pages` pages, an even sample by hash;
-every page is extracted, whole. Null, empty and text-free pages give an empty
+The trees are fitted on at most `training_pages` different pages and
+TRAINING_ELEMENTS examples from them, both even samples by hash; every page is
+extracted, whole. Null, empty and text-free pages give an empty
 text. Repeated rows get equal texts. Unclosed, truncated and wrongly nested
 markup is fine. An empty table gives an empty result. Other columns are ignored.
 """
@@ -27,16 +28,21 @@ from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.boosting import LEVELS, Trees, boost
-from spendlake.llm.common import even_sample
+from spendlake.llm.common import even_sample, saved
 
 TRAINING_PAGES = 2000
+TRAINING_ELEMENTS = 500_000
+# Tasks that the sampled pages are parsed in.
+TRAINING_TASKS = 32
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|</?[a-zA-Z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S
@@ -229,47 +235,43 @@ def describe(page: Page) -> np.ndarray:
     return rows
 
 
-def examples(pages: list[Page]) -> tuple[np.ndarray, np.ndarray]:
-    """Elements of pages that name their article, and whether they belong to it."""
-    tables, answers = [np.zeros((0, len(FEATURES)), np.int64)], [np.zeros(0)]
-    for page in pages:
-        rows = describe(page)
-        in_article, in_aside = rows[:, NAMED[2]] > 0, rows[:, NAMED[3]] > 0
-        told = in_article | in_aside
-        blank = rows.copy()
-        blank[:, NAMED] = 0
-        moved = np.roll(rows, len(rows) // 2, axis=0)
-        moved[:, NAMED] = rows[:, NAMED]
-        if in_article.any():
-            tables += [rows[told], blank[told], moved[told]]
-            answers += [in_article[told].astype(float)] * 3
-    return np.concatenate(tables), np.concatenate(answers)
-
-
-def structural_examples(pages: list[Page]) -> tuple[np.ndarray, np.ndarray]:
-    """Elements of any pages, and whether they belong to the part with most running text."""
-    tables, answers = [np.zeros((0, len(FEATURES)), np.int64)], [np.zeros(0)]
-    for page in pages:
-        rows = describe(page)
-        # Half of the text or more is links, or a name says that it is something else.
-        aside = (rows[:, FEATURES.index("links")] >= 4) | (rows[:, NAMED[3]] > 0)
-        held = np.zeros(len(rows))
-        for at, text in page.texts:
-            if not aside[at]:
-                held[page.parents[at] if at and page.tags[at] in PARAGRAPHS else at] += len(text)
-        if not held.any():
-            continue
-        top = int(held.argmax())
-        inside, told = np.zeros(len(rows), bool), np.ones(len(rows), bool)
-        for i in range(top, len(rows)):
-            inside[i] = i == top or i > top and inside[page.parents[i]] and not aside[i]
-        above = page.parents[top]
-        while above >= 0:  # what holds the article holds other things too
-            told[above] = False
-            above = page.parents[above]
-        tables.append(rows[told])
-        answers.append(inside[told].astype(float))
-    return np.concatenate(tables), np.concatenate(answers)
+def named_examples(page: Page, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Elements of a page that names its article, and whether they belong to it."""
+    in_article, in_aside = rows[:, NAMED[2]] > 0, rows[:, NAMED[3]] > 0
+    told = in_article | in_aside
+    blank = rows.copy()
+    blank[:, NAMED] = 0
+    moved = np.roll(rows, len(rows) // 2, axis=0)
+    moved[:, NAMED] = rows[:, NAMED]
+    return np.concatenate([rows[told], blank[told], moved[told]]), np.tile(in_article[told], 3)
+
+
+def structural_examples(page: Page, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Elements of any page, and whether they belong to the part with most running text."""
+    # Half of the text or more is links, or a name says that it is something else.
+    aside = (rows[:, FEATURES.index("links")] >= 4) | (rows[:, NAMED[3]] > 0)
+    held = np.zeros(len(rows))
+    for at, text in page.texts:
+        if not aside[at]:
+            held[page.parents[at] if at and page.tags[at] in PARAGRAPHS else at] += len(text)
+    if not held.any():
+        return rows[:0], np.zeros(0, bool)
+    top = int(held.argmax())
+    inside, told = np.zeros(len(rows), bool), np.ones(len(rows), bool)
+    for i in range(top, len(rows)):
+        inside[i] = i == top or i > top and inside[page.parents[i]] and not aside[i]
+    above = page.parents[top]
+    while above >= 0:  # what holds the article holds other things too
+        told[above] = False
+        above = page.parents[above]
+    return rows[told], inside[told]
+
+
+def examples(html: str) -> tuple[np.ndarray, np.ndarray]:
+    """What a page teaches: elements, and whether they belong to its article."""
+    page = parse(html)
+    rows = describe(page)
+    return (named_examples if rows[:, NAMED[2]].any() else structural_examples)(page, rows)
 
 
 def main_text(page: Page, odds: np.ndarray) -> str:
@@ -284,23 +286,21 @@ def main_text(page: Page, odds: np.ndarray) -> str:
 
 
 def train_extractor(pages: DataFrame, training_pages: int = TRAINING_PAGES, html_col: str = "html") -> Trees:
-    """The trees, from pages of the table that name their article, or else from the pages' structure."""
+    """The trees, from pages of the table that name their article and from the structure of the others."""
     html = pages.where(F.col(html_col).isNotNull()).select(F.col(html_col).alias("html"))
-    sample = even_sample(html, "html", training_pages)
-
-    def learned(examples_of):
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                table, answers = examples_of([parse(h.as_py()) for h in b.column(0)])
-                rows = pa.array(list(table), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([rows, pa.array(answers)], ["features", "answer"])
-
-        return sample.mapInArrow(learn, "features array<long>, answer double").toArrow()
-
-    found = learned(examples)
-    if not found.num_rows:
-        found = learned(structural_examples)
-    table = np.array(found.column("features").to_pylist(), np.int64).reshape(-1, len(FEATURES))
+    sample = even_sample(html, "html", training_pages, distinct=True).repartition(TRAINING_TASKS)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in (h.as_py() for b in batches for h in b.column(0)):
+            table, answers = examples(page)
+            places = (crc32(page.encode("utf-8", "replace")) << 31) + np.arange(len(table))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(places), pa.array(list(table), pa.list_(pa.int64())), pa.array(answers.astype(float))], ["place", "features", "answer"]
+            )
+
+    told = saved(sample.mapInArrow(learn, "place long, features array<long>, answer double"), "examples")
+    found = even_sample(told, "place", TRAINING_ELEMENTS).toArrow()
+    table = pc.list_flatten(found.column("features")).to_numpy().reshape(-1, len(FEATURES))
     return boost(table, found.column("answer").to_numpy())
 
 

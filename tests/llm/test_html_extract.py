@@ -81,6 +81,18 @@ def test_tables_without_telling_names(spark, n):
         assert r.text.count(LONG.strip()) == 5 and "Punkt" not in r.text and "Impressum" not in r.text
 
 
+def test_one_page_with_telling_names_changes_no_other(spark):
+    """Also where that page is repeated more often than there are other pages."""
+    menu = "".join(f'<li><a href="/{i}">Punkt {i}</a></li>' for i in range(8))
+    plain = f"<body><div><ul>{menu}</ul></div><div class=inhalt><h1>Title %d</h1>" + f"<p>{LONG}</p>" * 5 + "</div><div><a href='x'>Impressum</a></div>"
+    named = "<body><nav><p>Menu</p></nav><article><p>Short.</p></article>"
+    html = [plain % i for i in range(30)] + [named] * 60
+    pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    found = {r.row.page_id: r.text for r in extract_pages(pages, train_extractor(pages, training_pages=40)).collect()}
+    assert [found[i] for i in range(30)] == ["\n\n".join([f"Title {i}", *[LONG.strip()] * 5]) for i in range(30)]
+    assert {found[i] for i in range(30, 90)} == {"Short."}
+
+
 def test_elements_without_end_tags_hide_nothing():
     texts = lambda html: [t for _, t in parse(html).texts]
     assert texts('<p>a<svg class="x" /> b<math/> c</p><svg><path/><text>no</text></svg><p>d') == ["a b c", "d"]

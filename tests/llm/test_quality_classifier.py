@@ -64,3 +64,15 @@ def test_texts_without_letters_are_scored(spark):
     docs = spark.createDataFrame([(1, "### $$$ | 123 " * 9), (2, " \n"), (3, None), (4, "plain words of a text")], "doc_id long, text string")
     kept = drop_rejected(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
     assert {r.doc_id for r in kept.collect()} == {2, 3, 4}
+
+
+def test_labels_teach_insults_that_no_list_holds(spark):
+    """Made-up texts in which made-up words are the insults; only the first half has labels."""
+    rng = np.random.default_rng(8)
+    insults = ["flurbik", "grondak", "snivvel", "plortzen"]
+    words = lambda: " ".join("".join(rng.choice(list("abcdefgh"), 3)) for _ in range(60))
+    rows = [(i, f"{words()} {rng.choice(insults)} {words()}" if i % 5 == 0 else words(), int(i % 5 == 0)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.where("doc_id < 1000").select("doc_id", F.lit(1).alias("quality"), "toxic")
+    kept = drop_rejected(docs.drop("toxic"), labels).where("doc_id >= 1000")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(1000, 2000) if i % 5]
