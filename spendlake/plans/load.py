@@ -4,9 +4,9 @@ One load takes the notices it is given (all of them, one file, one day, or a
 streaming batch), finds the versions that are newer than what the lake has
 loaded for their key, and:
 
-1. writes their silver rows, quarantined rejects and per-version outcome counts,
-   one partition per (ingestion day, version), so a rerun rewrites the same
-   partitions and a newer version never touches another key's rows;
+1. writes their silver rows, quarantined rejects and per-version outcome counts
+   by ingestion day and source file, under an id of its own that the manifest
+   names, so neither a rerun nor a newer version touches rows already written;
 2. recomputes gold for every ingestion day those versions belong to, from the
    current versions' silver only, replacing exactly those day partitions;
 3. builds the summary -- the additive upsert of the new days' fold into the
@@ -66,8 +66,9 @@ from spendlake.sinks.lake import (
     append_log,
     clear_partition,
     new_version_path,
-    with_partition_id,
+    with_source_id,
     write_bucketed_summary,
+    write_by_day_and_source,
     write_once,
     write_parquet_partitioned,
 )
@@ -179,28 +180,28 @@ def write_summary(spark: SparkSession, paths: LakePaths, version: int, summary:
     return path
 
 
-def bronze_to_silver(lines: DataFrame, pending: DataFrame, paths: LakePaths, parsed: bool = False) -> None:
+def bronze_to_silver(lines: DataFrame, pending: DataFrame, paths: LakePaths, load_id: str, parsed: bool = False) -> None:
     """Parse and validate the pending versions' lines once, then write silver, the
-    quarantine and per-version outcome counts (no shuffle besides the counts).
+    quarantine and per-version outcome counts as the rows of load `load_id`.
 
-    Only rejected rows keep their text while the three are written."""
+    Only rejected rows keep their text and key while the three are written."""
     rows = parsed_rows(lines, pending, keep_line=True, parsed=parsed)
-    rows = rows.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
+    rejected = F.col("reject_reason").isNotNull()
+    rows = rows.withColumns({c: F.when(rejected, F.col(c)) for c in ("line", "object_key")}).drop("malformed")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        silver = with_partition_id(to_silver(rows)).select(*SILVER_STORED.fieldNames())
-        write_parquet_partitioned(silver, paths.silver, ("ingestion_date", "source_file_id"))
-        quarantine = with_partition_id(rows.where(F.col("reject_reason").isNotNull())).select(
+        silver = with_source_id(to_silver(rows)).select(*SILVER_STORED.fieldNames())
+        write_by_day_and_source(silver, f"{paths.silver}/load_id={load_id}")
+        quarantine = with_source_id(rows.where(rejected)).select(
             *QUARANTINE_STORED.fieldNames()
         )
-        write_parquet_partitioned(quarantine, paths.quarantine, ("ingestion_date", "source_file_id"))
+        write_by_day_and_source(quarantine, f"{paths.quarantine}/load_id={load_id}")
         outcomes = (
             rows.groupBy(F.col("file_id").alias("source_file_id"), "ingestion_date", outcome().alias("outcome"))
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(*OUTCOMES_STORED.fieldNames())
-            .repartition("source_file_id")
         )
-        write_parquet_partitioned(outcomes, paths.outcomes, ("source_file_id",))
+        write_once(outcomes, f"{paths.outcomes}/load_id={load_id}")
     finally:
         rows.unpersist()
 
@@ -343,14 +344,14 @@ def load(
         return LoadReport(root, prev.version, 0, [], False, report_path)
     days = sorted(r.ingestion_date for r in per_day)
 
-    def write_layers():
+    def write_layers(load_id):
         if not n_pending:
             return
         # The join implies this range.
         some = lines.where(order.between(min(r.low for r in per_day), max(r.high for r in per_day)))
         if parsed:
             some = some.drop("file_path", "event_time", "ingestion_date")  # the pending versions have their own
-        bronze_to_silver(some, pending, paths, parsed)
+        bronze_to_silver(some, pending, paths, load_id, parsed)
 
     changes = pending.withColumn("withdrawn", F.lit(False))
     return _publish(
@@ -382,7 +383,7 @@ def withdraw(spark: SparkSession, root: str, object_keys: list[str], *, at: dt.d
         return LoadReport(root, prev.version, 0, [], False, report_path)
     days = sorted(r.ingestion_date for r in changes.where("ingestion_date IS NOT NULL").select("ingestion_date").distinct().collect())
     return _publish(
-        spark, paths, prev, prev.baseline_path, manifest, changes.withColumn("withdrawn", F.lit(True)), lambda: None, days, journal,
+        spark, paths, prev, prev.baseline_path, manifest, changes.withColumn("withdrawn", F.lit(True)), lambda load_id: None, days, journal,
         replaces=True, files=0, at=at, report_path=report_path,
     )
 
@@ -414,18 +415,20 @@ def _publish(
 ) -> LoadReport:
     """Publish a version whose manifest has the rows of `changes` in place of their keys' old ones.
 
-    `write_layers` writes the silver rows the new manifest names; gold and the
-    summary are then recomputed for `days`.
+    `write_layers` writes the silver rows the new manifest names, under the load id it
+    is given; gold and the summary are then recomputed for `days`.
     """
     root = paths.root
     version = (prev.version + 1) if prev is not None else 1
+    manifest_path = new_version_path(paths.manifest, version)
+    load_id = manifest_path.rsplit("/", 1)[-1]
+    changes = changes.withColumn("load_id", F.lit(load_id))
     new_manifest = manifest.join(changes.select("object_key"), "object_key", "left_anti").unionByName(
         changes.select(*MANIFEST.fieldNames())
     )
-    manifest_path = new_version_path(paths.manifest, version)
     write_once(new_manifest, manifest_path)
     new_manifest = spark.read.schema(MANIFEST).parquet(manifest_path)
-    write_layers()
+    write_layers(load_id)
 
     # Days an earlier, unpublished attempt may have rewritten are recomputed as
     # well, so gold always matches the manifest being published.
@@ -458,7 +461,7 @@ def _publish(
     if through != "summary":
         # On record under the new manifest, these days are unfinished work to the next load.
         rest = spark.createDataFrame([(d,) for d in days], "ingestion_date date").coalesce(1)
-        rest.write.parquet(f"{paths.root}/journal/{manifest_path.rsplit('/', 1)[-1]}/{uuid.uuid4().hex}/days")
+        rest.write.parquet(f"{paths.root}/journal/{load_id}/{uuid.uuid4().hex}/days")
         append_log(spark, root, version, manifest_path, None, baseline_path, None, files, at)
         return LoadReport(root, version, files, days, False, report_path, preview)
 

@@ -1,9 +1,10 @@
 """Writers for the lake's layers.
 
-Partitioned layers use dynamic partition overwrite, so a write replaces exactly
-the partitions it produces and leaves every other day or version in place; a
-rerun of the same write is therefore idempotent. Versioned outputs (manifest,
-summary) go to fresh folders and become visible only through the log.
+Gold uses dynamic partition overwrite, so a write replaces exactly the days it
+produces and leaves every other day in place; a rerun of the same write is
+therefore idempotent. What a load reads from objects (silver, quarantine,
+outcomes) and versioned outputs (manifest, summary) go to fresh folders and
+become visible only through the log.
 """
 
 import datetime as dt
@@ -34,6 +35,16 @@ def write_parquet_partitioned(
     )
 
 
+def write_by_day_and_source(df: DataFrame, path: str) -> None:
+    """Write rows to a fresh folder by ingestion day, sorted by source file.
+
+    Each day's rows are brought together first, so a day has one file, or several
+    when it is large, however many objects it came from.
+    """
+    days = df.hint("rebalance", "ingestion_date").sortWithinPartitions("ingestion_date", "source_file_id")
+    days.write.mode("errorifexists").partitionBy("ingestion_date").parquet(path)
+
+
 def clear_partition(spark: SparkSession, df_schema, partition_path: str) -> None:
     """Replace one partition folder's rows with none (a day whose last rows went away)."""
     spark.createDataFrame([], df_schema).write.mode("overwrite").parquet(partition_path)
@@ -69,8 +80,8 @@ def append_log(
     spark.createDataFrame(row, LOG).coalesce(1).write.mode("append").parquet(LakePaths(root).log)
 
 
-def with_partition_id(df: DataFrame, column: str = "file_id") -> DataFrame:
-    """Rename the version id to the partition column readers join on."""
+def with_source_id(df: DataFrame, column: str = "file_id") -> DataFrame:
+    """Rename the version id to the column readers join on."""
     return df.withColumnRenamed(column, "source_file_id")
 
 

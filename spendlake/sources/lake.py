@@ -3,18 +3,20 @@
 Layout under a lake root:
 
     baseline/<id>/                 prior summary the drops are merged into
-    silver/ingestion_date=/source_file_id=/     one partition per object version
-    quarantine/ingestion_date=/source_file_id=/ rejected lines with their reason
-    outcomes/source_file_id=/      per-version counts by outcome
+    silver/load_id=/ingestion_date=/      purchases, sorted by source file
+    quarantine/load_id=/ingestion_date=/  rejected lines with their reason, likewise
+    outcomes/load_id=/             per-version counts by outcome
     gold/year=/month=/day=/        day rollups
     manifest/<version>-<id>/       current version of every loaded key, and withdrawn keys
     merged/<version>-<id>/         every staging row merged into the summary so far
     summary/<version>-<id>/        the lifetime summary
     log/                           one row per published version (the commit point)
 
-Silver, quarantine and outcomes keep every version's partition; readers see
-only the versions named by the published manifest, joined on the partition
-column so dynamic partition pruning skips superseded versions at the scan.
+Every load writes silver, quarantine and outcomes to partitions of its own, so
+their number follows the days a load touches and not the objects it takes in.
+Readers see only the versions named by the published manifest, each as written by
+the load named there. The join on that partition column lets dynamic partition
+pruning skip the loads of which nothing is current.
 """
 
 import hashlib
@@ -44,6 +46,8 @@ MANIFEST = StructType(
         StructField("ingestion_date", DateType()),
         # True for a key taken back out: no version stored up to event_time is loaded.
         StructField("withdrawn", BooleanType()),
+        # The load that wrote this version's rows.
+        StructField("load_id", StringType()),
     ]
 )
 
@@ -87,6 +91,8 @@ OUTCOMES_STORED = StructType(
     ]
 )
 
+_LOAD_ID = StructField("load_id", StringType())
+
 
 @dataclass(frozen=True)
 class LakePaths:
@@ -214,12 +220,20 @@ def read_stored_summary(spark: SparkSession, root: str, version: Row | None = No
     return spark.read.schema(SUMMARY_STORED).parquet(version.summary_path)
 
 
+def _stored(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """A layer's rows as every load wrote them, with load_id."""
+    schema = StructType([*schema.fields, _LOAD_ID])
+    stored = read_if_present(spark, schema, path)
+    return stored if stored is not None else spark.createDataFrame([], schema)
+
+
 def _current(df: DataFrame, manifest: DataFrame, days=None) -> DataFrame:
     """Rows of the manifest's versions. With `days`, the manifest is cut to those
     days too: a selective filter on the join's other side is what lets dynamic
-    partition pruning skip the superseded versions' partitions at the scan."""
-    current = _on_days(manifest, days).where("withdrawn IS NOT TRUE").select(F.col("file_id").alias("source_file_id"))
-    return df.join(current, "source_file_id", "left_semi")
+    partition pruning skip other loads' partitions at the scan."""
+    current = _on_days(manifest, days).where("withdrawn IS NOT TRUE")
+    current = current.select("load_id", F.col("file_id").alias("source_file_id"))
+    return df.join(current, ["load_id", "source_file_id"], "left_semi").drop("load_id")
 
 
 def _on_days(df: DataFrame, days) -> DataFrame:
@@ -236,9 +250,7 @@ def read_silver(
     Columns: the eleven silver columns plus source_file_id and line_no.
     """
     manifest = manifest if manifest is not None else read_manifest(spark, root)
-    stored = read_if_present(spark, SILVER_STORED, LakePaths(root).silver)
-    if stored is None:
-        stored = spark.createDataFrame([], SILVER_STORED)
+    stored = _stored(spark, SILVER_STORED, LakePaths(root).silver)
     return _current(_on_days(stored, days), manifest, days)
 
 
@@ -247,19 +259,14 @@ def read_quarantine(
 ) -> DataFrame:
     """Rejected lines of the current versions, with key, raw text and reason."""
     manifest = manifest if manifest is not None else read_manifest(spark, root)
-    stored = read_if_present(spark, QUARANTINE_STORED, LakePaths(root).quarantine)
-    if stored is None:
-        stored = spark.createDataFrame([], QUARANTINE_STORED)
+    stored = _stored(spark, QUARANTINE_STORED, LakePaths(root).quarantine)
     return _current(_on_days(stored, days), manifest, days)
 
 
 def read_outcomes(spark: SparkSession, root: str, manifest: DataFrame | None = None) -> DataFrame:
     """Per-version row counts by outcome, for the current versions."""
     manifest = manifest if manifest is not None else read_manifest(spark, root)
-    stored = read_if_present(spark, OUTCOMES_STORED, LakePaths(root).outcomes)
-    if stored is None:
-        stored = spark.createDataFrame([], OUTCOMES_STORED)
-    return _current(stored, manifest)
+    return _current(_stored(spark, OUTCOMES_STORED, LakePaths(root).outcomes), manifest)
 
 
 def read_gold(spark: SparkSession, root: str, days=None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from spendlake.plans.jobs import rebuild_gold_day
 from spendlake.plans.load import current_gold, current_silver, load, load_folder
 from spendlake.schemas import GOLD, LANDED_FILES, PURCHASE_LINES, SUMMARY
 from spendlake.sinks.lake import write_parquet_partitioned
-from spendlake.sources.lake import LakePaths, latest_version, read_summary
+from spendlake.sources.lake import LakePaths, latest_version, read_outcomes, read_quarantine, read_summary
 from spendlake.sources.tables import read_lines, read_notices, read_snapshot
 
 
@@ -212,3 +213,18 @@ def test_rebuilding_a_day_restores_it_and_leaves_the_others(spark, scratch):
     assert {r.customer_id: float(r.total_spent_aud) for r in rebuilt} == {1: 15.0, 2: 30.0}
     found = {(r.day, r.customer_id): float(r.total_spent_aud) for r in current_gold(spark, scratch).collect()}
     assert found == {(1, 1): 15.0, (1, 2): 30.0, (2, 1): 8.5}  # the second day keeps its damage
+
+
+def test_stored_files_follow_days_and_not_objects(spark, scratch):
+    """Made-up drops, 40 on each of two days: each layer stores a few files a day."""
+    notices, lines = [], []
+    for i in range(1, 81):
+        key = f"datalake/bronze/2024/05/{1 + i % 2:02d}/drop-{i}.csv"
+        notices.append((i, "b", key, "ObjectCreated:Put", T0 + dt.timedelta(minutes=i)))
+        lines += [(i, 1, HEADER), (i, 2, f"{i},Ana,Ito,a@x.test,{i},2024-05-01,10.00,USD"), (i, 3, f"{i},Ana,Ito,a@x.test,,2024-05-01,abc,USD")]
+    tables = spark.createDataFrame(notices, LANDED_FILES), spark.createDataFrame(lines, PURCHASE_LINES)
+    load(spark, scratch, *tables, spark.createDataFrame([], SUMMARY))
+    assert current_silver(spark, scratch).count() == read_quarantine(spark, scratch).count() == 80
+    assert read_outcomes(spark, scratch).count() == 160
+    for layer in ("silver", "quarantine", "outcomes"):
+        assert len(list(Path(scratch, layer).rglob("*.parquet"))) <= 16, layer
