@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+# The year 0000 is none.
+DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # Flat USD to AUD rate applied to every kept purchase.
 DEFAULT_RATE = 1.5
 
@@ -34,7 +35,7 @@ def split_fields(line: Column) -> Column:
 def field(fields: Column, index: int) -> Column:
     """Field `index` (0-based) with quotes dropped; empty or missing gives NULL."""
     raw = F.get(fields, index)
-    return F.nullif(F.regexp_replace(raw, '"', ""), F.lit(""))
+    return F.nullif(F.replace(raw, F.lit('"'), F.lit("")), F.lit(""))
 
 
 def parse_int32(text: Column) -> Column:
@@ -42,6 +43,11 @@ def parse_int32(text: Column) -> Column:
     return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
+def parse_date(text: Column) -> Column:
+    """Year-month-day, month and day of one or two digits, if there is such a day; else NULL."""
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+
+
 def parse_amount(text: Column) -> Column:
     """Decimal or exponent notation, or NaN, as a double; else NULL."""
     return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("double"))

@@ -8,11 +8,10 @@ the row as malformed, as does a line with other than eight fields.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.dates import real_date
 from spendlake.functions.fields import (
-    DATE_PATTERN,
     field,
     parse_amount,
+    parse_date,
     parse_int32,
     split_fields,
 )
@@ -39,22 +38,13 @@ def parse_text_fields(text_rows: DataFrame, field_count_ok: str) -> DataFrame:
     regular expression many times into a method too large to compile.
     """
     others = [c for c in text_rows.columns if c not in BRONZE_COLUMNS and c != field_count_ok]
-    raw_date = F.col("purchase_date")
-    parts = text_rows.select(
+    parsed = text_rows.select(
         *others,
         F.col(field_count_ok).alias("_eight"),
         *[F.col(c).alias("_raw_" + c) for c in BRONZE_COLUMNS],
         *[parse_int32(F.col(c)).alias(c) for c in _INT_FIELDS],
         parse_amount(F.col("amount")).alias("amount"),
-        *[
-            F.when(raw_date.rlike(DATE_PATTERN), F.regexp_extract(raw_date, DATE_PATTERN, i).cast("int")).alias(
-                "_date_" + str(i)
-            )
-            for i in (1, 2, 3)
-        ],
-    )
-    dated = parts.withColumn(
-        "purchase_date", real_date(F.col("_date_1"), F.col("_date_2"), F.col("_date_3"))
+        parse_date(F.col("purchase_date")).alias("purchase_date"),
     )
     failed = [
         F.col("_raw_" + c).isNotNull() & F.col(c).isNull()
@@ -72,7 +62,7 @@ def parse_text_fields(text_rows: DataFrame, field_count_ok: str) -> DataFrame:
         *[typed.get(c, F.col("_raw_" + c)).alias(c) for c in BRONZE_COLUMNS],
         malformed.alias("malformed"),
     )
-    return dated.select(*others, F.inline(F.array(row)))
+    return parsed.select(*others, F.inline(F.array(row)))
 
 
 def parse_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
