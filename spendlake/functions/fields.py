@@ -28,8 +28,11 @@ AMOUNT_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the raw fields of a line, split at commas outside double quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    """Array of the raw fields of a line, split at commas outside double quotes.
+
+    A line without quotes is split at every comma, which is several times faster than the pattern."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ","))
 
 
 def field(fields: Column, index: int) -> Column:

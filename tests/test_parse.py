@@ -6,7 +6,9 @@ The names, e-mails and amounts below are made up for the test.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from spendlake.functions.fields import split_fields
 from spendlake.operators.parse import parse_lines
 from spendlake.operators.validate import with_reject_reason
 from spendlake.schemas import PURCHASE_LINES
@@ -151,3 +153,12 @@ def test_a_very_long_field_is_split(spark):
     long = '"a,b" c' * 200_000
     lines = spark.createDataFrame([(1, 2, f"1,{long},Ito,a@x.test,1,2024-01-15,1.00,USD")], PURCHASE_LINES)
     assert parse_lines(lines).first().first_name == long.replace('"', "")
+
+
+@pytest.mark.parametrize("line", ["", ",", ",,a,", "a,b c, d ,", "1,Ana,Ito,a@x.test,1,2024-01-15,10.00,USD"])
+def test_lines_split_alike_with_and_without_quotes(spark, line):
+    """Only lines with quotes need the pattern; the others are split at every comma, trailing empty fields included."""
+    quoted = ",".join(f'"{part}"' for part in line.split(","))
+    rows = spark.createDataFrame([(line,), (quoted,)], "line string").select(split_fields(F.col("line")).alias("fields"))
+    plain, pattern = ([f.replace('"', "") for f in r.fields] for r in rows.collect())
+    assert plain == pattern == line.split(",")
