@@ -41,15 +41,17 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spendlake.functions.keys import DEFAULT_BRONZE_PREFIX
 from spendlake.operators.merge import WIDE_MONEY, merge_stored, restamp
+from spendlake.operators.parse import parse_lines
 from spendlake.operators.quality import check_summary, unfit_customers
 from spendlake.operators.rollup import fold_gold, fold_staging, summarize_customers
-from spendlake.operators.transforms import show_sample_data
+from spendlake.operators.transforms import DEFAULT_CURRENCY, convert_to_aud, create_full_name, show_sample_data
+from spendlake.operators.validate import with_reject_reason
 from spendlake.operators.versions import current_loadable, file_versions
-from spendlake.plans.derived import parsed_rows, to_silver
-from spendlake.plans.files import outcome
+from spendlake.plans.files import OTHER_CURRENCY_OUTCOME, USD_OUTCOME
 from spendlake.runtime import run_time
 from spendlake.schemas import (
     GOLD,
@@ -66,18 +68,19 @@ from spendlake.sinks.lake import (
     append_log,
     clear_partition,
     new_version_path,
-    with_source_id,
     write_bucketed_summary,
-    write_by_day_and_source,
+    write_by_layer_and_day,
     write_once,
     write_parquet_partitioned,
 )
 from spendlake.sources.bronze import file_notices, list_bronze_files, read_bronze_csv
 from spendlake.sources.lake import (
     MANIFEST,
+    OTHER_CURRENCY_LAYER,
     OUTCOMES_STORED,
-    QUARANTINE_STORED,
-    SILVER_STORED,
+    QUARANTINE_LAYER,
+    ROWS_STORED,
+    SILVER_LAYER,
     LakePaths,
     latest_version,
     read_gold,
@@ -180,30 +183,42 @@ def write_summary(spark: SparkSession, paths: LakePaths, version: int, summary:
     return path
 
 
-def bronze_to_silver(lines: DataFrame, pending: DataFrame, paths: LakePaths, load_id: str, parsed: bool = False) -> None:
-    """Parse and validate the pending versions' lines once, then write silver, the
-    quarantine and per-version outcome counts as the rows of load `load_id`.
-
-    Only rejected rows keep their text and key while the three are written."""
-    rows = parsed_rows(lines, pending, keep_line=True, parsed=parsed)
+def _layered(validated: DataFrame) -> DataFrame:
+    """Validated rows as they are stored: each with its layer, and only that layer's values."""
     rejected = F.col("reject_reason").isNotNull()
-    rows = rows.withColumns({c: F.when(rejected, F.col(c)) for c in ("line", "object_key")}).drop("malformed")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver = with_source_id(to_silver(rows)).select(*SILVER_STORED.fieldNames())
-        write_by_day_and_source(silver, f"{paths.silver}/load_id={load_id}")
-        quarantine = with_source_id(rows.where(rejected)).select(
-            *QUARANTINE_STORED.fieldNames()
-        )
-        write_by_day_and_source(quarantine, f"{paths.quarantine}/load_id={load_id}")
-        outcomes = (
-            rows.groupBy(F.col("file_id").alias("source_file_id"), "ingestion_date", outcome().alias("outcome"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(*OUTCOMES_STORED.fieldNames())
-        )
-        write_once(outcomes, f"{paths.outcomes}/load_id={load_id}")
-    finally:
-        rows.unpersist()
+    silver = ~rejected & F.coalesce(F.col("currency") == DEFAULT_CURRENCY, F.lit(False))
+    layer = F.when(rejected, QUARANTINE_LAYER).when(silver, SILVER_LAYER).otherwise(OTHER_CURRENCY_LAYER)
+    kept = {c: F.when(silver, F.col(c)) for c in SILVER_COLUMNS if c != "ingestion_date"}
+    kept |= {c: F.when(rejected, F.col(c)) for c in ("object_key", "line")}
+    rows = validated.transform(convert_to_aud).transform(create_full_name).withColumnRenamed("file_id", "source_file_id")
+    return rows.select(*[kept.get(c, F.col(c)).alias(c) for c in ROWS_STORED.fieldNames()], layer.alias("layer"))
+
+
+def bronze_to_silver(
+    spark: SparkSession, lines: DataFrame, pending: DataFrame, paths: LakePaths, load_id: str, parsed: bool = False
+) -> None:
+    """Write the pending versions' lines as the rows of load `load_id`: silver, the
+    quarantine, and what neither takes; then count them by version and outcome.
+
+    One write takes every layer, so lines are parsed once and need no cache. Lines are
+    brought together by day before they are parsed, which spreads that work too.
+    """
+    rows = lines.join(pending.select("file_id", "object_key", "ingestion_date"), "file_id")
+    by_day = lambda df: df.hint("rebalance", "ingestion_date")
+    if parsed:
+        rows = by_day(_layered(with_reject_reason(rows)))
+    else:
+        rows = _layered(with_reject_reason(parse_lines(by_day(rows), keep_line=True)))
+    path = f"{paths.rows}/load_id={load_id}"
+    write_by_layer_and_day(rows, path)
+    written = spark.read.schema(StructType([*ROWS_STORED.fields, StructField("layer", StringType())])).parquet(path)
+    usd = F.when(F.col("layer") == SILVER_LAYER, USD_OUTCOME).otherwise(OTHER_CURRENCY_OUTCOME)
+    outcomes = (
+        written.groupBy("source_file_id", "ingestion_date", F.coalesce("reject_reason", usd).alias("outcome"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(*OUTCOMES_STORED.fieldNames())
+    )
+    write_once(outcomes, f"{paths.outcomes}/load_id={load_id}")
 
 
 def silver_to_gold(
@@ -351,7 +366,7 @@ def load(
         some = lines.where(order.between(min(r.low for r in per_day), max(r.high for r in per_day)))
         if parsed:
             some = some.drop("file_path", "event_time", "ingestion_date")  # the pending versions have their own
-        bronze_to_silver(some, pending, paths, load_id, parsed)
+        bronze_to_silver(spark, some, pending, paths, load_id, parsed)
 
     changes = pending.withColumn("withdrawn", F.lit(False))
     return _publish(

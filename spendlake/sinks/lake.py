@@ -35,14 +35,14 @@ def write_parquet_partitioned(
     )
 
 
-def write_by_day_and_source(df: DataFrame, path: str) -> None:
-    """Write rows to a fresh folder by ingestion day, sorted by source file.
+def write_by_layer_and_day(df: DataFrame, path: str) -> None:
+    """Write rows to a fresh folder by layer and ingestion day, sorted by source file.
 
-    Each day's rows are brought together first, so a day has one file, or several
-    when it is large, however many objects it came from.
+    Rows that come with each day brought together leave one file per layer and day, or
+    several when the day is large, however many objects they came from.
     """
-    days = df.hint("rebalance", "ingestion_date").sortWithinPartitions("ingestion_date", "source_file_id")
-    days.write.mode("errorifexists").partitionBy("ingestion_date").parquet(path)
+    ordered = df.sortWithinPartitions("layer", "ingestion_date", "source_file_id")
+    ordered.write.mode("errorifexists").partitionBy("layer", "ingestion_date").parquet(path)
 
 
 def clear_partition(spark: SparkSession, df_schema, partition_path: str) -> None:
@@ -80,11 +80,6 @@ def append_log(
     spark.createDataFrame(row, LOG).coalesce(1).write.mode("append").parquet(LakePaths(root).log)
 
 
-def with_source_id(df: DataFrame, column: str = "file_id") -> DataFrame:
-    """Rename the version id to the column readers join on."""
-    return df.withColumnRenamed(column, "source_file_id")
-
-
 def write_bucketed_summary(df: DataFrame, path: str, buckets: int) -> None:
     """Write a summary folder bucketed and sorted by customer_id.
 

@@ -3,8 +3,10 @@
 Layout under a lake root:
 
     baseline/<id>/                 prior summary the drops are merged into
-    silver/load_id=/ingestion_date=/      purchases, sorted by source file
-    quarantine/load_id=/ingestion_date=/  rejected lines with their reason, likewise
+    rows/load_id=/layer=/ingestion_date=/  one row per line read, sorted by source file:
+        layer=silver               purchases
+        layer=quarantine           rejected lines with their reason
+        layer=other_currency       valid lines that are not loaded, without their values
     outcomes/load_id=/             per-version counts by outcome
     gold/year=/month=/day=/        day rollups
     manifest/<version>-<id>/       current version of every loaded key, and withdrawn keys
@@ -12,7 +14,7 @@ Layout under a lake root:
     summary/<version>-<id>/        the lifetime summary
     log/                           one row per published version (the commit point)
 
-Every load writes silver, quarantine and outcomes to partitions of its own, so
+Every load writes its rows and outcomes to partitions of its own, so
 their number follows the days a load touches and not the objects it takes in.
 Readers see only the versions named by the published manifest, each as written by
 the load named there. The join on that partition column lets dynamic partition
@@ -91,7 +93,18 @@ OUTCOMES_STORED = StructType(
     ]
 )
 
+# What a load writes for every line it reads, whatever its layer.
+ROWS_STORED = StructType(
+    [f for f in SILVER_STORED.fields if f.name not in ("ingestion_date", "source_file_id")]
+    + [f for f in QUARANTINE_STORED.fields if f.name != "line_no"]
+)
+
+SILVER_LAYER = "silver"
+QUARANTINE_LAYER = "quarantine"
+OTHER_CURRENCY_LAYER = "other_currency"
+
 _LOAD_ID = StructField("load_id", StringType())
+_LAYER = StructField("layer", StringType())
 
 
 @dataclass(frozen=True)
@@ -106,12 +119,8 @@ class LakePaths:
         return f"{self.root}/baseline"
 
     @property
-    def silver(self) -> str:
-        return f"{self.root}/silver"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def rows(self) -> str:
+        return f"{self.root}/rows"
 
     @property
     def outcomes(self) -> str:
@@ -227,6 +236,12 @@ def _stored(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     return stored if stored is not None else spark.createDataFrame([], schema)
 
 
+def _layer(spark: SparkSession, schema: StructType, root: str, layer: str) -> DataFrame:
+    """One layer of the rows that loads wrote, with load_id."""
+    stored = _stored(spark, StructType([*schema.fields, _LAYER]), LakePaths(root).rows)
+    return stored.where(F.col("layer") == layer).drop("layer")
+
+
 def _current(df: DataFrame, manifest: DataFrame, days=None) -> DataFrame:
     """Rows of the manifest's versions. With `days`, the manifest is cut to those
     days too: a selective filter on the join's other side is what lets dynamic
@@ -250,7 +265,7 @@ def read_silver(
     Columns: the eleven silver columns plus source_file_id and line_no.
     """
     manifest = manifest if manifest is not None else read_manifest(spark, root)
-    stored = _stored(spark, SILVER_STORED, LakePaths(root).silver)
+    stored = _layer(spark, SILVER_STORED, root, SILVER_LAYER)
     return _current(_on_days(stored, days), manifest, days)
 
 
@@ -259,7 +274,7 @@ def read_quarantine(
 ) -> DataFrame:
     """Rejected lines of the current versions, with key, raw text and reason."""
     manifest = manifest if manifest is not None else read_manifest(spark, root)
-    stored = _stored(spark, QUARANTINE_STORED, LakePaths(root).quarantine)
+    stored = _layer(spark, QUARANTINE_STORED, root, QUARANTINE_LAYER)
     return _current(_on_days(stored, days), manifest, days)
 
 

@@ -226,5 +226,18 @@ def test_stored_files_follow_days_and_not_objects(spark, scratch):
     load(spark, scratch, *tables, spark.createDataFrame([], SUMMARY))
     assert current_silver(spark, scratch).count() == read_quarantine(spark, scratch).count() == 80
     assert read_outcomes(spark, scratch).count() == 160
-    for layer in ("silver", "quarantine", "outcomes"):
-        assert len(list(Path(scratch, layer).rglob("*.parquet"))) <= 16, layer
+    for layer in ("rows/*/layer=silver", "rows/*/layer=quarantine", "outcomes"):
+        assert 0 < len(list(Path(scratch).glob(f"{layer}/**/*.parquet"))) <= 16, layer
+
+
+def test_silver_load_parses_once_and_caches_no_rows(spark, scratch, monkeypatch):
+    """Every layer leaves in one write, so a load keeps no copy of its lines in memory or on executors' disks."""
+
+    def fail(*args, **kwargs):
+        raise AssertionError("rows were cached")
+
+    notices, lines = _tables(spark, with_correction=True)
+    monkeypatch.setattr(type(lines), "persist", fail)
+    load(spark, scratch, notices, lines, spark.createDataFrame([], SUMMARY), through="silver")
+    assert [r.amount for r in current_silver(spark, scratch).collect()] == [5.0]
+    assert _values(read_outcomes(spark, scratch).select("source_file_id", "outcome", "row_count")) == {(2, "usd", 1): 1, (3, "other_currency", 1): 1}
