@@ -234,19 +234,21 @@ def silver_to_gold(
     silver = read_silver(spark, paths.root, manifest, days)
     gold = summarize_customers(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _check_money(gold.where(F.col("total_spent_aud").isNull()), report_path)
+        unfit = F.count_if(F.col("total_spent_aud").isNull()).alias("unfit")
+        found = {r.ingestion_date: r.unfit for r in gold.groupBy("ingestion_date").agg(unfit).collect()}
+        if any(found.values()):
+            _check_money(gold.where(F.col("total_spent_aud").isNull()), report_path)
         if affected_path is not None:
             before = read_gold(spark, paths.root, days).select("customer_id")
             before.unionByName(gold.select("customer_id")).distinct().write.mode(
                 "errorifexists"
             ).parquet(affected_path)
-        present = {r.ingestion_date for r in gold.select("ingestion_date").distinct().collect()}
         write_parquet_partitioned(
             gold.select(*GOLD_COLUMNS), paths.gold, ("year", "month", "day"), rebalance=True
         )
     finally:
         gold.unpersist()
-    for d in sorted(set(days) - present):
+    for d in sorted(set(days) - set(found)):
         clear_partition(spark, _GOLD_STORED, f"{paths.gold}/year={d.year}/month={d.month}/day={d.day}")
 
 

@@ -155,10 +155,13 @@ class LakePaths:
         return f"{self.root}/staging"
 
 
-def read_if_present(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None if nothing was written there yet."""
+def read_if_present(spark: SparkSession, schema: StructType | str, path: str, table: str | None = None) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing was written there yet.
+
+    With `table`, `path` names some partitions of the table in that folder."""
+    reader = spark.read.schema(schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return (reader.option("basePath", table) if table else reader).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -229,17 +232,17 @@ def read_stored_summary(spark: SparkSession, root: str, version: Row | None = No
     return spark.read.schema(SUMMARY_STORED).parquet(version.summary_path)
 
 
-def _stored(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+def _stored(spark: SparkSession, schema: StructType, path: str, table: str | None = None) -> DataFrame:
     """A layer's rows as every load wrote them, with load_id."""
     schema = StructType([*schema.fields, _LOAD_ID])
-    stored = read_if_present(spark, schema, path)
+    stored = read_if_present(spark, schema, path, table)
     return stored if stored is not None else spark.createDataFrame([], schema)
 
 
 def _layer(spark: SparkSession, schema: StructType, root: str, layer: str) -> DataFrame:
-    """One layer of the rows that loads wrote, with load_id."""
-    stored = _stored(spark, StructType([*schema.fields, _LAYER]), LakePaths(root).rows)
-    return stored.where(F.col("layer") == layer).drop("layer")
+    """One layer of the rows that loads wrote, with load_id. Only its own folders are listed."""
+    rows = LakePaths(root).rows
+    return _stored(spark, StructType([*schema.fields, _LAYER]), f"{rows}/*/layer={layer}", rows).drop("layer")
 
 
 def _current(df: DataFrame, manifest: DataFrame, days=None) -> DataFrame:
