@@ -38,7 +38,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -86,6 +85,7 @@ from spendlake.sources.lake import (
     read_gold,
     read_if_present,
     read_manifest,
+    read_outcomes,
     read_silver,
     read_stored_summary,
 )
@@ -230,25 +230,26 @@ def silver_to_gold(
     its slice replaced by an empty one. With `affected_path`, the customers
     holding gold rows on those days before or after the rewrite are written
     there first (the old slices are read before they are replaced).
+
+    Gold is written as it is rolled up, without a cache. A total that money cannot
+    hold stops that write before any slice is replaced.
     """
     silver = read_silver(spark, paths.root, manifest, days)
-    gold = summarize_customers(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    gold = summarize_customers(silver).select(*GOLD_COLUMNS)
+    if affected_path is not None:
+        before = read_gold(spark, paths.root, days).select("customer_id")
+        before.unionByName(silver.select("customer_id")).distinct().write.mode("errorifexists").parquet(affected_path)
+    total = F.coalesce("total_spent_aud", F.raise_error(F.lit("a gold total is too large for money")))
     try:
-        unfit = F.count_if(F.col("total_spent_aud").isNull()).alias("unfit")
-        found = {r.ingestion_date: r.unfit for r in gold.groupBy("ingestion_date").agg(unfit).collect()}
-        if any(found.values()):
-            _check_money(gold.where(F.col("total_spent_aud").isNull()), report_path)
-        if affected_path is not None:
-            before = read_gold(spark, paths.root, days).select("customer_id")
-            before.unionByName(gold.select("customer_id")).distinct().write.mode(
-                "errorifexists"
-            ).parquet(affected_path)
         write_parquet_partitioned(
-            gold.select(*GOLD_COLUMNS), paths.gold, ("year", "month", "day"), rebalance=True
+            gold.withColumn("total_spent_aud", total), paths.gold, ("year", "month", "day"), rebalance=True
         )
-    finally:
-        gold.unpersist()
-    for d in sorted(set(days) - set(found)):
+    except Exception:
+        _check_money(gold.where(F.col("total_spent_aud").isNull()), report_path)
+        raise
+    loaded = read_outcomes(spark, paths.root, manifest).where(F.col("ingestion_date").isin(list(days)) & (F.col("outcome") == USD_OUTCOME))
+    found = {r.ingestion_date for r in loaded.select("ingestion_date").distinct().collect()}
+    for d in sorted(set(days) - found):
         clear_partition(spark, _GOLD_STORED, f"{paths.gold}/year={d.year}/month={d.month}/day={d.day}")
 
 

@@ -105,3 +105,10 @@ def test_one_gold_day_goes_to_the_staging_table(spark, scratch, small_tables, mo
     monkeypatch.setattr(jobs, "write_table", lambda df, url, table, mode, properties: sent.append((df.count(), df.columns, table, mode)))
     jobs.stage_gold_day(spark, scratch, day, "jdbc:none", "staging", "append")
     assert sent == [(read_gold(spark, scratch, [day]).count(), STAGING.fieldNames(), "staging", "append")]
+
+
+def test_gold_is_written_without_a_cache(spark, small_tables, scratch, monkeypatch):
+    cached = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: cached.append(df.columns) or df)
+    load_folder(spark, small_tables, scratch, through="gold")
+    assert read_gold(spark, scratch).count() > 0 and not cached
