@@ -16,6 +16,7 @@ from spendlake.operators.merge import WIDE_MONEY, merge_stored
 from spendlake.operators.rollup import fold_staging, staged_totals, summarize_customers
 from spendlake.operators.versions import current_loadable
 from spendlake.plans.derived import LANDING_SQL, versions
+from spendlake.plans.files import USD_OUTCOME
 from spendlake.plans.load import (
     load,
     load_folder,
@@ -41,6 +42,7 @@ from spendlake.sources.lake import (
     published_version,
     read_gold,
     read_manifest,
+    read_outcomes,
     read_quarantine,
     read_silver,
     read_stored_summary,
@@ -322,8 +324,8 @@ def summary_version_diff(spark: SparkSession, folder: str, until: dt.datetime =
 
 def largest_drop(spark: SparkSession, root: str) -> str | None:
     """The object key with the most silver rows; of several, the least."""
-    counts = read_silver(spark, root).groupBy(F.col("source_file_id").alias("file_id")).count()
-    row = read_manifest(spark, root).join(counts, "file_id").orderBy(F.desc("count"), "object_key").first()
+    counts = read_outcomes(spark, root).where(F.col("outcome") == USD_OUTCOME).withColumnRenamed("source_file_id", "file_id")
+    row = read_manifest(spark, root).join(counts.select("file_id", "row_count"), "file_id").orderBy(F.desc("row_count"), "object_key").first()
     return row.object_key if row else None
 
 

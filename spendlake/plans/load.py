@@ -275,7 +275,8 @@ def recompute_customers(
     the staging rows merged before; every other customer keeps its previous row.
     """
     keys = affected.select(F.col("customer_id").cast("bigint").alias("customer_id")).distinct()
-    of_them = lambda rows: rows.join(keys, "customer_id", "left_semi")
+    # With keys of one type, rows stay where the join brought them when they are folded.
+    of_them = lambda rows: rows.withColumn("customer_id", F.col("customer_id").cast("bigint")).join(keys, "customer_id", "left_semi")
     rebuilt = merge_stored(unmerged(of_them(baseline)), fold_gold(of_them(read_gold(spark, root)), WIDE_MONEY), at)
     rebuilt = merge_stored(rebuilt, fold_staging(of_them(staged), WIDE_MONEY), at, staging=True)
     rebuilt = restamp(rebuilt, of_them(previous), at)

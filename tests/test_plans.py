@@ -6,9 +6,9 @@ import pytest
 from reference import plan_text
 
 from spendlake.plans import files, jobs, spend, staging, summary
-from spendlake.plans.load import load_folder
-from spendlake.schemas import STAGING
-from spendlake.sources.lake import read_gold, read_silver
+from spendlake.plans.load import load_folder, merged_staging, recompute_customers
+from spendlake.schemas import STAGING, SUMMARY
+from spendlake.sources.lake import latest_version, read_gold, read_silver, read_stored_summary
 
 ALL = [
     files.landed_file_status,
@@ -107,6 +107,24 @@ def test_one_gold_day_goes_to_the_staging_table(spark, scratch, small_tables, mo
     assert sent == [(read_gold(spark, scratch, [day]).count(), STAGING.fieldNames(), "staging", "append")]
 
 
+def test_recomputed_customers_shuffle_gold_once(spark, small_tables, scratch):
+    load_folder(spark, small_tables, scratch)
+    version, affected = latest_version(spark, scratch), read_gold(spark, scratch, [dt.date(2024, 1, 2)]).select("customer_id")
+    baseline = spark.read.schema(SUMMARY).parquet(version.baseline_path)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        summary = recompute_customers(
+            spark, scratch, baseline, read_stored_summary(spark, scratch, version), merged_staging(spark, version), affected, dt.datetime(2030, 1, 1)
+        )
+        plan = plan_text(summary, "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    lines = [line.lstrip(" :+-") for line in plan.splitlines()]
+    partial = [i for i, line in enumerate(lines) if "partial_sum(total_spent_aud" in line or "partial_min(first_purchase_date" in line]
+    assert partial and not any(lines[i - 1].startswith("Exchange") for i in partial)
+
+
 def test_gold_is_written_without_a_cache(spark, small_tables, scratch, monkeypatch):
     cached = []
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: cached.append(df.columns) or df)
