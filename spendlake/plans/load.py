@@ -37,8 +37,10 @@ cannot hold is reported by customer, and nothing is published.
 import datetime as dt
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -96,6 +98,14 @@ from spendlake.sources.tables import read_lines, read_notices, read_snapshot
 LEAST_SUMMARY_BUCKETS = 16
 CUSTOMERS_PER_BUCKET = 4_000_000
 
+# A day's lines are worked on and stored together up to so many objects, and up to so
+# many lines of one object; beyond that they are spread over several tasks and files.
+OBJECTS_TOGETHER = 128
+LINES_TOGETHER = 16_384
+
+# A scan is given at most so many ranges of what its lines are ordered by.
+MOST_RANGES = 64
+
 # Gold's stored columns below the year/month/day partition folders.
 _GOLD_STORED = type(GOLD)([f for f in GOLD.fields if f.name not in ("year", "month", "day")])
 
@@ -183,15 +193,45 @@ def write_summary(spark: SparkSession, paths: LakePaths, version: int, summary:
     return path
 
 
-def _layered(validated: DataFrame) -> DataFrame:
-    """Validated rows as they are stored: each with its layer, and only that layer's values."""
+def _layered(validated: DataFrame, *others: str) -> DataFrame:
+    """Validated rows as they are stored: each with its layer, and only that layer's values.
+
+    The columns `others` are carried along."""
     rejected = F.col("reject_reason").isNotNull()
     silver = ~rejected & F.coalesce(F.col("currency") == DEFAULT_CURRENCY, F.lit(False))
     layer = F.when(rejected, QUARANTINE_LAYER).when(silver, SILVER_LAYER).otherwise(OTHER_CURRENCY_LAYER)
     kept = {c: F.when(silver, F.col(c)) for c in SILVER_COLUMNS if c != "ingestion_date"}
     kept |= {c: F.when(rejected, F.col(c)) for c in ("object_key", "line")}
     rows = validated.transform(convert_to_aud).transform(create_full_name).withColumnRenamed("file_id", "source_file_id")
-    return rows.select(*[kept.get(c, F.col(c)).alias(c) for c in ROWS_STORED.fieldNames()], layer.alias("layer"))
+    return rows.select(*[kept.get(c, F.col(c)).alias(c) for c in ROWS_STORED.fieldNames()], layer.alias("layer"), *others)
+
+
+def _pending_ranges(pending: DataFrame, order: Column, low: int, high: int) -> Column:
+    """Whether `order` lies near a pending version's, in at most MOST_RANGES ranges.
+
+    One late or corrected object among older ones then does not make a scan read all
+    that lies between them."""
+    width = max(1, -(-(high - low + 1) // MOST_RANGES))
+    step = F.floor((order - low) / width).alias("step")
+    found = pending.groupBy(step).agg(F.min(order).alias("low"), F.max(order).alias("high")).orderBy("step").collect()
+    ranges = []
+    for r in found:
+        if ranges and r.step == ranges[-1][0] + 1:
+            ranges[-1] = (r.step, ranges[-1][1], r.high)
+        else:
+            ranges.append((r.step, r.low, r.high))
+    return reduce(or_, [order.between(first, last) for _, first, last in ranges])
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Bring each day's rows together, in several parts where a day has many or long objects.
+
+    Parsing costs far more than its input's size suggests, so the session's number of
+    shuffle partitions is kept: merged up to the advisory size, they leave cores idle.
+    """
+    run = F.coalesce(F.floor(F.col("line_no") / LINES_TOGETHER), F.lit(0))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_run", run).repartition(tasks, "ingestion_date", "_part", "_run").drop("_part", "_run")
 
 
 def bronze_to_silver(
@@ -203,12 +243,13 @@ def bronze_to_silver(
     One write takes every layer, so lines are parsed once and need no cache. Lines are
     brought together by day before they are parsed, which spreads that work too.
     """
-    rows = lines.join(pending.select("file_id", "object_key", "ingestion_date"), "file_id")
-    by_day = lambda df: df.hint("rebalance", "ingestion_date")
+    parts = pending.groupBy("ingestion_date").agg(F.ceil(F.count(F.lit(1)) / OBJECTS_TOGETHER).alias("_parts"))
+    objects = pending.join(parts, "ingestion_date").withColumn("_part", F.pmod("file_id", "_parts"))
+    rows = lines.join(objects.select("file_id", "object_key", "ingestion_date", "_part"), "file_id")
     if parsed:
-        rows = by_day(_layered(with_reject_reason(rows)))
+        rows = _by_day(_layered(with_reject_reason(rows), "_part"))
     else:
-        rows = _layered(with_reject_reason(parse_lines(by_day(rows), keep_line=True)))
+        rows = _layered(with_reject_reason(parse_lines(_by_day(rows), keep_line=True)))
     path = f"{paths.rows}/load_id={load_id}"
     write_by_layer_and_day(rows, path)
     written = spark.read.schema(StructType([*ROWS_STORED.fields, StructField("layer", StringType())])).parquet(path)
@@ -366,8 +407,8 @@ def load(
     def write_layers(load_id):
         if not n_pending:
             return
-        # The join implies this range.
-        some = lines.where(order.between(min(r.low for r in per_day), max(r.high for r in per_day)))
+        # The join implies these ranges.
+        some = lines.where(_pending_ranges(pending, order, min(r.low for r in per_day), max(r.high for r in per_day)))
         if parsed:
             some = some.drop("file_path", "event_time", "ingestion_date")  # the pending versions have their own
         bronze_to_silver(spark, some, pending, paths, load_id, parsed)

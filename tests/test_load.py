@@ -241,3 +241,21 @@ def test_silver_load_parses_once_and_caches_no_rows(spark, scratch, monkeypatch)
     load(spark, scratch, notices, lines, spark.createDataFrame([], SUMMARY), through="silver")
     assert [r.amount for r in current_silver(spark, scratch).collect()] == [5.0]
     assert _values(read_outcomes(spark, scratch).select("source_file_id", "outcome", "row_count")) == {(2, "usd", 1): 1, (3, "other_currency", 1): 1}
+
+
+def test_a_long_object_is_worked_on_in_parts(spark, scratch):
+    """A made-up drop of 50,000 lines on one day does not fall to a single task."""
+    notices, _ = _tables(spark, with_correction=False)
+    purchase = F.concat(F.col("id"), F.lit(",Ana,Ito,a@x.test,1,2024-05-01,10.00,USD"))
+    lines = spark.range(1, 50_001).select(F.lit(1).cast("long").alias("file_id"), F.col("id").cast("int").alias("line_no"), purchase.alias("line"))
+    load(spark, scratch, notices, lines, spark.createDataFrame([], SUMMARY), through="silver")
+    assert current_silver(spark, scratch).count() == 49_999
+    assert 1 < len(list(Path(scratch).glob("rows/*/layer=silver/**/*.parquet"))) <= 4
+
+
+def test_a_late_object_does_not_make_a_load_read_all_lines_between(spark):
+    ids = [*range(1, 11), 5_000, 10_000]
+    pending = spark.createDataFrame([(i,) for i in ids], "file_id long")
+    near = load_module._pending_ranges(pending, F.col("file_id"), 1, 10_000)
+    read = {r.file_id for r in spark.range(1, 10_001).withColumnRenamed("id", "file_id").where(near).collect()}
+    assert read == set(ids)
