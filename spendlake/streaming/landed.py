@@ -13,6 +13,7 @@ for exactly the days the batch touched, from the current versions only, so a
 superseded version's rows are withdrawn and distinct customer counts stay exact.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlake.operators.versions import file_versions
+from spendlake.plans.files import USD_OUTCOME
 from spendlake.plans.load import load
 from spendlake.plans.spend import daily_spend
 from spendlake.schemas import LANDED_FILES, SILVER_COLUMNS
@@ -42,38 +44,38 @@ def read_notice_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
-def _replace_days(spark: SparkSession, df: DataFrame, path: str, days, empty_schema: str) -> None:
-    """Replace the `days` partitions of a per-day table with `df`'s rows; days
-    without rows get an empty partition."""
-    write_parquet_partitioned(df, path, ("ingestion_date",))
-    present = {r.ingestion_date for r in df.select("ingestion_date").distinct().collect()}
-    for d in sorted(set(days) - present):
+def _replace_days(spark: SparkSession, df: DataFrame, path: str, missing, empty_schema: str) -> None:
+    """Replace the days of `df`'s rows in a per-day table; the `missing` days, which
+    have none, get an empty partition."""
+    write_parquet_partitioned(df, path, ("ingestion_date",), rebalance=True)
+    for d in sorted(missing):
         spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
             f"{path}/ingestion_date={d.isoformat()}"
         )
 
 
 def refresh_day_tables(spark: SparkSession, root: str, days) -> None:
-    """Recompute daily USD spend and outcome counts for `days` from current versions."""
+    """Recompute daily USD spend and outcome counts for `days` from current versions.
+
+    The stored outcomes tell which days have rows at all, so each table is computed once
+    and written as it is, without a cache. The two are written side by side, as both are small.
+    """
     if not days:
         return
     paths = LakePaths(root)
-    spend = daily_spend(read_silver(spark, root, days=days)).persist()
-    try:
-        _replace_days(spark, spend, f"{paths.root}/{DAILY_SPEND_TABLE}", days, _DAILY_STORED)
-    finally:
-        spend.unpersist()
-    counts = (
-        read_outcomes(spark, root)
-        .where(F.col("ingestion_date").isin(list(days)))
-        .groupBy("ingestion_date", "outcome")
-        .agg(F.sum("row_count").cast("bigint").alias("row_count"))
-        .persist()
+    outcomes = read_outcomes(spark, root).where(F.col("ingestion_date").isin(list(days)))
+    counts = outcomes.groupBy("ingestion_date", "outcome").agg(F.sum("row_count").cast("bigint").alias("row_count"))
+    usd = F.max(F.col("outcome") == USD_OUTCOME).alias("usd")
+    found = {r.ingestion_date: r.usd for r in outcomes.groupBy("ingestion_date").agg(usd).collect()}
+    spend = daily_spend(read_silver(spark, root, days=days))
+    tables = (
+        (spend, DAILY_SPEND_TABLE, [d for d in days if not found.get(d)], _DAILY_STORED),
+        (counts, REJECT_COUNTS_TABLE, [d for d in days if d not in found], _COUNTS_STORED),
     )
-    try:
-        _replace_days(spark, counts, f"{paths.root}/{REJECT_COUNTS_TABLE}", days, _COUNTS_STORED)
-    finally:
-        counts.unpersist()
+    with ThreadPoolExecutor(len(tables)) as pool:
+        written = [pool.submit(_replace_days, spark, df, f"{paths.root}/{name}", missing, kind) for df, name, missing, kind in tables]
+    for table in written:
+        table.result()
 
 
 @dataclass

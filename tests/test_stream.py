@@ -73,3 +73,23 @@ def test_retried_batch_refreshes_day_tables(spark, small_tables, scratch, monkey
     monkeypatch.setattr(landed, "refresh_day_tables", real)
     run_until_caught_up(spark, feed, small_tables, lake, checkpoint)
     assert _values(streamed_daily_spend(spark, lake)) == _values(daily_usd_spend(spark, small_tables))
+
+
+def test_day_tables_are_written_without_a_cache(spark, small_tables, scratch, monkeypatch):
+    """Each day table is computed once, and a day that lost its rows is emptied."""
+    import datetime as dt
+
+    from spendlake.streaming.landed import refresh_day_tables
+
+    load_folder(spark, small_tables, scratch, through="silver")
+    days = sorted({r.ingestion_date for r in current_silver(spark, scratch).select("ingestion_date").distinct().collect()})
+    without = dt.date(1999, 1, 1)
+
+    def fail(*args, **kwargs):
+        raise AssertionError("rows were cached")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", fail)
+    refresh_day_tables(spark, scratch, [without, *days])
+    found = {r.ingestion_date for r in streamed_daily_spend(spark, scratch).collect()}
+    assert found == set(days)
+    assert os.path.isdir(os.path.join(scratch, "daily_spend", f"ingestion_date={without}"))
